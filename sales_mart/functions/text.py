@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Separator of words: anything that is not a Unicode letter or digit.
 WORD_SEPARATOR = r"[^\p{L}\p{N}]+"
@@ -23,7 +24,7 @@ def city_key_of(text: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def city_key(cities: pd.Series) -> pd.Series:
     """Arrow-batched city key; Spark has no Unicode decomposition built in."""
     return cities.map(city_key_of, na_action="ignore")

@@ -55,3 +55,8 @@ def with_category(rows: DataFrame, products: DataFrame, translation: DataFrame)
 
 def month_of(c: str = PURCHASE):
     return dates.month_key(F.col(c))
+
+
+def zero_money() -> F.Column:
+    """A zero with the type of a money sum, for groups without rows."""
+    return F.lit(0).cast("decimal(22,2)")

@@ -9,7 +9,6 @@ from sales_mart.operators import common
 from sales_mart.sources.tables import read_sources
 
 P = common.PURCHASE
-ZERO = F.lit(0).cast("decimal(22,2)")
 
 PAYMENT_RECONCILIATION_SQL = """
 WITH it AS (SELECT order_id, count(*) AS item_rows,
@@ -63,7 +62,7 @@ def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.coalesce("item_rows", F.lit(0).cast("long")).alias("item_rows"),
                  F.coalesce("item_total", F.lit(0).cast("decimal(23,2)")).cast("decimal(22,2)").alias("item_total"),
                  F.coalesce("payment_rows", F.lit(0).cast("long")).alias("payment_rows"),
-                 F.coalesce("paid_total", ZERO).alias("paid_total")))
+                 F.coalesce("paid_total", common.zero_money()).alias("paid_total")))
     diff = F.col("paid_total") - F.col("item_total")
     status = (F.when(F.col("item_rows") == 0, "no_items").when(F.col("payment_rows") == 0, "unpaid")
               .when(F.abs(diff) <= F.lit(0.01).cast("decimal(3,2)"), "match")

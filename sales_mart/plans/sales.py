@@ -15,7 +15,6 @@ from sales_mart.operators import common
 from sales_mart.sources.tables import read_sources
 
 P = common.PURCHASE
-ZERO = F.lit(0).cast("decimal(22,2)")
 
 CATEGORY_SQL = """
 cat AS (SELECT p.product_id, COALESCE(t.product_category_name_english, p.product_category_name) AS category
@@ -147,8 +146,8 @@ def daily_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return (orders.join(items, "purchase_date", "left").join(buyers, "purchase_date", "left")
             .select("purchase_date", "orders",
                     F.coalesce("item_rows", F.lit(0).cast("long")).alias("item_rows"),
-                    F.coalesce("revenue", ZERO).alias("revenue"),
-                    F.coalesce("freight", ZERO).alias("freight"),
+                    F.coalesce("revenue", common.zero_money()).alias("revenue"),
+                    F.coalesce("freight", common.zero_money()).alias("freight"),
                     F.coalesce("buyers", F.lit(0).cast("long")).alias("buyers")))
 
 
@@ -168,7 +167,7 @@ def revenue_moving_average(spark: SparkSession, source_dir: str, days: int = 7)
            .where(F.col("lo").isNotNull())
            .select("lo", F.explode(F.sequence("lo", "hi")).alias("purchase_date")))
     daily = cal.join(_daily_revenue(s), "purchase_date", "left").select(
-        "purchase_date", "lo", F.coalesce("revenue", ZERO).alias("revenue"))
+        "purchase_date", "lo", F.coalesce("revenue", common.zero_money()).alias("revenue"))
     spread = daily.select(F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("k"), "purchase_date",
                           "revenue")
     spread = spread.select(F.date_add("purchase_date", F.col("k")).alias("purchase_date"),
@@ -245,7 +244,7 @@ def weekday_hour_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     revenue = (o.join(s.items.select("order_id", "price"), "order_id")
                .groupBy("weekday", "hour").agg(F.sum("price").alias("revenue")))
     return (counts.join(revenue, ["weekday", "hour"], "left")
-            .select("weekday", "hour", "orders", F.coalesce("revenue", ZERO).alias("revenue")))
+            .select("weekday", "hour", "orders", F.coalesce("revenue", common.zero_money()).alias("revenue")))
 
 
 def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from sales_mart.operators import common
 from sales_mart.sources.tables import read_sources
 
 P = common.PURCHASE
-ZERO = F.lit(0).cast("decimal(22,2)")
 
 SELLER_CUMULATIVE_REVENUE_SQL = """
 WITH d AS (SELECT i.seller_id, CAST(o.order_purchase_timestamp AS DATE) AS purchase_date,
@@ -120,7 +119,7 @@ def seller_rank_in_state(spark: SparkSession, source_dir: str) -> DataFrame:
     sellers = s.sellers.select("seller_id", "seller_state").distinct()
     revenue = (s.items.join(s.orders.select("order_id"), "order_id", "left_semi")
                .groupBy("seller_id").agg(F.sum("price").alias("revenue")))
-    r = sellers.join(revenue, "seller_id", "left").withColumn("revenue", F.coalesce("revenue", ZERO))
+    r = sellers.join(revenue, "seller_id", "left").withColumn("revenue", F.coalesce("revenue", common.zero_money()))
     totals = (r.groupBy("seller_state").agg(F.sum("revenue").alias("__total"))
               .withColumnRenamed("seller_state", "__state"))
     w = Window.partitionBy("seller_state").orderBy(F.col("revenue").desc())
@@ -188,7 +187,7 @@ def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     sellers = s.sellers.select("seller_id").distinct()
     return (sellers.join(rev, "seller_id", "left").join(states, "seller_id", "left")
             .join(scores, "seller_id", "left").join(late, "seller_id", "left")
-            .select("seller_id", F.coalesce("revenue", ZERO).alias("revenue"),
+            .select("seller_id", F.coalesce("revenue", common.zero_money()).alias("revenue"),
                     F.coalesce("orders", F.lit(0).cast("long")).alias("orders"),
                     F.coalesce("customer_states", F.lit(0).cast("long")).alias("customer_states"),
                     "avg_review_score", "late_handover_share"))
