@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sales_mart.functions import dates
-from sales_mart.operators import common
+from sales_mart.operators import common, graph
 from sales_mart.sources.tables import read_sources
 
 P = common.PURCHASE
@@ -306,3 +306,24 @@ def copurchase_product_pairs(spark: SparkSession, source_dir: str, min_orders: i
              .agg(F.count(F.lit(1)).alias("orders"))
              .where(F.col("orders") >= min_orders))
     return pairs.select("product_a", "product_b", "orders", "support_a", "support_b")
+
+
+def copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected components of the co-purchase graph: each product with the smallest product
+    id it is linked to through shared orders, and the component's size.
+
+    Each order contributes edges from its products to its smallest product only; that star
+    joins the same products as all pairs would, with one edge per product instead of a
+    quadratic number.
+    """
+    s = read_sources(spark, source_dir)
+    op = (s.items.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
+          .select("order_id", "product_id").distinct())
+    hub = op.groupBy("order_id").agg(F.min("product_id").alias("hub"))
+    edges = (op.join(hub, "order_id").where(F.col("product_id") != F.col("hub"))
+             .select(F.col("product_id").alias("src"), F.col("hub").alias("dst")))
+    nodes = op.select(F.col("product_id").alias("id")).distinct()
+    comp = graph.connected_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(F.col("id").alias("product_id"),
+                                                F.col("component").alias("component_id"), "component_size")
