@@ -71,6 +71,13 @@ SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+
+def stored_schema(table: str) -> T.StructType:
+    """The schema as the source stores it: money as double (the database declares FLOAT)."""
+    return T.StructType([T.StructField(f.name, D if f.dataType == MONEY else f.dataType, True)
+                         for f in SCHEMAS[table].fields])
+
+
 # The seven order-management tables that are copied into the lake.
 LAKE_TABLES: tuple[str, ...] = (ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMERS, PRODUCTS, SELLERS)
 
