@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_mart import model
@@ -46,7 +46,7 @@ def keys_in(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
 def with_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among ``keys`` (a one-column DataFrame)."""
     k = keys.select(F.col(keys.columns[0]).alias(column))
-    return df.join(k, column, "left_semi")
+    return df.join(k, column, "left_semi").select(*df.columns)
 
 
 def linked_rows(tables: dict[str, DataFrame], orders: DataFrame) -> dict[str, DataFrame]:
@@ -98,10 +98,3 @@ def row_counts(tables: dict[str, DataFrame], name_col: str, count_col: str) -> D
         out = out.unionByName(p)
     return out
 
-
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    cond = None
-    for c in columns:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond

@@ -162,22 +162,43 @@ def _calendar_features(df: DataFrame, origin_col: str = "lo") -> DataFrame:
                      (dates.iso_weekday(F.col("day")) - 1).cast("double").alias("weekday"))
 
 
-def daily_revenue_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 28) -> DataFrame:
-    """Forecast item revenue for the ``horizon_days`` after the last purchase day with a linear
-    trend plus weekday effects fitted on the daily history."""
-    s = read_sources(spark, source_dir)
-    history = _calendar_features(daily_revenue_history(s))
-    pipeline = Pipeline(stages=[
+def _trend_weekday_model(history: DataFrame):
+    return Pipeline(stages=[
         OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"]),
         VectorAssembler(inputCols=["t", "weekday_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.0)])
-    model = pipeline.fit(history)
+        LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.0)]).fit(history)
+
+
+def forecast_after(history: DataFrame, horizon_days: int) -> DataFrame:
+    """Fit trend plus weekday effects on ``history`` (day, lo, revenue) and predict the
+    ``horizon_days`` after its last day."""
+    feats = _calendar_features(history)
+    model = _trend_weekday_model(feats)
     future = (history.agg(F.max("day").alias("hi"), F.min("lo").alias("lo"))
               .select("lo", F.explode(F.sequence(F.date_add("hi", 1), F.date_add("hi", horizon_days)))
                       .alias("day")))
-    scored = model.transform(_calendar_features(future))
-    return scored.select(F.col("day").alias("forecast_date"),
-                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("revenue_forecast"))
+    return model.transform(_calendar_features(future)).select(
+        F.col("day").alias("forecast_date"), F.greatest(F.col("prediction"), F.lit(0.0)).alias("revenue_forecast"))
+
+
+def daily_revenue_forecast(spark: SparkSession, source_dir: str, horizon_days: int = 28) -> DataFrame:
+    """Forecast item revenue for the ``horizon_days`` after the last purchase day with a linear
+    trend plus weekday effects fitted on the gap-free daily history."""
+    return forecast_after(daily_revenue_history(read_sources(spark, source_dir)), horizon_days)
+
+
+def forecast_holdout_error(spark: SparkSession, source_dir: str, holdout_days: int = 28) -> dict[str, float]:
+    """Mean absolute error over the last ``holdout_days`` of history when fitting on the days
+    before them, for the model and for the training mean as a baseline."""
+    history = daily_revenue_history(read_sources(spark, source_dir))
+    cut = history.agg(F.date_sub(F.max("day"), holdout_days).alias("c")).first()["c"]
+    train, test = history.where(F.col("day") <= cut), history.where(F.col("day") > cut)
+    pred = forecast_after(train, holdout_days).withColumnRenamed("forecast_date", "day")
+    mean = train.agg(F.avg("revenue")).first()[0]
+    row = (test.join(pred, "day")
+           .agg(F.avg(F.abs(F.col("revenue") - F.col("revenue_forecast"))).alias("model"),
+                F.avg(F.abs(F.col("revenue") - F.lit(mean))).alias("mean")).first())
+    return {"model_mae": row["model"], "mean_mae": row["mean"]}
 
 
 def customer_segments(spark: SparkSession, source_dir: str, k: int = 4,

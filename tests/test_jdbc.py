@@ -1,0 +1,88 @@
+"""Reading the source database over JDBC, against embedded in-memory Derby (no server)."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from sales_mart import model
+from sales_mart.operators import slicing
+from sales_mart.plans import lake
+from sales_mart.session import fresh_location
+from sales_mart.sources.jdbc import JdbcSource
+from sales_mart.sources.lake import read_lake_table
+from sales_mart.sources.tables import Sources
+
+URL = "jdbc:derby:memory:shopdb;create=true"
+DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def _ddl_type(t: str) -> str:
+    return {"string": "VARCHAR(32000)", "timestamp_ntz": "TIMESTAMP", "decimal(12,2)": "DECIMAL(12,2)",
+            "int": "INTEGER", "double": "DOUBLE"}[t]
+
+
+def _load_into_derby(spark, conn, name, df):
+    """Create the table with text as VARCHAR and insert the (small) test rows one by one."""
+    jvm = spark.sparkContext._jvm
+    cols = ", ".join(f"{c} {_ddl_type(t)}" for c, t in df.dtypes)
+    conn.createStatement().execute(f"CREATE TABLE {name} ({cols})")
+    ps = conn.prepareStatement(f"INSERT INTO {name} VALUES ({', '.join('?' * len(df.columns))})")
+    types = jvm.java.sql.Types
+    for row in df.collect():
+        for i, ((_, t), v) in enumerate(zip(df.dtypes, row), start=1):
+            if v is None:
+                ps.setNull(i, {"string": types.VARCHAR, "timestamp_ntz": types.TIMESTAMP,
+                               "decimal(12,2)": types.DECIMAL, "int": types.INTEGER,
+                               "double": types.DOUBLE}[t])
+            elif t == "string":
+                ps.setString(i, v)
+            elif t == "timestamp_ntz":
+                ps.setTimestamp(i, jvm.java.sql.Timestamp.valueOf(v.strftime("%Y-%m-%d %H:%M:%S")))
+            elif t.startswith("decimal"):
+                ps.setBigDecimal(i, jvm.java.math.BigDecimal(str(v)))
+            elif t == "int":
+                ps.setInt(i, v)
+            else:
+                ps.setDouble(i, v)
+        ps.addBatch()
+    ps.executeBatch()
+
+
+@pytest.fixture(scope="module")
+def jdbc_source(spark, sf_small):
+    s = Sources(spark, sf_small)
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(URL)
+    for t in model.LAKE_TABLES:
+        _load_into_derby(spark, conn, t.upper(), s.table(t))
+    conn.close()
+    return JdbcSource(spark, URL, DRIVER, {t: t.upper() for t in model.LAKE_TABLES})
+
+
+def _bag_equal(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_whole_table_in_parallel_ranges(spark, jdbc_source, sf_small):
+    got = jdbc_source.table(model.PAYMENTS, partition_column="payment_sequential", lower_bound=1,
+                            upper_bound=5, num_partitions=3)
+    assert got.rdd.getNumPartitions() == 3
+    assert _bag_equal(got, Sources(spark, sf_small).payments)
+
+
+def test_day_slice_in_database_equals_spark_slice(spark, jdbc_source, sf_small):
+    tables = Sources(spark, sf_small).bundle()
+    day = slicing.latest_purchase_day(tables[model.ORDERS])
+    in_db = jdbc_source.day_slice(day)
+    in_spark = slicing.day_slice(tables, day)
+    for t in model.LAKE_TABLES:
+        assert _bag_equal(in_db[t], in_spark[t]), t
+    plan = in_db[model.ITEMS]._jdf.queryExecution().executedPlan().toString()
+    assert "JDBCScan" in plan or "Scan JDBC" in plan
+
+
+def test_lake_ingest_from_database(spark, jdbc_source, sf_small):
+    lake_dir = fresh_location(spark, "jdbc-lake")
+    lake.ingest(spark, jdbc_source, lake_dir, dt.date(2000, 1, 1))
+    for t in model.LAKE_TABLES:
+        assert _bag_equal(read_lake_table(spark, lake_dir, t), Sources(spark, sf_small).table(t)), t
