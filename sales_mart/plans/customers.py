@@ -16,7 +16,7 @@ from sales_mart.operators import common, incremental, ranking, slicing
 from sales_mart.session import fresh_location
 from sales_mart.sources.tables import read_sources
 
-PERSON_ORDERS_SQL = """
+PERSON_ORDERS_CTE = """
 po AS (SELECT o.order_id, o.customer_id, c.customer_unique_id, o.order_purchase_timestamp AS ts
        FROM shop_orders o
        JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers) c
@@ -24,7 +24,7 @@ po AS (SELECT o.order_id, o.customer_id, c.customer_unique_id, o.order_purchase_
        WHERE o.order_purchase_timestamp IS NOT NULL)"""
 
 REPEAT_CUSTOMERS_SQL = f"""
-WITH {PERSON_ORDERS_SQL},
+WITH {PERSON_ORDERS_CTE},
 per AS (SELECT customer_unique_id, count(*) AS orders, min(ts) AS first_purchase, max(ts) AS last_purchase
         FROM po GROUP BY 1 HAVING count(*) >= 2),
 spent AS (SELECT po.customer_unique_id, sum(CAST(i.price AS DECIMAL(12,2))) AS spent
@@ -38,7 +38,7 @@ FROM per p LEFT JOIN spent s USING (customer_unique_id) LEFT JOIN zips z USING (
 """
 
 CUSTOMER_RFM_SQL = f"""
-WITH {PERSON_ORDERS_SQL},
+WITH {PERSON_ORDERS_CTE},
 pb AS (SELECT * FROM po WHERE ts < TIMESTAMP '2018-10-01 00:00:00'),
 m AS (SELECT customer_unique_id, max(ts) AS last_ts, count(*) AS frequency FROM pb GROUP BY 1),
 pay AS (SELECT pb.customer_unique_id, sum(CAST(p.payment_value AS DECIMAL(12,2))) AS monetary
@@ -56,7 +56,7 @@ FROM base, n
 """
 
 MONTHLY_COHORT_RETENTION_SQL = f"""
-WITH {PERSON_ORDERS_SQL},
+WITH {PERSON_ORDERS_CTE},
 first AS (SELECT customer_unique_id, min(ts) AS f FROM po GROUP BY 1),
 act AS (SELECT DISTINCT po.customer_unique_id, strftime(f.f, '%Y-%m') AS cohort,
                CAST((year(po.ts) - year(f.f)) * 12 + month(po.ts) - month(f.f) AS INT) AS months_since
@@ -67,7 +67,7 @@ FROM act a JOIN size s USING (cohort) GROUP BY a.cohort, a.months_since, s.cohor
 """
 
 CUSTOMER_ORDER_SEQUENCE_SQL = f"""
-WITH {PERSON_ORDERS_SQL}
+WITH {PERSON_ORDERS_CTE}
 SELECT customer_unique_id, order_id, ts AS order_purchase_timestamp,
        CAST(row_number() OVER w AS INT) AS order_number,
        (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 86400000000.0 AS days_since_previous
@@ -75,7 +75,7 @@ FROM po WINDOW w AS (PARTITION BY customer_unique_id ORDER BY ts, order_id)
 """
 
 FIRST_VS_REPEAT_ORDERS_MONTHLY_SQL = f"""
-WITH {PERSON_ORDERS_SQL},
+WITH {PERSON_ORDERS_CTE},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY ts, order_id) AS rn FROM po),
 cnt AS (SELECT strftime(ts, '%Y-%m') AS month, count(*) FILTER (WHERE rn = 1) AS first_orders,
                count(*) FILTER (WHERE rn > 1) AS repeat_orders FROM ranked GROUP BY 1),

@@ -14,16 +14,16 @@ P = common.PURCHASE
 ZIP = "geolocation_zip_code_prefix"
 LAT, LNG = "geolocation_lat", "geolocation_lng"
 
-USABLE_SQL = "geolocation_lat BETWEEN -34.0 AND 5.5 AND geolocation_lng BETWEEN -74.0 AND -34.0"
-CENTROIDS_SQL = f"""
+USABLE_PREDICATE = "geolocation_lat BETWEEN -34.0 AND 5.5 AND geolocation_lng BETWEEN -74.0 AND -34.0"
+CENTROIDS_CTE = f"""
 cen AS (SELECT geolocation_zip_code_prefix AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
-        FROM geolocation WHERE {USABLE_SQL} GROUP BY 1)"""
-HAVERSINE_SQL = """2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(sc.lat - cc.lat) / 2), 2)
+        FROM geolocation WHERE {USABLE_PREDICATE} GROUP BY 1)"""
+HAVERSINE_EXPR = """2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(sc.lat - cc.lat) / 2), 2)
         + cos(radians(cc.lat)) * cos(radians(sc.lat)) * pow(sin(radians(sc.lng - cc.lng) / 2), 2))))"""
-DISTANCE_ROWS_SQL = f"""
-{CENTROIDS_SQL},
+DISTANCE_ROWS_CTE = f"""
+{CENTROIDS_CTE},
 d AS (SELECT i.order_id, i.order_item_id, i.seller_id, o.customer_id, c.customer_zip_code_prefix AS customer_zip,
-             s.seller_zip_code_prefix AS seller_zip, {HAVERSINE_SQL} AS distance_km,
+             s.seller_zip_code_prefix AS seller_zip, {HAVERSINE_EXPR} AS distance_km,
              o.order_status, o.order_purchase_timestamp, o.order_delivered_customer_date, o.order_estimated_delivery_date
       FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
       JOIN (SELECT DISTINCT customer_id, customer_zip_code_prefix FROM shop_customers) c ON o.customer_id = c.customer_id
@@ -31,9 +31,9 @@ d AS (SELECT i.order_id, i.order_item_id, i.seller_id, o.customer_id, c.customer
       JOIN cen cc ON c.customer_zip_code_prefix = cc.zip JOIN cen sc ON s.seller_zip_code_prefix = sc.zip)"""
 
 ZIP_CENTROIDS_SQL = f"""
-WITH {CENTROIDS_SQL.strip()},
+WITH {CENTROIDS_CTE.strip()},
 pts AS (SELECT geolocation_zip_code_prefix AS zip, count(*) AS points,
-               count(*) FILTER (WHERE {USABLE_SQL}) AS usable_points FROM geolocation GROUP BY 1),
+               count(*) FILTER (WHERE {USABLE_PREDICATE}) AS usable_points FROM geolocation GROUP BY 1),
 st AS (SELECT zip, state FROM (SELECT geolocation_zip_code_prefix AS zip, geolocation_state AS state,
                                       row_number() OVER (PARTITION BY geolocation_zip_code_prefix
                                                          ORDER BY count(*) DESC, geolocation_state) AS rn
@@ -51,12 +51,12 @@ WHERE NOT (geolocation_lat BETWEEN -34.0 AND 5.5) OR NOT (geolocation_lng BETWEE
 """
 
 CUSTOMER_SELLER_DISTANCE_SQL = f"""
-WITH {DISTANCE_ROWS_SQL.strip()}
+WITH {DISTANCE_ROWS_CTE.strip()}
 SELECT order_id, order_item_id, seller_id, customer_id, customer_zip, seller_zip, distance_km FROM d
 """
 
 DISTANCE_DELIVERY_BANDS_SQL = f"""
-WITH {DISTANCE_ROWS_SQL.strip()},
+WITH {DISTANCE_ROWS_CTE.strip()},
 b AS (SELECT *, CASE WHEN distance_km < 50 THEN '0-50' WHEN distance_km < 200 THEN '50-200'
                      WHEN distance_km < 500 THEN '200-500' WHEN distance_km < 1000 THEN '500-1000' ELSE '1000+' END AS band
       FROM d WHERE order_status = 'delivered' AND order_purchase_timestamp IS NOT NULL
@@ -68,7 +68,7 @@ FROM b GROUP BY 1
 """
 
 ZIP_DEMAND_MAP_SQL = f"""
-WITH {CENTROIDS_SQL.strip()},
+WITH {CENTROIDS_CTE.strip()},
 oc AS (SELECT o.order_id, c.customer_unique_id, c.customer_zip_code_prefix AS zip
        FROM shop_orders o JOIN (SELECT DISTINCT customer_id, customer_unique_id, customer_zip_code_prefix
                                 FROM shop_customers) c ON o.customer_id = c.customer_id

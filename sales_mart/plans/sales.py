@@ -16,7 +16,7 @@ from sales_mart.sources.tables import read_sources
 
 P = common.PURCHASE
 
-CATEGORY_SQL = """
+CATEGORY_CTE = """
 cat AS (SELECT p.product_id, COALESCE(t.product_category_name_english, p.product_category_name) AS category
         FROM (SELECT DISTINCT product_id, product_category_name FROM shop_products) p
         LEFT JOIN (SELECT DISTINCT * FROM category_translation) t
@@ -63,7 +63,7 @@ FROM w LEFT JOIN w p ON p.iso_year = w.iso_year - 1 AND p.iso_week = w.iso_week
 """
 
 MONTHLY_CATEGORY_REVENUE_SQL = f"""
-WITH {CATEGORY_SQL}
+WITH {CATEGORY_CTE}
 SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS month, cat.category, count(*) AS item_rows,
        count(DISTINCT i.order_id) AS orders, sum(CAST(i.price AS DECIMAL(12,2))) AS revenue
 FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id LEFT JOIN cat ON i.product_id = cat.product_id
@@ -72,7 +72,7 @@ GROUP BY 1, 2
 """
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
-WITH {CATEGORY_SQL},
+WITH {CATEGORY_CTE},
 u AS (SELECT cat.category, i.product_id, count(*) AS units, sum(CAST(i.price AS DECIMAL(12,2))) AS revenue
       FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id LEFT JOIN cat ON i.product_id = cat.product_id
       WHERE i.product_id IS NOT NULL GROUP BY 1, 2),
@@ -108,7 +108,7 @@ SELECT basket_size, count(*) AS orders, avg(products) AS distinct_products_avg F
 """
 
 FREIGHT_SHARE_BY_CATEGORY_SQL = f"""
-WITH {CATEGORY_SQL}
+WITH {CATEGORY_CTE}
 SELECT cat.category, count(*) AS item_rows, sum(CAST(i.price AS DECIMAL(12,2))) AS price_sum,
        sum(CAST(i.freight_value AS DECIMAL(12,2))) AS freight_sum,
        CASE WHEN sum(CAST(i.price AS DECIMAL(12,2))) = 0 THEN NULL
