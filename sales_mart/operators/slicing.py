@@ -49,11 +49,21 @@ def with_keys(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     return df.join(k, column, "left_semi").select(*df.columns)
 
 
-def linked_rows(tables: dict[str, DataFrame], orders: DataFrame) -> dict[str, DataFrame]:
+def linked_rows(tables: dict[str, DataFrame], orders: DataFrame, materialize: bool = False
+                ) -> dict[str, DataFrame]:
     """The given orders and the rows linked to them: items, payments and reviews by order id,
-    customers by the orders' customer ids, products and sellers through the linked items."""
+    customers by the orders' customer ids, products and sellers through the linked items.
+
+    With ``materialize`` the selected orders and items are checkpointed once (to the shared
+    checkpoint folder), so the item table, the largest, is scanned once for the whole slice
+    rather than once for each table that follows from the items.
+    """
+    if materialize:
+        orders = orders.checkpoint(eager=True)
     order_ids = keys_in(orders, "order_id")
     items = with_keys(tables[model.ITEMS], "order_id", order_ids)
+    if materialize:
+        items = items.checkpoint(eager=True)
     return {
         model.ORDERS: orders,
         model.ITEMS: items,
@@ -65,9 +75,10 @@ def linked_rows(tables: dict[str, DataFrame], orders: DataFrame) -> dict[str, Da
     }
 
 
-def day_slice(tables: dict[str, DataFrame], run_date: dt.date) -> dict[str, DataFrame]:
+def day_slice(tables: dict[str, DataFrame], run_date: dt.date, materialize: bool = False
+              ) -> dict[str, DataFrame]:
     """The seven-table slice of one purchase day."""
-    return linked_rows(tables, day_orders(tables[model.ORDERS], run_date))
+    return linked_rows(tables, day_orders(tables[model.ORDERS], run_date), materialize)
 
 
 def prior_slice(tables: dict[str, DataFrame], run_date: dt.date) -> dict[str, DataFrame]:

@@ -25,7 +25,7 @@ def _source_bundle(spark: SparkSession, source) -> dict[str, DataFrame]:
 def _day_slice(spark: SparkSession, source, run_date: dt.date) -> dict[str, DataFrame]:
     if not isinstance(source, (str, dict)) and hasattr(source, "day_slice"):
         return source.day_slice(run_date)
-    return slicing.day_slice(_source_bundle(spark, source), run_date)
+    return slicing.day_slice(_source_bundle(spark, source), run_date, materialize=True)
 
 
 def lake_counts(spark: SparkSession, lake_dir: str, count_col: str = "lake_rows") -> DataFrame:

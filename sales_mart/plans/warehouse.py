@@ -45,7 +45,7 @@ def load_day(spark: SparkSession, tables: dict[str, DataFrame], database: str |
     fact rows of orders it does not hold yet. Dimensions go first and the fact last, so a run
     stopped midway is completed by running it again. A day without orders changes nothing.
     """
-    day = slicing.day_slice(tables, run_date)
+    day = slicing.day_slice(tables, run_date, materialize=True)
     if day[model.ORDERS].isEmpty():
         return
     day_schema = star.star_schema(day)

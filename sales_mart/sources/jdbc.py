@@ -56,8 +56,15 @@ class JdbcSource:
                  .option("numPartitions", str(num_partitions or 1)))
         return conform(r.load(), table)
 
-    def table(self, table: str, **partitioning) -> DataFrame:
-        """A whole source table."""
+    def table(self, table: str, predicates: list[str] | None = None, **partitioning) -> DataFrame:
+        """A whole source table, optionally read in parallel: by ranges of a numeric or time
+        column (``partition_column``, bounds, ``num_partitions``) or by one task per
+        ``predicates`` entry, e.g. disjoint hash buckets of a text key written in the
+        database's own SQL."""
+        if predicates:
+            props = {**self.properties, "fetchsize": str(self.fetch_size), "preferTimestampNTZ": "true"}
+            return conform(self.spark.read.jdbc(self.url, self.db_table(table), predicates=predicates,
+                                                properties=props), table)
         return self.read_query(table, self.db_table(table), **partitioning)
 
     def bundle(self, tables: tuple[str, ...] = model.LAKE_TABLES) -> dict[str, DataFrame]:

@@ -70,6 +70,13 @@ def test_whole_table_in_parallel_ranges(spark, jdbc_source, sf_small):
     assert _bag_equal(got, Sources(spark, sf_small).payments)
 
 
+def test_whole_table_by_predicates(spark, jdbc_source, sf_small):
+    preds = ["ORDER_ID < '4'", "ORDER_ID >= '4' AND ORDER_ID < 'a'", "ORDER_ID >= 'a'", "ORDER_ID IS NULL"]
+    got = jdbc_source.table(model.ITEMS, predicates=preds)
+    assert got.rdd.getNumPartitions() == 4
+    assert _bag_equal(got, Sources(spark, sf_small).items)
+
+
 def test_day_slice_in_database_equals_spark_slice(spark, jdbc_source, sf_small):
     tables = Sources(spark, sf_small).bundle()
     day = slicing.latest_purchase_day(tables[model.ORDERS])
