@@ -55,3 +55,44 @@ def quantile_score(df: DataFrame, order_by: list[Column], total: int, name: str,
     return positioned.withColumn(
         name, (F.lit(1) + F.floor(F.lit(buckets) * (F.col("__p") - 1) / F.lit(total))).cast("int")
     ).drop("__p")
+
+
+def with_global_prefix_sum(df: DataFrame, order_by: list[Column], value_col: str,
+                           position: str = "position", prefix: str = "prefix") -> DataFrame:
+    """Add the 1-based global position in ``order_by`` and the running sum of ``value_col``
+    up to and including each row, without a single-partition window.
+
+    Running sums are taken inside each range partition (a window per Spark partition, so
+    bounded by partition size) and shifted by the totals of the earlier partitions.
+    """
+    sorted_rows = (df.orderBy(*order_by)
+                   .withColumn("__pid", F.spark_partition_id())
+                   .withColumn("__mid", F.monotonically_increasing_id()))
+    within = Window.partitionBy("__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, 0)
+    sorted_rows = sorted_rows.withColumn("__local_sum", F.sum(value_col).over(within)).checkpoint(eager=True)
+    totals = sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.sum(value_col).alias("__s"))
+    earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
+                            F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__sum_offset"))
+    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), _ROW_BITS)
+    return (sorted_rows.join(F.broadcast(offsets), "__pid")
+            .withColumn(position, F.col("__offset") + local + 1)
+            .withColumn(prefix, F.col("__sum_offset") + F.col("__local_sum"))
+            .drop("__pid", "__mid", "__offset", "__sum_offset", "__local_sum"))
+
+
+def group_start(positioned: DataFrame, group_cols: list[str], position: str = "position",
+                name: str = "group_start") -> DataFrame:
+    """Attach the smallest position of each group (a grouped min, so hot groups aggregate
+    before the shuffle)."""
+    starts = positioned.groupBy(*group_cols).agg(F.min(position).alias(name))
+    return positioned.join(starts, group_cols)
+
+
+def previous_row(positioned: DataFrame, columns: list[str], position: str = "position",
+                 suffix: str = "_prev") -> DataFrame:
+    """Attach the given columns of the row one position earlier (an equi-join on a unique
+    position, so no key is hot)."""
+    prev = positioned.select((F.col(position) + 1).alias(position),
+                             *[F.col(c).alias(c + suffix) for c in columns])
+    return positioned.join(prev, position, "left")

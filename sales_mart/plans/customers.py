@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart.functions import dates
@@ -182,13 +182,24 @@ def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each person's orders numbered by purchase time (ties by order id) with the fractional
-    days since their previous order."""
+    days since their previous order.
+
+    Rows are placed in one global order (person, time, order id) by a range-partitioned
+    sort, so a person with very many orders spans several tasks; the number is the distance
+    from the person's first position and the previous order is the row one position earlier.
+    """
     _, po = _person_orders(spark, source_dir)
-    w = Window.partitionBy("customer_unique_id").orderBy(common.PURCHASE, "order_id")
     ts = F.col(common.PURCHASE)
-    return po.select("customer_unique_id", "order_id", common.PURCHASE,
-                     F.row_number().over(w).alias("order_number"),
-                     dates.days_between_ts(ts, F.lag(ts).over(w)).alias("days_since_previous"))
+    positioned = ranking.with_global_position(
+        po.select("customer_unique_id", "order_id", common.PURCHASE),
+        [F.col("customer_unique_id"), ts, F.col("order_id")])
+    rows = ranking.previous_row(ranking.group_start(positioned, ["customer_unique_id"]),
+                                ["customer_unique_id", common.PURCHASE])
+    same = F.col("customer_unique_id_prev") == F.col("customer_unique_id")
+    return rows.select("customer_unique_id", "order_id", common.PURCHASE,
+                       (F.col("position") - F.col("group_start") + 1).cast("int").alias("order_number"),
+                       F.when(same, dates.days_between_ts(ts, F.col(common.PURCHASE + "_prev")))
+                       .alias("days_since_previous"))
 
 
 def _first_order_flags(po: DataFrame) -> DataFrame:
@@ -232,28 +243,40 @@ def approx_monthly_buyers(spark: SparkSession, source_dir: str, rsd: float = 0.0
 
 def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versioned person dimension: a new version whenever the zip prefix, city or state of
-    a person's order differs from their previous order's (exact text, NULL equals NULL)."""
+    a person's order differs from their previous order's (exact text, NULL equals NULL).
+
+    Orders are placed in one global order (person, time, order id); a row starts a version
+    when the row one position earlier belongs to another person or has other attributes, and
+    the version number is a global running count of starts minus the count before the
+    person's first row. No window holds a whole person.
+    """
     s = read_sources(spark, source_dir)
+    attrs = ["customer_zip_code_prefix", "customer_city", "customer_state"]
     rows = (s.orders.where(F.col(common.PURCHASE).isNotNull())
             .select("order_id", "customer_id", common.PURCHASE)
-            .join(s.customers.distinct(), "customer_id"))
-    attrs = ["customer_zip_code_prefix", "customer_city", "customer_state"]
-    w = Window.partitionBy("customer_unique_id").orderBy(common.PURCHASE, "order_id")
-    same = None
+            .join(s.customers.distinct(), "customer_id")
+            .select("customer_unique_id", "order_id", common.PURCHASE, *attrs))
+    order = [F.col("customer_unique_id"), F.col(common.PURCHASE), F.col("order_id")]
+    flagged = ranking.previous_row(ranking.with_global_position(rows, order), ["customer_unique_id", *attrs])
+    same = F.col("customer_unique_id_prev").eqNullSafe(F.col("customer_unique_id"))
     for a in attrs:
-        e = F.lag(a).over(w).eqNullSafe(F.col(a))
-        same = e if same is None else same & e
-    changed = F.when(F.row_number().over(w) == 1, 1).when(same, 0).otherwise(1)
-    flagged = rows.withColumn("__chg", changed)
-    versioned = flagged.withColumn(
-        "version", F.sum("__chg").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+        same = same & F.col(f"{a}_prev").eqNullSafe(F.col(a))
+    flagged = flagged.select("customer_unique_id", common.PURCHASE, "order_id", *attrs,
+                             F.when(F.col("customer_unique_id_prev").isNotNull() & same, 0).otherwise(1)
+                             .alias("__start"))
+    counted = ranking.with_global_prefix_sum(flagged, order, "__start")
+    before = counted.groupBy("customer_unique_id").agg(
+        (F.min(F.struct("position", "prefix"))["prefix"] - 1).alias("__before"))
+    versioned = counted.join(before, "customer_unique_id").withColumn(
+        "version", (F.col("prefix") - F.col("__before")).cast("int"))
     v = versioned.groupBy("customer_unique_id", "version").agg(
         *[F.min(a).alias(a) for a in attrs], F.min(common.PURCHASE).alias("valid_from"))
-    pw = Window.partitionBy("customer_unique_id").orderBy("version")
-    return v.select("customer_unique_id", "version", *attrs, "valid_from",
-                    F.lead("valid_from").over(pw).alias("valid_to"),
-                    (F.col("version") == F.max("version").over(Window.partitionBy("customer_unique_id")))
-                    .alias("is_current"))
+    following = v.select("customer_unique_id", (F.col("version") - 1).alias("version"),
+                         F.col("valid_from").alias("valid_to"))
+    last = v.groupBy("customer_unique_id").agg(F.max("version").alias("__last"))
+    return (v.join(following, ["customer_unique_id", "version"], "left").join(last, "customer_unique_id")
+            .select("customer_unique_id", "version", *attrs, "valid_from", "valid_to",
+                    (F.col("version") == F.col("__last")).alias("is_current")))
 
 
 LATEST_COLUMNS = ["customer_unique_id", "customer_id", "last_purchase", "customer_zip_code_prefix",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sales_mart.functions import dates
-from sales_mart.operators import common
+from sales_mart.operators import common, ranking
 from sales_mart.sources.tables import read_sources
 
 P = common.PURCHASE
@@ -122,13 +122,23 @@ def seller_rank_in_state(spark: SparkSession, source_dir: str) -> DataFrame:
     r = sellers.join(revenue, "seller_id", "left").withColumn("revenue", F.coalesce("revenue", common.zero_money()))
     totals = (r.groupBy("seller_state").agg(F.sum("revenue").alias("__total"))
               .withColumnRenamed("seller_state", "__state"))
-    w = Window.partitionBy("seller_state").orderBy(F.col("revenue").desc())
-    return (r.join(totals, r["seller_state"].eqNullSafe(totals["__state"]))
-            .select("seller_id", "seller_state", "revenue",
-                    F.rank().over(w).alias("state_rank"),
-                    F.when(F.col("__total") == 0, F.lit(None))
-                    .otherwise(F.col("revenue").cast("double") / F.col("__total").cast("double"))
-                    .alias("state_share")))
+    # rank = first position of the seller's (state, revenue) in the order (state, revenue
+    # desc) minus the state's first position, plus one: ties share a rank, and a state with
+    # very many sellers spans several tasks of the range-partitioned sort.
+    positioned = ranking.with_global_position(
+        r, [F.col("seller_state"), F.col("revenue").desc(), F.col("seller_id")])
+    tie_start = (positioned.groupBy("seller_state", "revenue").agg(F.min("position").alias("__tie"))
+                 .select(F.col("seller_state").alias("__ts"), F.col("revenue").alias("__tr"), "__tie"))
+    state_start = (positioned.groupBy("seller_state").agg(F.min("position").alias("__first"))
+                   .select(F.col("seller_state").alias("__ss"), "__first"))
+    ranked = (positioned
+              .join(tie_start, F.col("seller_state").eqNullSafe(F.col("__ts")) & (F.col("revenue") == F.col("__tr")))
+              .join(state_start, F.col("seller_state").eqNullSafe(F.col("__ss")))
+              .join(totals, F.col("seller_state").eqNullSafe(F.col("__state"))))
+    return ranked.select(
+        "seller_id", "seller_state", "revenue", (F.col("__tie") - F.col("__first") + 1).cast("int").alias("state_rank"),
+        F.when(F.col("__total") == 0, F.lit(None))
+        .otherwise(F.col("revenue").cast("double") / F.col("__total").cast("double")).alias("state_share"))
 
 
 def seller_activity_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
