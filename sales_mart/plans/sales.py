@@ -327,3 +327,39 @@ def copurchase_components(spark: SparkSession, source_dir: str) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select(F.col("id").alias("product_id"),
                                                 F.col("component").alias("component_id"), "component_size")
+
+
+CATEGORY_BASKET_AFFINITY_SQL = f"""
+WITH {CATEGORY_CTE},
+oc AS (SELECT DISTINCT i.order_id, cat.category FROM order_items i JOIN cat ON i.product_id = cat.product_id
+       WHERE cat.category IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM oc),
+sup AS (SELECT category, count(*) AS s FROM oc GROUP BY 1),
+pairs AS (SELECT a.category AS category_a, b.category AS category_b, count(*) AS orders
+          FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.category < b.category GROUP BY 1, 2
+          HAVING count(*) >= 2)
+SELECT p.category_a, p.category_b, p.orders, sa.s AS orders_a, sb.s AS orders_b,
+       CAST(p.orders AS DOUBLE) * n.n / (CAST(sa.s AS DOUBLE) * sb.s) AS lift
+FROM pairs p JOIN sup sa ON p.category_a = sa.category JOIN sup sb ON p.category_b = sb.category, n
+"""
+
+
+def category_basket_affinity(spark: SparkSession, source_dir: str, min_orders: int = 2) -> DataFrame:
+    """Pairs of product categories bought in the same order in at least ``min_orders``
+    orders, with each category's order count and the pair's lift over independent buying
+    (orders with a categorised item as the base). Categories below the threshold are removed
+    before the order-level self-join."""
+    s = read_sources(spark, source_dir)
+    oc = (common.with_category(s.items.select("order_id", "product_id"), s.products, s.category_translation)
+          .where(F.col("category").isNotNull()).select("order_id", "category").distinct())
+    total = oc.select("order_id").distinct().count()
+    support = oc.groupBy("category").agg(F.count(F.lit(1)).alias("support"))
+    frequent = oc.join(support.where(F.col("support") >= min_orders), "category")
+    a = frequent.select("order_id", F.col("category").alias("category_a"), F.col("support").alias("orders_a"))
+    b = frequent.select("order_id", F.col("category").alias("category_b"), F.col("support").alias("orders_b"))
+    pairs = (a.join(b, "order_id").where(F.col("category_a") < F.col("category_b"))
+             .groupBy("category_a", "category_b", "orders_a", "orders_b").agg(F.count(F.lit(1)).alias("orders"))
+             .where(F.col("orders") >= min_orders))
+    lift = F.col("orders").cast("double") * F.lit(float(total)) / (
+        F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("category_a", "category_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

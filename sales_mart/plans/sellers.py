@@ -218,3 +218,64 @@ def top_sellers_by_revenue(spark: SparkSession, source_dir: str, k: int = 10) ->
     states = s.sellers.select("seller_id", "seller_state").distinct()
     return ranked.join(states, "seller_id", "left").select(
         "rank", "seller_id", "seller_state", "revenue", "item_rows", "orders")
+
+
+SELLER_REVIEW_TREND_MONTHLY_SQL = """
+WITH so AS (SELECT DISTINCT seller_id, order_id FROM order_items WHERE seller_id IS NOT NULL),
+r AS (SELECT DISTINCT * FROM order_reviews),
+m AS (SELECT so.seller_id, strftime(r.review_creation_date, '%Y-%m') AS month, count(*) AS reviews,
+             avg(r.review_score) AS avg_score
+      FROM so JOIN r ON so.order_id = r.order_id GROUP BY 1, 2)
+SELECT m.seller_id, m.month, m.reviews, m.avg_score, p.avg_score AS prev_avg_score,
+       m.avg_score - p.avg_score AS score_change
+FROM m LEFT JOIN m p ON p.seller_id = m.seller_id
+ AND p.month = strftime(CAST(m.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+"""
+
+DELIVERY_ESTIMATE_ACCURACY_BY_SELLER_SQL = """
+WITH so AS (SELECT DISTINCT i.seller_id, o.order_id, o.order_delivered_customer_date AS d,
+                            o.order_estimated_delivery_date AS e
+            FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+            WHERE i.seller_id IS NOT NULL AND o.order_status = 'delivered'
+              AND o.order_delivered_customer_date IS NOT NULL AND o.order_estimated_delivery_date IS NOT NULL)
+SELECT seller_id, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE d <= e) / count(*) AS on_time_share,
+       avg((epoch_us(e) - epoch_us(d)) / 86400000000.0) AS avg_slack_days,
+       min((epoch_us(e) - epoch_us(d)) / 86400000000.0) AS worst_slack_days
+FROM so GROUP BY 1
+"""
+
+
+def seller_review_trend_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and review-creation month: distinct reviews of the seller's orders, their
+    mean score, the previous calendar month's mean and the change (NULL without one)."""
+    s = read_sources(spark, source_dir)
+    so = s.items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
+    r = s.reviews.distinct().select("order_id", "review_score", "review_creation_date")
+    m = (so.join(r, "order_id")
+         .groupBy("seller_id", dates.month_key(F.col("review_creation_date")).alias("month"))
+         .agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score")))
+    prev = m.select("seller_id",
+                    dates.month_key(F.add_months(F.to_date(F.concat(F.col("month"), F.lit("-01"))), 1))
+                    .alias("month"), F.col("avg_score").alias("prev_avg_score"))
+    return (m.join(prev, ["seller_id", "month"], "left")
+            .select("seller_id", "month", "reviews", "avg_score", "prev_avg_score",
+                    (F.col("avg_score") - F.col("prev_avg_score")).alias("score_change")))
+
+
+def delivery_estimate_accuracy_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller over its delivered orders: the share delivered by the estimated date, and
+    the mean and worst slack (estimate minus delivery) in days."""
+    s = read_sources(spark, source_dir)
+    delivered = s.orders.where((F.col("order_status") == "delivered")
+                               & F.col("order_delivered_customer_date").isNotNull()
+                               & F.col("order_estimated_delivery_date").isNotNull())
+    so = (s.items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
+          .join(delivered.select("order_id", "order_delivered_customer_date", "order_estimated_delivery_date"),
+                "order_id"))
+    slack = dates.days_between_ts(F.col("order_estimated_delivery_date"), F.col("order_delivered_customer_date"))
+    on_time = F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date")
+    return so.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        (F.count(F.when(on_time, 1)) / F.count(F.lit(1))).alias("on_time_share"),
+        F.avg(slack).alias("avg_slack_days"), F.min(slack).alias("worst_slack_days"))
