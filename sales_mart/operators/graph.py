@@ -12,23 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sales_mart.session import checkpointed
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``nodes``: one column ``id``; ``edges``: columns ``src``, ``dst``. Returns ``id``,
     ``component`` (smallest id reachable). Raises if no fixed point within ``max_rounds``."""
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().checkpoint(eager=True))
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
+    both = checkpointed(edges.select("src", "dst")
+                        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                        .distinct())
+    labels = checkpointed(nodes.select("id", F.col("id").alias("label")).distinct())
     for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
         step = (labels.join(offered, "id", "left")
                 .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
         parent = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint(eager=True))
+        jumped = checkpointed(step.join(parent, "label", "left")
+                              .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

@@ -12,16 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sales_mart.session import checkpointed
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the record number in its lower 33 bits
 
 
 def with_global_position(df: DataFrame, order_by: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in the total order ``order_by`` (make it a total order by
     ending it with a unique column)."""
-    sorted_rows = (df.orderBy(*order_by)
-                   .withColumn("__pid", F.spark_partition_id())
-                   .withColumn("__mid", F.monotonically_increasing_id())
-                   .checkpoint(eager=True))
+    sorted_rows = checkpointed(df.orderBy(*order_by)
+                               .withColumn("__pid", F.spark_partition_id())
+                               .withColumn("__mid", F.monotonically_increasing_id()))
     counts = sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",
@@ -69,7 +70,7 @@ def with_global_prefix_sum(df: DataFrame, order_by: list[Column], value_col: str
                    .withColumn("__pid", F.spark_partition_id())
                    .withColumn("__mid", F.monotonically_increasing_id()))
     within = Window.partitionBy("__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, 0)
-    sorted_rows = sorted_rows.withColumn("__local_sum", F.sum(value_col).over(within)).checkpoint(eager=True)
+    sorted_rows = checkpointed(sorted_rows.withColumn("__local_sum", F.sum(value_col).over(within)))
     totals = sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.sum(value_col).alias("__s"))
     earlier = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),

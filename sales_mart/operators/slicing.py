@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sales_mart import model
 from sales_mart.functions import dates
+from sales_mart.session import checkpointed
 
 PURCHASE = "order_purchase_timestamp"
 
@@ -59,11 +60,11 @@ def linked_rows(tables: dict[str, DataFrame], orders: DataFrame, materialize: bo
     rather than once for each table that follows from the items.
     """
     if materialize:
-        orders = orders.checkpoint(eager=True)
+        orders = checkpointed(orders)
     order_ids = keys_in(orders, "order_id")
     items = with_keys(tables[model.ITEMS], "order_id", order_ids)
     if materialize:
-        items = items.checkpoint(eager=True)
+        items = checkpointed(items)
     return {
         model.ORDERS: orders,
         model.ITEMS: items,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs on any cluster size; sizes are left to the deployment.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -79,3 +79,10 @@ def fresh_database(spark: SparkSession, purpose: str = "warehouse") -> str:
     location = fresh_location(spark, purpose)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage (survives lost
+    executors, unlike a local checkpoint)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sales_mart import model
+from sales_mart.session import checkpointed
 
 # Unquoted tokens that the exporting tools write for a missing value.
 MISSING_TOKENS = ("\\N", "NULL", "NA")
@@ -112,7 +113,7 @@ def load_csv_table(spark: SparkSession, path: str, table: str, out_dir: str,
     """Load one CSV table into ``<out_dir>/<table>`` (Parquet) and its rejected lines into
     ``<out_dir>/_quarantine/<table>``; return (table_name, rows_loaded, rows_rejected)."""
     schema = model.SCHEMAS[table]
-    checked = check_rows(read_csv_text(spark, path, schema, multi_line), schema).checkpoint(eager=True)
+    checked = checkpointed(check_rows(read_csv_text(spark, path, schema, multi_line), schema))
     good = checked.where(F.col("__reason").isNull()).select(*schema.fieldNames())
     bad = checked.where(F.col("__reason").isNotNull()).select(
         F.col("__file").alias("file_name"), F.col("__line").alias("line_number"),
