@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart.sources import catalog
@@ -35,15 +35,21 @@ def rows_with_new_keys(batch: DataFrame, target: DataFrame, key: str, null_safe:
 
 
 def insert_missing(spark: SparkSession, batch: DataFrame, database: str | None, table: str, key: str,
-                   null_safe: bool = True) -> None:
+                   null_safe: bool = True, target_filter: Column | None = None) -> None:
     """Insert-only dimension load: append batch rows whose key the table lacks; existing rows
-    never change. Creates the table from the batch when it does not exist yet."""
+    never change. Creates the table from the batch when it does not exist yet.
+
+    ``target_filter`` narrows the target rows compared against, when the caller knows the
+    batch keys can only occur there (for example one day of a date dimension); it is pushed
+    into the table scan.
+    """
     if not catalog.table_exists(spark, database, table):
         catalog.overwrite_table(batch, database, table)
         return
-    target = catalog.read_table(spark, database, table)
+    full_target = catalog.read_table(spark, database, table)
+    target = full_target if target_filter is None else full_target.where(target_filter)
     new_rows = rows_with_new_keys(batch, target, key, null_safe=null_safe)
-    catalog.append_table(new_rows.select(*target.columns), database, table)
+    catalog.append_table(new_rows.select(*full_target.columns), database, table)
 
 
 def merge_by_key(spark: SparkSession, batch: DataFrame, database: str | None, table: str, key: str,

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sales_mart import model
+from sales_mart.functions import dates
 from sales_mart.operators import incremental, slicing, star
 from sales_mart.session import fresh_database
 from sales_mart.sources import catalog
@@ -33,8 +35,15 @@ def warehouse_counts(spark: SparkSession, database: str | None) -> DataFrame:
 def build_full(spark: SparkSession, tables: dict[str, DataFrame], database: str | None) -> None:
     """Write the four dimensions, then the fact, replacing earlier versions."""
     schema = star.star_schema(tables)
-    for name in model.WAREHOUSE_TABLES:
+    for name in model.DIMENSIONS:
         catalog.overwrite_table(schema[name], database, name)
+    catalog.overwrite_table(_clustered_fact(schema[model.FACT_SALES]), database, model.FACT_SALES)
+
+
+def _clustered_fact(facts: DataFrame) -> DataFrame:
+    """Fact rows sorted by purchase time inside each file, so Parquet row-group statistics on
+    ``date_id`` let date-bounded reads (and the daily load's check) skip most of the table."""
+    return facts.sortWithinPartitions("date_id")
 
 
 def load_day(spark: SparkSession, tables: dict[str, DataFrame], database: str | None,
@@ -49,13 +58,18 @@ def load_day(spark: SparkSession, tables: dict[str, DataFrame], database: str |
     if day[model.ORDERS].isEmpty():
         return
     day_schema = star.star_schema(day)
+    on_day = {model.DIM_DATE: dates.day_range_predicate(F.col("full_date"), run_date)}
     for name in model.DIMENSIONS:
-        incremental.insert_missing(spark, day_schema[name], database, name, model.DIM_KEYS[name])
-    facts = day_schema[model.FACT_SALES]
+        incremental.insert_missing(spark, day_schema[name], database, name, model.DIM_KEYS[name],
+                                   target_filter=on_day.get(name))
+    facts = _clustered_fact(day_schema[model.FACT_SALES])
     if catalog.table_exists(spark, database, model.FACT_SALES):
-        present = catalog.read_table(spark, database, model.FACT_SALES)
+        # An order's fact rows all carry its purchase time, so orders of this day can only be
+        # present among the fact rows dated on this day.
+        table = catalog.read_table(spark, database, model.FACT_SALES)
+        present = table.where(dates.day_range_predicate(F.col("date_id"), run_date))
         facts = incremental.rows_with_new_keys(facts, present, "order_id", null_safe=False)
-        catalog.append_table(facts.select(*present.columns), database, model.FACT_SALES)
+        catalog.append_table(facts.select(*table.columns), database, model.FACT_SALES)
     else:
         catalog.overwrite_table(facts, database, model.FACT_SALES)
 
