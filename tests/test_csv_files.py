@@ -3,8 +3,6 @@ part, and quarantined lines with their file name and line number."""
 
 import os
 
-from pyspark.sql import functions as F
-
 from sales_mart import model
 from sales_mart.plans import files
 from sales_mart.sources import csv_files
@@ -88,4 +86,3 @@ def test_products_csv_clean_writes_new_csv(spark, odd_dir, tmp_path):
     assert kept.exceptAll(products).count() == 0
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
     assert text.startswith("product_id,") and ".0," not in text
-    assert F is not None

@@ -1,7 +1,5 @@
 """Connected components and canonical city names against plain-Python versions."""
 
-import unicodedata
-
 import pyarrow.parquet as pq
 
 from sales_mart.functions.text import city_key_of
@@ -74,4 +72,3 @@ def test_city_name_canonical_matches_python(spark, odd_dir):
     got = {r.zip_code_prefix: (r.city_key, r.spellings, r.key_rows, r.all_rows)
            for r in geography.city_name_canonical(spark, odd_dir).collect()}
     assert got == want
-    assert unicodedata.normalize("NFD", "é") != "é"

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from sales_mart import model
 from sales_mart.operators import slicing

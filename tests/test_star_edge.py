@@ -5,7 +5,6 @@ import datetime as dt
 import decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from fixtures import edge_tables, write_tables
 from sales_mart import model
@@ -99,4 +98,3 @@ def test_day_filter_is_pushed_into_scan(spark, edge_dir):
     day = slicing.day_orders(Sources(spark, edge_dir).orders, dt.date(2018, 3, 31))
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(order_purchase_timestamp" in plan
-    assert F is not None
