@@ -306,3 +306,34 @@ def merge_day_into_latest(spark: SparkSession, source_dir: str, database: str, r
     incremental.merge_by_key(spark, batch, database, table, "customer_unique_id",
                              location_root or fresh_location(spark, "person-table"))
     return spark.table(f"`{database}`.`{table}`")
+
+
+CUSTOMER_REPEAT_INTERVAL_BY_STATE_SQL = f"""
+WITH {PERSON_ORDERS_CTE},
+st AS (SELECT DISTINCT customer_id, customer_state FROM shop_customers),
+seq AS (SELECT po.*, (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 86400000000.0 AS gap
+        FROM po WINDOW w AS (PARTITION BY customer_unique_id ORDER BY ts, order_id))
+SELECT st.customer_state, count(*) AS repeat_orders, median(gap) AS median_interval_days,
+       avg(gap) AS avg_interval_days
+FROM seq JOIN st ON seq.customer_id = st.customer_id
+WHERE gap IS NOT NULL GROUP BY 1
+"""
+
+
+def customer_repeat_interval_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state of the repeat order: repeat orders, and the exact median and mean
+    of the days since the same person's previous order."""
+    s, po = _person_orders(spark, source_dir)
+    ts = F.col(common.PURCHASE)
+    positioned = ranking.with_global_position(
+        po.select("customer_unique_id", "customer_id", "order_id", common.PURCHASE),
+        [F.col("customer_unique_id"), ts, F.col("order_id")])
+    rows = ranking.previous_row(positioned, ["customer_unique_id", common.PURCHASE])
+    gaps = (rows.where(F.col("customer_unique_id_prev") == F.col("customer_unique_id"))
+            .select("customer_id", dates.days_between_ts(ts, F.col(common.PURCHASE + "_prev")).alias("gap"))
+            .join(s.customers.select("customer_id", "customer_state").distinct(), "customer_id"))
+    stats = gaps.groupBy("customer_state").agg(F.count(F.lit(1)).alias("repeat_orders"),
+                                               F.avg("gap").alias("avg_interval_days"))
+    medians = ranking.exact_median(gaps, ["customer_state"], "gap", "median_interval_days")
+    return stats.join(medians, "customer_state", "left").select(
+        "customer_state", "repeat_orders", "median_interval_days", "avg_interval_days")
