@@ -70,8 +70,9 @@ class JdbcSource:
     def bundle(self, tables: tuple[str, ...] = model.LAKE_TABLES) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in tables}
 
-    def day_slice(self, run_date: dt.date) -> dict[str, DataFrame]:
-        """The seven-table slice of one purchase day, filtered inside the database."""
+    def slice_queries(self, run_date: dt.date) -> dict[str, str]:
+        """The SQL that selects one purchase day's slice of each table inside the database:
+        the day's orders by a half-open time range, the other tables by key subqueries."""
         start = dt.datetime.combine(run_date, dt.time())
         end = start + dt.timedelta(days=1)
         o = self.db_table(model.ORDERS)
@@ -79,10 +80,9 @@ class JdbcSource:
         day = (f"order_purchase_timestamp >= TIMESTAMP('{start:%Y-%m-%d %H:%M:%S}') "
                f"AND order_purchase_timestamp < TIMESTAMP('{end:%Y-%m-%d %H:%M:%S}')")
         day_ids = f"SELECT order_id FROM {o} WHERE {day}"
-        day_items = f"SELECT * FROM {i} WHERE order_id IN ({day_ids})"
-        subqueries = {
+        return {
             model.ORDERS: f"SELECT * FROM {o} WHERE {day}",
-            model.ITEMS: day_items,
+            model.ITEMS: f"SELECT * FROM {i} WHERE order_id IN ({day_ids})",
             model.PAYMENTS: f"SELECT * FROM {self.db_table(model.PAYMENTS)} WHERE order_id IN ({day_ids})",
             model.REVIEWS: f"SELECT * FROM {self.db_table(model.REVIEWS)} WHERE order_id IN ({day_ids})",
             model.CUSTOMERS: (f"SELECT * FROM {self.db_table(model.CUSTOMERS)} WHERE customer_id IN "
@@ -92,4 +92,8 @@ class JdbcSource:
             model.SELLERS: (f"SELECT * FROM {self.db_table(model.SELLERS)} WHERE seller_id IN "
                             f"(SELECT seller_id FROM {i} WHERE order_id IN ({day_ids}))"),
         }
-        return {t: self.read_query(t, f"({q}) slice_{n}") for n, (t, q) in enumerate(subqueries.items())}
+
+    def day_slice(self, run_date: dt.date) -> dict[str, DataFrame]:
+        """The seven-table slice of one purchase day, filtered inside the database."""
+        return {t: self.read_query(t, f"({q}) slice_{n}")
+                for n, (t, q) in enumerate(self.slice_queries(run_date).items())}
