@@ -64,10 +64,10 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, database: str | None, ta
         target = catalog.read_table(spark, database, table)
         kept = target.join(batch.select(key).distinct(), key, "left_anti")
         merged = kept.unionByName(batch.select(*target.columns))
-        merged.write.mode("overwrite").parquet(version_dir)
+        merged.write.mode("errorifexists").parquet(version_dir)
         spark.sql(f"ALTER TABLE {catalog.qualified(database, table)} SET LOCATION '{version_dir}'")
         spark.catalog.refreshTable(f"{database}.{table}" if database else table)
     else:
-        batch.write.mode("overwrite").parquet(version_dir)
+        batch.write.mode("errorifexists").parquet(version_dir)
         spark.sql(f"CREATE TABLE {catalog.qualified(database, table)} USING parquet "
                   f"LOCATION '{version_dir}'")

@@ -111,15 +111,16 @@ def check_rows(raw: DataFrame, schema: T.StructType, header_lines: int = 1) -> D
 def load_csv_table(spark: SparkSession, path: str, table: str, out_dir: str,
                    multi_line: bool = True) -> DataFrame:
     """Load one CSV table into ``<out_dir>/<table>`` (Parquet) and its rejected lines into
-    ``<out_dir>/_quarantine/<table>``; return (table_name, rows_loaded, rows_rejected)."""
+    ``<out_dir>/_quarantine/<table>``; return (table_name, rows_loaded, rows_rejected). Both
+    folders must not exist yet: nothing already there is replaced."""
     schema = model.SCHEMAS[table]
     checked = checkpointed(check_rows(read_csv_text(spark, path, schema, multi_line), schema))
     good = checked.where(F.col("__reason").isNull()).select(*schema.fieldNames())
     bad = checked.where(F.col("__reason").isNotNull()).select(
         F.col("__file").alias("file_name"), F.col("__line").alias("line_number"),
         F.col("__reason").alias("reason"), F.col("__raw").alias("raw_record"))
-    good.write.mode("overwrite").parquet(f"{out_dir}/{table}")
-    bad.write.mode("overwrite").parquet(f"{out_dir}/_quarantine/{table}")
+    good.write.mode("errorifexists").parquet(f"{out_dir}/{table}")
+    bad.write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/{table}")
     return checked.agg(F.count(F.when(F.col("__reason").isNull(), 1)).alias("rows_loaded"),
                        F.count(F.when(F.col("__reason").isNotNull(), 1)).alias("rows_rejected")
                        ).select(F.lit(table).alias("table_name"), "rows_loaded", "rows_rejected")

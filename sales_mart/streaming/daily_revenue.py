@@ -4,7 +4,8 @@ Items are joined to their order (read whole) and grouped by the order's purchase
 late item is counted in the day it belongs to. Sums and the distinct-order count are kept by
 two stateful queries (a streaming aggregation cannot count distinct values directly; the
 second query de-duplicates (day, order) pairs first). Both save state in their checkpoints
-and rewrite their complete, day-sized results each batch, so a restart never double counts.
+and append their complete, day-sized result as a snapshot per batch (the newest is read), so a
+restart never double counts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart import model
-from sales_mart.streaming.sources import read_arrivals, run_to_end
+from sales_mart.streaming.sources import append_snapshot, latest_snapshot, read_arrivals, run_to_end
 
 P = "order_purchase_timestamp"
 
@@ -24,9 +25,9 @@ def _dated_items(spark: SparkSession, incoming_items_dir: str, orders: DataFrame
     return items.join(dated, "order_id")
 
 
-def _overwrite(path: str):
-    def write(df: DataFrame, _batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+def _snapshot(path: str):
+    def write(df: DataFrame, batch_id: int) -> None:
+        append_snapshot(df, path, batch_id)
     return write
 
 
@@ -39,13 +40,13 @@ def run_daily_revenue(spark: SparkSession, incoming_items_dir: str, orders: Data
     orders_per_day = (rows.select("purchase_date", "order_id").dropDuplicates(["purchase_date", "order_id"])
                       .groupBy("purchase_date").agg(F.count(F.lit(1)).alias("orders")))
     for name, agg in (("sums", sums), ("orders", orders_per_day)):
-        q = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite(f"{out_dir}/{name}"))
+        q = (agg.writeStream.outputMode("complete").foreachBatch(_snapshot(f"{out_dir}/{name}"))
              .option("checkpointLocation", f"{checkpoint_dir}/{name}")
              .trigger(availableNow=True).start())
         run_to_end(q)
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    sums = spark.read.parquet(f"{out_dir}/sums")
-    orders = spark.read.parquet(f"{out_dir}/orders")
+    sums = latest_snapshot(spark, f"{out_dir}/sums")
+    orders = latest_snapshot(spark, f"{out_dir}/orders")
     return sums.join(orders, "purchase_date").select("purchase_date", "item_rows", "revenue", "freight", "orders")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sales_mart import model
 from sales_mart.operators import incremental
 from sales_mart.sources.lake import has_data_files
-from sales_mart.streaming.sources import read_arrivals, run_to_end
+from sales_mart.streaming.sources import append_snapshot, latest_snapshot, read_arrivals, run_to_end
 
 KEY = ["seller_id", "review_date"]
 
@@ -35,7 +35,7 @@ def run_low_review_alerts(spark: SparkSession, incoming_reviews_dir: str, items:
     alerts_dir = f"{out_dir}/alerts"
 
     def on_counts(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_dir}/counts")
+        append_snapshot(df, f"{out_dir}/counts", batch_id)
         reached = df.where(F.col("low_reviews") >= threshold).select(*KEY, F.lit(batch_id).alias("alert_batch"))
         if has_data_files(spark, alerts_dir):
             seen = spark.read.parquet(alerts_dir)
@@ -53,7 +53,7 @@ def run_low_review_alerts(spark: SparkSession, incoming_reviews_dir: str, items:
     orders = (rows.select(*KEY, "order_id").dropDuplicates([*KEY, "order_id"])
               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("orders")))
     q = (orders.writeStream.outputMode("complete")
-         .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(f"{out_dir}/orders"))
+         .foreachBatch(lambda df, batch_id: append_snapshot(df, f"{out_dir}/orders", batch_id))
          .option("checkpointLocation", f"{checkpoint_dir}/orders").trigger(availableNow=True).start())
     run_to_end(q)
 
@@ -61,6 +61,6 @@ def run_low_review_alerts(spark: SparkSession, incoming_reviews_dir: str, items:
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Alerted seller-days with their final low-review and order counts."""
     alerts = spark.read.parquet(f"{out_dir}/alerts").select(*KEY).distinct()
-    counts = spark.read.parquet(f"{out_dir}/counts")
-    orders = spark.read.parquet(f"{out_dir}/orders")
+    counts = latest_snapshot(spark, f"{out_dir}/counts")
+    orders = latest_snapshot(spark, f"{out_dir}/orders")
     return alerts.join(counts, KEY).join(orders, KEY).select(*KEY, "low_reviews", "orders")

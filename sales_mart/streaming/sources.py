@@ -27,6 +27,22 @@ def read_arrivals(spark: SparkSession, table: str, incoming_dir: str, max_files_
                       arrival.alias("__arrival"))
 
 
+def append_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's complete result as the snapshot of that batch.
+
+    Nothing is replaced: each batch adds a ``batch_id`` partition. A batch replayed after a
+    stop adds the same rows again to its own partition, which ``latest_snapshot`` folds.
+    """
+    df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest batch snapshot (partition pruning reads that folder only)."""
+    snapshots = spark.read.parquet(path)
+    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id").distinct()
+
+
 def run_to_end(query) -> None:
     """Wait for an available-now query to finish and surface its failure, if any."""
     query.awaitTermination()
