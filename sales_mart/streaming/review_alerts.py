@@ -22,7 +22,11 @@ KEY = ["seller_id", "review_date"]
 
 def _low_review_sellers(spark: SparkSession, incoming_reviews_dir: str, items: DataFrame,
                         max_files: int) -> DataFrame:
-    reviews = read_arrivals(spark, model.REVIEWS, incoming_reviews_dir, max_files).dropDuplicates()
+    reviews = read_arrivals(spark, model.REVIEWS, incoming_reviews_dir, max_files)
+    # De-duplicate on a SHA-256 digest of the whole row rather than on the row itself, so the
+    # state keeps 32 bytes per review instead of its text (messages run to many kilobytes).
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in model.SCHEMAS[model.REVIEWS].fieldNames()])), 256)
+    reviews = reviews.withColumn("__row", digest).dropDuplicates(["__row"])
     low = reviews.where(F.col("review_score") <= 2).select(
         "review_id", "order_id", F.to_date("review_creation_date").alias("review_date"))
     sellers = items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()

@@ -73,3 +73,28 @@ def test_daily_revenue_stream_counts_each_item_once(spark, sf_small):
             .agg(F.count(F.lit(1)).alias("item_rows"), F.sum("price").alias("revenue"),
                  F.sum("freight_value").alias("freight"), F.countDistinct("order_id").alias("orders")))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _review(rid, oid, score, created):
+    return (rid, oid, score, None, "made-up review text", ts(created), ts(created))
+
+
+def test_low_review_alert_counts_repeats_once(spark):
+    from sales_mart.streaming import review_alerts
+    schema = model.stored_schema(model.REVIEWS)
+    incoming = fresh_location(spark, "t-reviews")
+    out, ck = fresh_location(spark, "t-alerts"), fresh_location(spark, "t-alerts-ck")
+    # made-up data: seller s1 gets three low reviews on one day (one sent twice), s2 only two
+    items = spark.createDataFrame([("o1", "1", "p1", "s1", None, 10.0, 1.0), ("o2", "1", "p1", "s1", None, 10.0, 1.0),
+                                   ("o3", "1", "p1", "s1", None, 10.0, 1.0), ("o3", "2", "p2", "s2", None, 5.0, 1.0),
+                                   ("o4", "1", "p2", "s2", None, 5.0, 1.0)], model.stored_schema(model.ITEMS))
+    first = [_review("r1", "o1", 1, "2018-05-01 00:00:00"), _review("r2", "o2", 2, "2018-05-01 00:00:00")]
+    second = [_review("r2", "o2", 2, "2018-05-01 00:00:00"), _review("r3", "o3", 1, "2018-05-01 00:00:00"),
+              _review("r4", "o4", 5, "2018-05-01 00:00:00")]
+    _land(spark, spark.createDataFrame(first, schema), incoming, 0)
+    review_alerts.run_low_review_alerts(spark, incoming, items, out, ck)
+    _land(spark, spark.createDataFrame(second, schema), incoming, 1)
+    review_alerts.run_low_review_alerts(spark, incoming, items, out, ck)
+    got = [tuple(r) for r in review_alerts.read_alerts(spark, out).collect()]
+    import datetime as dt
+    assert got == [("s1", dt.date(2018, 5, 1), 3, 3)]
