@@ -28,11 +28,11 @@ def run_day(spark: SparkSession, source, lake_dir: str, database: str, run_date:
     """Lake ingest for ``run_date``, then a daily load if the fact table exists, else a full
     build over the whole lake. The two mode choices are independent. Returns both modes."""
     lake_mode = lake_jobs.ingest(spark, source, lake_dir, run_date)
-    tables = warehouse.open_tables(spark, lake_dir)
     if catalog.table_exists(spark, database, model.FACT_SALES):
+        tables = warehouse.open_tables(spark, lake_dir, since=run_date)
         warehouse.load_day(spark, tables, database, run_date)
         return lake_mode, "daily"
-    warehouse.build_full(spark, tables, database)
+    warehouse.build_full(spark, warehouse.open_tables(spark, lake_dir), database)
     return lake_mode, "full"
 
 

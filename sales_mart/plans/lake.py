@@ -33,10 +33,19 @@ def lake_counts(spark: SparkSession, lake_dir: str, count_col: str = "lake_rows"
                               "table_name", count_col)
 
 
-def copy_all(spark: SparkSession, source, lake_dir: str, num_files: int | None = None) -> None:
-    """Append every source table whole to its lake directory; nothing is filtered or changed."""
-    for table, df in _source_bundle(spark, source).items():
-        append_to_lake(df, lake_dir, table, num_files)
+def copy_all(spark: SparkSession, source, lake_dir: str, run_date: dt.date | None = None,
+             num_files: int | None = None) -> None:
+    """Append every source table whole to its lake directory; nothing is filtered or changed.
+
+    The copy is dated at the later of ``run_date`` and its last purchase day, so no order in
+    it is dated after its ingest partition.
+    """
+    bundle = _source_bundle(spark, source)
+    latest = slicing.latest_purchase_day(bundle[model.ORDERS])
+    days = [d for d in (run_date, latest) if d is not None]
+    ingest_date = max(days) if days else dt.date(1970, 1, 1)
+    for table, df in bundle.items():
+        append_to_lake(df, lake_dir, table, ingest_date, num_files)
 
 
 def append_day(spark: SparkSession, source, lake_dir: str, run_date: dt.date,
@@ -53,9 +62,9 @@ def append_day(spark: SparkSession, source, lake_dir: str, run_date: dt.date,
     for table in model.LAKE_TABLES:
         rows = day[table]
         if skip_present and lake_table_exists(spark, lake_dir, table):
-            rows = incremental.rows_with_new_keys(rows, read_lake_table(spark, lake_dir, table),
-                                                  model.LAKE_APPEND_KEYS[table], null_safe=False)
-        append_to_lake(rows, lake_dir, table, num_files)
+            present = read_lake_table(spark, lake_dir, table, since=run_date)
+            rows = incremental.rows_with_new_keys(rows, present, model.LAKE_APPEND_KEYS[table], null_safe=False)
+        append_to_lake(rows, lake_dir, table, run_date, num_files)
     return day
 
 
@@ -67,7 +76,7 @@ def ingest(spark: SparkSession, source, lake_dir: str, run_date: dt.date) -> str
     """Copy everything when any lake table is missing, else append the day slice (new keys
     only). Returns the mode taken."""
     if not lake_is_complete(spark, lake_dir):
-        copy_all(spark, source, lake_dir)
+        copy_all(spark, source, lake_dir, run_date)
         return "full"
     append_day(spark, source, lake_dir, run_date, skip_present=True)
     return "daily"

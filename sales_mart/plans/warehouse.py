@@ -16,12 +16,13 @@ from sales_mart.sources.lake import lake_table_exists, read_lake_table
 from sales_mart.sources.tables import Sources
 
 
-def open_tables(spark: SparkSession, folder: str, tables: tuple[str, ...] = model.LAKE_TABLES
-                ) -> dict[str, DataFrame]:
+def open_tables(spark: SparkSession, folder: str, tables: tuple[str, ...] = model.LAKE_TABLES,
+                since: dt.date | None = None) -> dict[str, DataFrame]:
     """The tables of a lake (``<folder>/<table>/``) or of a source folder
-    (``<folder>/<table>.parquet``), whichever layout the folder has."""
+    (``<folder>/<table>.parquet``), whichever layout the folder has. For a lake, ``since``
+    limits the order-level tables to partitions ingested on or after that day."""
     if all(lake_table_exists(spark, folder, t) for t in tables):
-        return {t: read_lake_table(spark, folder, t) for t in tables}
+        return {t: read_lake_table(spark, folder, t, since) for t in tables}
     return Sources(spark, folder).bundle(tables)
 
 
@@ -85,6 +86,7 @@ def warehouse_full_build(spark: SparkSession, lake_dir: str, database: str | Non
 def warehouse_daily_load(spark: SparkSession, lake_dir: str, database: str,
                          run_date: dt.date | str) -> DataFrame:
     """Load one purchase day from the lake into an existing warehouse; return row counts."""
-    load_day(spark, open_tables(spark, lake_dir), database, slicing.date_literal(run_date))
+    day = slicing.date_literal(run_date)
+    load_day(spark, open_tables(spark, lake_dir, since=day), database, day)
     return warehouse_counts(spark, database)
 

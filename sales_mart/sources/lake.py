@@ -1,11 +1,28 @@
-"""The Parquet lake: one append-only directory per table."""
+"""The Parquet lake: one append-only directory per table.
+
+Every append is written into an ``ingest_date`` partition. The date is never earlier than the
+purchase day of any order the appended rows belong to: a day slice goes into its run date, a
+full copy into the later of its run date and its last purchase day. So the orders, items,
+payments and reviews of the orders of day D all lie in partitions dated D or later, and a
+daily job reads those tables with ``since=D``, which partition pruning turns into a read of
+the recent partitions only. Readers drop the partition column: a lake table reads back as its
+source table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sales_mart import model
 from sales_mart.sources.tables import conform
 
+INGEST_DATE = "ingest_date"
+# Tables whose rows belong to one order: their rows of day-D orders are ingested on D or later.
+ORDER_LEVEL_TABLES = (model.ORDERS, model.ITEMS, model.PAYMENTS, model.REVIEWS)
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -42,15 +59,25 @@ def lake_table_exists(spark: SparkSession, lake_dir: str, table: str) -> bool:
     return has_data_files(spark, lake_path(lake_dir, table))
 
 
-def read_lake_table(spark: SparkSession, lake_dir: str, table: str) -> DataFrame:
-    return conform(spark.read.parquet(lake_path(lake_dir, table)), table)
+def read_lake_table(spark: SparkSession, lake_dir: str, table: str, since: dt.date | None = None) -> DataFrame:
+    """A lake table in the source model's columns. With ``since``, order-level tables are
+    restricted to partitions ingested on or after that day (enough for any day slice of
+    ``since`` or later); reference tables are always read whole."""
+    raw = spark.read.parquet(lake_path(lake_dir, table))
+    if since is not None and table in ORDER_LEVEL_TABLES:
+        raw = raw.where(F.col(INGEST_DATE) >= F.lit(since))
+    return conform(raw, table)
 
 
-def append_to_lake(df: DataFrame, lake_dir: str, table: str, num_files: int | None = None) -> None:
-    """Append rows to a lake table.
+def append_to_lake(df: DataFrame, lake_dir: str, table: str, ingest_date: dt.date | Column,
+                   num_files: int | None = None) -> None:
+    """Append rows to a lake table in their ``ingest_date`` partition (a date, or a column
+    computing one per row).
 
     Without ``num_files`` the write is rebalanced by adaptive execution into evenly sized
     files; a fixed count is available for layouts that need one.
     """
-    out = df.repartition(num_files) if num_files else df.hint("rebalance")
-    out.write.mode("append").parquet(lake_path(lake_dir, table))
+    day = ingest_date if isinstance(ingest_date, Column) else F.lit(ingest_date)
+    out = df.withColumn(INGEST_DATE, day.cast("date"))
+    out = out.repartition(num_files) if num_files else out.hint("rebalance")
+    out.write.mode("append").partitionBy(INGEST_DATE).parquet(lake_path(lake_dir, table))

@@ -32,7 +32,8 @@ def append_new_orders(spark: SparkSession, batch: DataFrame, lake_dir: str) -> N
     if lake_table_exists(spark, lake_dir, model.ORDERS):
         rows = incremental.rows_with_new_keys(rows, read_lake_table(spark, lake_dir, model.ORDERS),
                                               "order_id", null_safe=False)
-    append_to_lake(rows.select(*COLUMNS), lake_dir, model.ORDERS)
+    # each order goes into the partition of its purchase day (see the lake's ingest dates)
+    append_to_lake(rows.select(*COLUMNS), lake_dir, model.ORDERS, F.to_date("order_purchase_timestamp"))
 
 
 def ingest_order_stream(spark: SparkSession, incoming_dir: str, lake_dir: str, checkpoint_dir: str,
