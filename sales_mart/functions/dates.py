@@ -66,9 +66,15 @@ def before_day_predicate(c: Column, day) -> Column:
     return c < F.lit(day).cast("timestamp_ntz")
 
 
+def _seconds_of_day(c: Column) -> Column:
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.date_part(F.lit("SECOND"), c).cast("double")
+
+
 def _micros_between(later: Column, earlier: Column) -> Column:
-    # Zone-less difference: no daylight-saving shift whatever the session zone.
-    return F.timestamp_diff("MICROSECOND", earlier, later)
+    # Calendar days plus the difference of the wall-clock times: no daylight-saving shift
+    # whatever the session zone (a zone-aware difference would move by an hour across one).
+    days = F.datediff(F.to_date(later), F.to_date(earlier))
+    return (days * 86400 + (_seconds_of_day(later) - _seconds_of_day(earlier))) * F.lit(1e6)
 
 
 def hours_between(later: Column, earlier: Column) -> Column:

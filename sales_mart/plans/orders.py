@@ -102,7 +102,7 @@ def overdue_open_orders(spark: SparkSession, source_dir: str, as_of: dt.datetime
     """Orders purchased by ``as_of`` that are neither delivered, canceled nor unavailable and
     whose estimated delivery lies before ``as_of``, with the days they are overdue."""
     o = read_sources(spark, source_dir).orders
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")  # zone-free, whatever the session zone
     status = F.col("order_status")
     open_ = status.isNull() | ~status.isin("canceled", "unavailable")
     return (o.where((F.col(P) <= t) & F.col(DELIVERED).isNull() & open_ & (F.col(ESTIMATED) < t))
