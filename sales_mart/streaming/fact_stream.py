@@ -3,11 +3,13 @@
 Each arriving item row is joined to the static order, customer, seller, clean product,
 payment and review tables exactly as the batch fact does, and the resulting rows are
 appended to a Parquet fact folder by the file sink, whose commit log makes every micro-batch
-land exactly once across stops and restarts.
+land exactly once across stops and restarts. The static tables are narrowed and cached for
+the run.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sales_mart import model
@@ -19,14 +21,34 @@ def build_fact_stream(spark: SparkSession, incoming_items_dir: str, tables: dict
                       fact_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1,
                       trigger: dict | None = None) -> None:
     items = read_arrivals(spark, model.ITEMS, incoming_items_dir, max_files_per_trigger)
-    t = tables
-    fact = star.fact_sales(t[model.ORDERS], items, t[model.PAYMENTS], t[model.REVIEWS],
-                           t[model.CUSTOMERS], t[model.SELLERS], t[model.PRODUCTS])
+    static = _static_side(tables)
+    fact = star.fact_sales(static[model.ORDERS], items, static[model.PAYMENTS], static[model.REVIEWS],
+                           static[model.CUSTOMERS], static[model.SELLERS], static[model.PRODUCTS])
     query = (fact.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint_dir)
              .trigger(**(trigger or {"availableNow": True})).start(fact_dir))
     if not trigger:
-        run_to_end(query)
+        try:
+            run_to_end(query)
+        finally:
+            for df in static.values():
+                df.unpersist()
+
+
+def _static_side(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The static tables narrowed to the columns the fact needs and kept for the whole run,
+    so micro-batches do not re-read them from their files; a lost cached block is recomputed
+    from the files."""
+    t = tables
+    narrow = {
+        model.ORDERS: t[model.ORDERS].select("order_id", "customer_id", "order_purchase_timestamp"),
+        model.PAYMENTS: t[model.PAYMENTS].select("order_id", "payment_value"),
+        model.REVIEWS: t[model.REVIEWS].select("order_id"),
+        model.CUSTOMERS: t[model.CUSTOMERS].select("customer_id"),
+        model.SELLERS: t[model.SELLERS].select("seller_id"),
+        model.PRODUCTS: star.clean_products(t[model.PRODUCTS]),
+    }
+    return {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in narrow.items()}
 
 
 def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
