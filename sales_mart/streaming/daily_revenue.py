@@ -10,6 +10,7 @@ restart never double counts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,10 @@ from sales_mart.streaming.sources import append_snapshot, latest_snapshot, read_
 P = "order_purchase_timestamp"
 
 
-def _dated_items(spark: SparkSession, incoming_items_dir: str, orders: DataFrame, max_files: int) -> DataFrame:
-    items = read_arrivals(spark, model.ITEMS, incoming_items_dir, max_files)
-    dated = orders.where(F.col(P).isNotNull()).select("order_id", F.to_date(P).alias("purchase_date"))
-    return items.join(dated, "order_id")
+def _order_days(orders: DataFrame) -> DataFrame:
+    """Purchase day per order, the static side of the join, cached for the run."""
+    return (orders.where(F.col(P).isNotNull()).select("order_id", F.to_date(P).alias("purchase_date"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def _snapshot(path: str):
@@ -33,17 +34,21 @@ def _snapshot(path: str):
 
 def run_daily_revenue(spark: SparkSession, incoming_items_dir: str, orders: DataFrame, out_dir: str,
                       checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
-    rows = _dated_items(spark, incoming_items_dir, orders, max_files_per_trigger)
+    order_days = _order_days(orders)
+    rows = read_arrivals(spark, model.ITEMS, incoming_items_dir, max_files_per_trigger).join(order_days, "order_id")
     sums = rows.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("item_rows"),
                                              F.sum("price").alias("revenue"),
                                              F.sum("freight_value").alias("freight"))
     orders_per_day = (rows.select("purchase_date", "order_id").dropDuplicates(["purchase_date", "order_id"])
                       .groupBy("purchase_date").agg(F.count(F.lit(1)).alias("orders")))
-    for name, agg in (("sums", sums), ("orders", orders_per_day)):
-        q = (agg.writeStream.outputMode("complete").foreachBatch(_snapshot(f"{out_dir}/{name}"))
-             .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-             .trigger(availableNow=True).start())
-        run_to_end(q)
+    try:
+        for name, agg in (("sums", sums), ("orders", orders_per_day)):
+            q = (agg.writeStream.outputMode("complete").foreachBatch(_snapshot(f"{out_dir}/{name}"))
+                 .option("checkpointLocation", f"{checkpoint_dir}/{name}")
+                 .trigger(availableNow=True).start())
+            run_to_end(q)
+    finally:
+        order_days.unpersist()
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ survive restarts through the checkpoints; an alert already written is never writ
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sales_mart.streaming.sources import append_snapshot, latest_snapshot, read_
 KEY = ["seller_id", "review_date"]
 
 
-def _low_review_sellers(spark: SparkSession, incoming_reviews_dir: str, items: DataFrame,
+def _low_review_sellers(spark: SparkSession, incoming_reviews_dir: str, sellers: DataFrame,
                         max_files: int) -> DataFrame:
     reviews = read_arrivals(spark, model.REVIEWS, incoming_reviews_dir, max_files)
     # De-duplicate on a SHA-256 digest of the whole row rather than on the row itself, so the
@@ -29,13 +30,24 @@ def _low_review_sellers(spark: SparkSession, incoming_reviews_dir: str, items: D
     reviews = reviews.withColumn("__row", digest).dropDuplicates(["__row"])
     low = reviews.where(F.col("review_score") <= 2).select(
         "review_id", "order_id", F.to_date("review_creation_date").alias("review_date"))
-    sellers = items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
     return low.join(sellers, "order_id")
 
 
 def run_low_review_alerts(spark: SparkSession, incoming_reviews_dir: str, items: DataFrame, out_dir: str,
                           checkpoint_dir: str, threshold: int = 3, max_files_per_trigger: int = 1) -> None:
-    rows = _low_review_sellers(spark, incoming_reviews_dir, items, max_files_per_trigger)
+    """Run the alert queries over the reviews that have arrived; ``items`` is read whole."""
+    # the static side: distinct (order, seller) pairs, cached for the run
+    sellers = (items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        _run_alert_queries(spark, _low_review_sellers(spark, incoming_reviews_dir, sellers, max_files_per_trigger),
+                           out_dir, checkpoint_dir, threshold)
+    finally:
+        sellers.unpersist()
+
+
+def _run_alert_queries(spark: SparkSession, rows: DataFrame, out_dir: str, checkpoint_dir: str,
+                       threshold: int) -> None:
     alerts_dir = f"{out_dir}/alerts"
 
     def on_counts(df: DataFrame, batch_id: int) -> None:
