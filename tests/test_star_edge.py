@@ -98,3 +98,14 @@ def test_day_filter_is_pushed_into_scan(spark, edge_dir):
     day = slicing.day_orders(Sources(spark, edge_dir).orders, dt.date(2018, 3, 31))
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(order_purchase_timestamp" in plan
+
+
+def test_fact_rows_per_order_follow_the_fan_out_law(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from sales_mart.plans import star_queries
+    fact = star_tables.fact_sales(spark, odd_dir)
+    per_order = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.sum("sales_amount").alias("s"))
+    report = star_queries.fact_fanout_report(spark, odd_dir)
+    joined = report.join(per_order, "order_id", "full")
+    assert joined.where(F.col("n").isNull() | F.col("fact_rows").isNull()).count() == 0
+    assert joined.where((F.col("n") != F.col("fact_rows")) | (F.col("s") != F.col("fact_sales_amount"))).count() == 0
