@@ -94,7 +94,7 @@ IMPLIED_KEYS: dict[str, tuple[str, ...]] = {
 }
 
 # Key that a daily lake append checks before adding a row: order-level tables by
-# order id, reference tables by their own id.
+# order id; customers, products and sellers by their own id.
 LAKE_APPEND_KEYS: dict[str, str] = {
     ORDERS: "order_id",
     ITEMS: "order_id",

@@ -62,7 +62,7 @@ def lake_table_exists(spark: SparkSession, lake_dir: str, table: str) -> bool:
 def read_lake_table(spark: SparkSession, lake_dir: str, table: str, since: dt.date | None = None) -> DataFrame:
     """A lake table in the source model's columns. With ``since``, order-level tables are
     restricted to partitions ingested on or after that day (enough for any day slice of
-    ``since`` or later); reference tables are always read whole."""
+    ``since`` or later); customers, products and sellers are always read whole."""
     raw = spark.read.parquet(lake_path(lake_dir, table))
     if since is not None and table in ORDER_LEVEL_TABLES:
         raw = raw.where(F.col(INGEST_DATE) >= F.lit(since))

@@ -14,12 +14,12 @@ def _source(names=None):
 
 
 def test_slice_queries_cover_the_seven_tables():
-    q = _source({model.ORDERS: "olist.orders"}).slice_queries(dt.date(2018, 3, 31))
+    q = _source({model.ORDERS: "shop.orders"}).slice_queries(dt.date(2018, 3, 31))
     assert set(q) == set(model.LAKE_TABLES)
-    assert "FROM olist.orders WHERE order_purchase_timestamp >= TIMESTAMP('2018-03-31 00:00:00') " \
+    assert "FROM shop.orders WHERE order_purchase_timestamp >= TIMESTAMP('2018-03-31 00:00:00') " \
            "AND order_purchase_timestamp < TIMESTAMP('2018-04-01 00:00:00')" in q[model.ORDERS]
-    assert q[model.ITEMS].startswith("SELECT * FROM order_items WHERE order_id IN (SELECT order_id FROM olist.orders")
-    assert "customer_id IN (SELECT customer_id FROM olist.orders" in q[model.CUSTOMERS]
+    assert q[model.ITEMS].startswith("SELECT * FROM order_items WHERE order_id IN (SELECT order_id FROM shop.orders")
+    assert "customer_id IN (SELECT customer_id FROM shop.orders" in q[model.CUSTOMERS]
     assert "product_id IN (SELECT product_id FROM order_items WHERE order_id IN" in q[model.PRODUCTS]
     assert "seller_id IN (SELECT seller_id FROM order_items WHERE order_id IN" in q[model.SELLERS]
 
