@@ -1,0 +1 @@
+"""Column expressions: calendar attributes, geography and text."""

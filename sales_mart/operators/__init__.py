@@ -1,0 +1 @@
+"""Reusable DataFrame operators: star schema, day slicing, incremental loads, ranking, graph."""

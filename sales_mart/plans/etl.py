@@ -53,7 +53,7 @@ def etl_daily_run(spark: SparkSession, source_dir: str, run_date=None, lake_dir:
     """
     lake_dir = lake_dir or fresh_location(spark, "lake")
     database = database or fresh_database(spark)
-    day = lake_jobs._run_date(spark, source_dir, run_date)
+    day = lake_jobs.run_date_or_latest(spark, source_dir, run_date)
     run_day(spark, source_dir, lake_dir, database, day)
     return layer_counts(spark, lake_dir, database)
 

@@ -82,7 +82,8 @@ def ingest(spark: SparkSession, source, lake_dir: str, run_date: dt.date) -> str
     return "daily"
 
 
-def _run_date(spark: SparkSession, source_dir: str, run_date) -> dt.date:
+def run_date_or_latest(spark: SparkSession, source_dir: str, run_date) -> dt.date:
+    """The given run date (a date or ISO text), or else the last purchase day of the source."""
     if run_date is not None:
         return slicing.date_literal(run_date)
     return slicing.latest_purchase_day(Sources(spark, source_dir).orders)
@@ -103,11 +104,11 @@ def lake_day_extract(spark: SparkSession, source_dir: str, run_date=None,
     ``run_date`` defaults to the last purchase day of the source.
     """
     lake_dir = lake_dir or fresh_location(spark, "lake")
-    day = append_day(spark, source_dir, lake_dir, _run_date(spark, source_dir, run_date), skip_present=False)
+    day = append_day(spark, source_dir, lake_dir, run_date_or_latest(spark, source_dir, run_date), skip_present=False)
     return slicing.row_counts(day, "table_name", "slice_rows")
 
 
 def lake_ingest(spark: SparkSession, source_dir: str, lake_dir: str, run_date=None) -> DataFrame:
     """The ingest entry for one run date; returns the lake's row counts afterwards."""
-    ingest(spark, source_dir, lake_dir, _run_date(spark, source_dir, run_date))
+    ingest(spark, source_dir, lake_dir, run_date_or_latest(spark, source_dir, run_date))
     return lake_counts(spark, lake_dir)
