@@ -82,9 +82,10 @@ def day_slice(tables: dict[str, DataFrame], run_date: dt.date, materialize: bool
     return linked_rows(tables, day_orders(tables[model.ORDERS], run_date), materialize)
 
 
-def prior_slice(tables: dict[str, DataFrame], run_date: dt.date) -> dict[str, DataFrame]:
+def prior_slice(tables: dict[str, DataFrame], run_date: dt.date, materialize: bool = False
+                ) -> dict[str, DataFrame]:
     """Everything before ``run_date``: prior orders (NULL purchase time included) and their rows."""
-    return linked_rows(tables, prior_orders(tables[model.ORDERS], run_date))
+    return linked_rows(tables, prior_orders(tables[model.ORDERS], run_date), materialize)
 
 
 def slice_through(tables: dict[str, DataFrame], last_day: dt.date) -> dict[str, DataFrame]:
