@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sales_mart.functions import dates
 from sales_mart.operators import common, incremental, ranking, slicing
-from sales_mart.session import fresh_location
+from sales_mart.session import checkpointed, fresh_location
 from sales_mart.sources.tables import read_sources
 
 PERSON_ORDERS_CTE = """
@@ -329,9 +329,11 @@ def customer_repeat_interval_by_state(spark: SparkSession, source_dir: str) -> D
         po.select("customer_unique_id", "customer_id", "order_id", common.PURCHASE),
         [F.col("customer_unique_id"), ts, F.col("order_id")])
     rows = ranking.previous_row(positioned, ["customer_unique_id", common.PURCHASE])
-    gaps = (rows.where(F.col("customer_unique_id_prev") == F.col("customer_unique_id"))
-            .select("customer_id", dates.days_between_ts(ts, F.col(common.PURCHASE + "_prev")).alias("gap"))
-            .join(s.customers.select("customer_id", "customer_state").distinct(), "customer_id"))
+    # materialised once: both the counts and the medians below read it
+    gaps = checkpointed(rows.where(F.col("customer_unique_id_prev") == F.col("customer_unique_id"))
+                        .select("customer_id", dates.days_between_ts(ts, F.col(common.PURCHASE + "_prev"))
+                                .alias("gap"))
+                        .join(s.customers.select("customer_id", "customer_state").distinct(), "customer_id"))
     stats = gaps.groupBy("customer_state").agg(F.count(F.lit(1)).alias("repeat_orders"),
                                                F.avg("gap").alias("avg_interval_days"))
     medians = ranking.exact_median(gaps, ["customer_state"], "gap", "median_interval_days")
