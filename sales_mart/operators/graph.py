@@ -2,9 +2,9 @@
 
 Each round gives every node the smallest label among itself and its neighbours, then lets
 it take its label's label (pointer jumping), which shortens long chains quickly. Labels only
-decrease and are always node ids of the same component, so at the fixed point every node
-holds the smallest id of its component. Each round's labels are checkpointed to the shared
-checkpoint folder, which keeps the lineage short and survives lost executors.
+decrease and are always node ids of the same component, so the loop ends, and at the fixed
+point every node holds the smallest id of its component. Each round's labels are checkpointed
+to the shared checkpoint folder, which keeps the lineage short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -15,24 +15,24 @@ from pyspark.sql import functions as F
 from sales_mart.session import checkpointed
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes``: one column ``id``; ``edges``: columns ``src``, ``dst``. Returns ``id``,
-    ``component`` (smallest id reachable). Raises if no fixed point within ``max_rounds``."""
+    ``component`` (smallest id reachable)."""
     both = checkpointed(edges.select("src", "dst")
                         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                         .distinct())
     labels = checkpointed(nodes.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
+    while True:
         offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        step = (labels.join(offered, "id", "left")
-                .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parent = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = checkpointed(step.join(parent, "label", "left")
-                              .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        step = checkpointed(labels.join(offered, "id", "left")
+                            .select("id", "label", F.least("label", F.coalesce("offer", "label")).alias("new")))
+        if step.where(F.col("new") < F.col("label")).isEmpty():
             return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        # Only labels still in use that can shrink further are joined: few rows, however many
+        # nodes share a label.
+        in_use = step.select(F.col("new").alias("id")).distinct()
+        shrinking = (step.where(F.col("new") < F.col("id")).join(in_use, "id", "left_semi")
+                     .select(F.col("id").alias("new"), F.col("new").alias("grand")))
+        labels = checkpointed(step.join(shrinking, "new", "left")
+                              .select("id", F.coalesce("grand", "new").alias("label")))
