@@ -50,14 +50,14 @@ def _count_ngrams(batches):
 
 
 def fit_log_ratios(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
-                   smoothing: float = 1e5) -> np.ndarray:
+                   prior: float = 50.0) -> np.ndarray:
     """Per n-gram bucket, the log ratio of its probability in wanted and in all texts.
 
     The corpus model counts every text of ``docs``. The wanted model counts the documents of at
     most ``max_labelled`` labels of quality 1, chosen by a hash of their id, so that the list of
-    ids has a fixed bound and can be broadcast. It is smoothed by ``smoothing`` n-grams drawn
-    from the corpus model, so a bucket without evidence has ratio 0. Without any wanted text
-    every ratio is 0.
+    ids has a fixed bound and can be broadcast. Each bucket starts with ``prior`` n-grams in
+    either model, so one with little evidence has a ratio near 0. Without any wanted text every
+    ratio is 0.
     """
     wanted = (labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).withColumn("wanted", F.lit(True)))
@@ -68,20 +68,23 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     size = 1 << BUCKET_BITS
     seen, good = np.zeros(size), np.zeros(size)
     seen[counts["bucket"]], good[counts["bucket"]] = counts["n_all"], counts["n_wanted"]
-    if not good.sum():
-        return np.zeros(size)
-    corpus = (seen + 1) / (seen.sum() + size)
-    return np.log((good + smoothing * corpus) / (good.sum() + smoothing) / corpus)
+    expected = seen / max(seen.sum(), 1) * good.sum()
+    return np.log((good + prior) / (expected + prior))
 
 
-def log_weight(text: Column, ratios: np.ndarray) -> Column:
-    """A text's log importance weight: the sum of its n-grams' log ratios (null or empty: 0)."""
+def log_weight(text: Column, ratios: np.ndarray, most_evidence: int = 50) -> Column:
+    """A text's log importance weight: the sum of its n-grams' log ratios (null or empty: 0).
+
+    The n-grams of one text depend on each other: they share its language and topic. So a longer
+    text counts as ``most_evidence`` n-grams of its mean ratio; otherwise a small imbalance of
+    languages among the labels would decide on every long text."""
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
         for first, end, data, offsets in text_slices(texts):
             buckets, row = _ngrams(data, offsets)
-            out[first:end] = np.bincount(row, ratios[buckets], end - first)
+            size = np.bincount(row, minlength=end - first)
+            out[first:end] = np.bincount(row, ratios[buckets], end - first) * np.minimum(1, most_evidence / np.maximum(size, 1))
         return pa.array(out)
 
     return weigh(text)
@@ -123,7 +126,7 @@ def sample_keys(docs: DataFrame, ratios: np.ndarray, seed: int = 0) -> DataFrame
             .withColumn("sample_key", F.col("log_weight") + gumbel_noise(F.col("doc_id"), F.col("text"), seed=seed)))
 
 
-def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, least_weight: float = -5.0,
+def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, least_weight: float = -8.0,
              seed: int = 0, max_labelled: int = 20_000) -> tuple[DataFrame, np.ndarray, float]:
     """Sample ``k`` documents by importance. Returns one row per document (``doc_id``,
     ``log_weight``, ``sample_key``, ``kept``), the log ratios and the smallest key kept.
