@@ -1,33 +1,38 @@
-"""Fast batch tokenisation with a public BPE vocabulary whose tokens never cross white space."""
+"""Fast batch tokenisation for public BPE vocabularies whose tokens don't cross certain borders."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_MOST_IDS = 8_000_000  # the word cache starts anew beyond this size
+_MOST_IDS = 1_500_000  # the word cache starts anew beyond this size
+_AT_ONCE = 2_000  # an encoded word takes about a kilobyte until its ids are copied
 
 
-class WordTokenizer:
-    """Encodes each distinct word once and looks up the rest.
+class WordCache:
+    """Encodes each distinct part of the texts once and looks up the rest. Subclasses say how to
+    split a text and how to encode parts, so that a text's ids are those of its parts in a row."""
 
-    Texts are split at plain spaces and line breaks only. Normalisation and splitting of the
-    vocabulary file work on each such part alone, so the ids equal those of the whole text."""
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
+    def __init__(self) -> None:
         self._clear()
 
+    def split(self, text: str) -> list[str]:
+        raise NotImplementedError
+
+    def encode_parts(self, parts: list[str]) -> Iterable[list[int]]:
+        raise NotImplementedError
+
     def _clear(self) -> None:
         self._index: dict[str, int] = {}
         self._ids = np.zeros(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        coded = [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
-        self._index.update(zip(words, range(len(self._index), len(self._index) + len(words))))
+    def _learn(self, parts: list[str]) -> None:
+        coded = list(self.encode_parts(parts))
+        self._index.update(zip(parts, range(len(self._index), len(self._index) + len(parts))))
         sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(sizes))
         self._ids = np.concatenate([self._ids, np.fromiter((i for c in coded for i in c), np.uint32, int(sizes.sum()))])
@@ -36,18 +41,35 @@ class WordTokenizer:
         """All ids in one array and each text's offsets in it (null is empty)."""
         if len(self._ids) > _MOST_IDS:
             self._clear()
-        parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        words = [w for part in parts for w in part]
-        if new := set(words).difference(self._index):
+        split = [self.split(t or "") for t in texts]
+        parts = [p for own in split for p in own]
+        if new := set(parts).difference(self._index):
             self._learn(sorted(new))
-        at = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
+        at = np.fromiter(map(self._index.__getitem__, parts), np.int64, len(parts))
         first, size = self._starts[at], self._starts[at + 1] - self._starts[at]
         ends = np.cumsum(size)
         ids = self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)]
-        borders = np.cumsum([0, *map(len, parts)])
+        borders = np.cumsum([0, *map(len, split)])
         return ids, np.append(0, ends)[borders]
 
 
+class WordTokenizer(WordCache):
+    """For vocabulary files whose tokens never cross white space. Texts are split at plain spaces
+    and line breaks only; normalisation and splitting of the file work on each part alone."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self._tokenizer = Tokenizer.from_file(path)
+
+    def split(self, text: str) -> list[str]:
+        return text.replace("\n", " ").split(" ")
+
+    def encode_parts(self, parts: list[str]) -> Iterable[list[int]]:
+        for i in range(0, len(parts), _AT_ONCE):
+            for coded in self._tokenizer.encode_batch(parts[i:i + _AT_ONCE], add_special_tokens=False):
+                yield coded.ids
+
+
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for each worker process."""
