@@ -45,7 +45,7 @@ class PieceMatcher(WordCache):
         self._pieces = np.array([names[i] for i in usable])
         self._piece_ids, self._sizes = np.array(usable), np.array([len(names[i]) for i in usable])
         self._width = int(self._sizes.max()) + 1
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._raw = [names[i].encode() for i in range(size)]
         for b, i in enumerate(self._bytes):
             self._raw[i] = bytes([b])
@@ -65,14 +65,12 @@ class PieceMatcher(WordCache):
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        known = self._apart.get((left, right))
-        if known is None:
-            parts = [self._names[right]] if left == _FREE else [self._names[left], self._names[right]]
-            known = self._apart[left, right] = self._merged("".join(parts)) == parts
-        return known
+        """Whether merges leave the two pieces as they are (``left`` may be free)."""
+        parts = [self._names[right]] if left == _FREE else [self._names[left], self._names[right]]
+        return self._merged("".join(parts)) == parts
 
     def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and piece of every occurrence of a piece, by end."""
+        """Start, end and piece of every occurrence of a piece, by end and falling length."""
         padded = np.append(codes, np.zeros(self._width, np.uint32))
         suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self._width)[:len(codes)])
         suffixes = suffixes.view(f"<U{self._width}")[:, 0]
@@ -83,7 +81,7 @@ class PieceMatcher(WordCache):
         count = high - low
         starts = order[np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)]
         ends = starts + np.repeat(self._sizes, count)
-        by_end = np.argsort(ends, kind="stable")
+        by_end = np.argsort(ends * self._width - np.repeat(self._sizes, count))  # the longest first: it is mostly right
         return starts[by_end], ends[by_end], np.repeat(self._piece_ids, count)[by_end]
 
     def _encode_some(self, parts: list[str]) -> Iterable[list[int]]:
@@ -98,9 +96,15 @@ class PieceMatcher(WordCache):
         last[lone + 1] = _FREE
         last[0] = _FREE
         last, size = last.tolist(), [1] * (len(codes) + 1)
+        known, vocabulary = self._apart, len(self._names)
         for start, end, piece in zip(starts.tolist(), ends.tolist(), pieces.tolist()):
-            before = last[start]
-            if before != _NONE and last[end] == _NONE and self._stay_apart(before, piece):
+            if last[end] != _NONE or (before := last[start]) == _NONE:
+                continue
+            pair = before * vocabulary + piece
+            apart = known.get(pair)
+            if apart is None:
+                apart = known[pair] = self._stay_apart(before, piece)
+            if apart:
                 last[end], size[end] = piece, end - start
         end = -1
         for part in parts:
@@ -115,7 +119,7 @@ class PieceMatcher(WordCache):
             yield ids[::-1]
 
     def encode_parts(self, parts: list[str]) -> Iterable[list[int]]:
-        if len(self._apart) > 2_000_000:
+        if len(self._apart) > 500_000:
             self._apart.clear()
         first, chars = 0, 0
         for i, part in enumerate(parts):

@@ -10,7 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_mart.llm import chunk_dedup, decision_rules, importance_sampling, line_windows, packing, simhash
+from sales_mart.llm import (
+    chat_repair, chunk_dedup, decision_rules, importance_sampling, language_id, line_windows, multiset_hash, packing,
+    piece_matching, simhash,
+)
 from sales_mart.llm.workers import share_package
 
 
@@ -53,3 +56,28 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and whether the quality rules keep it."""
     return decision_rules.judge_documents(read(spark, folder, "documents"), read(spark, folder, "labels"))[0].select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to the text."""
+    return piece_matching.encode_documents(read(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language. A quarter of the ids is held out from learning, so that the
+    accuracy can be measured on them."""
+    docs = read(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    dictionaries = language_id.learn_dictionaries(docs.where(~held_out))
+    return language_id.identify_languages(docs, dictionaries).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint beside that of an edited version and of the next document."""
+    return multiset_hash.compare_with_edits(read(spark, folder, "documents"))
+
+
+def repaired_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation's turns, repaired and rendered."""
+    return chat_repair.repair_chats(read(spark, folder, "conversations"))

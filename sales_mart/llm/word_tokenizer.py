@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-_MOST_IDS = 1_500_000  # the word cache starts anew beyond this size
+_MOST_IDS = 2_500_000  # the word cache starts anew beyond this size
 _AT_ONCE = 2_000  # an encoded word takes about a kilobyte until its ids are copied
 
 
