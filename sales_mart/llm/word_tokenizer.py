@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_MOST_IDS = 2_500_000  # the word cache starts anew beyond this size
-_AT_ONCE = 2_000  # an encoded word takes about a kilobyte until its ids are copied
+_MOST_IDS = 4_000_000  # the word cache starts anew beyond this size
+_AT_ONCE = 2_000  # parts encoded in one call
 
 
 class WordCache:
@@ -22,6 +23,11 @@ class WordCache:
     def split(self, text: str) -> list[str]:
         raise NotImplementedError
 
+    def split_all(self, texts: list[str]) -> tuple[list[str], list[int]]:
+        """The parts of all texts in a row, and how many each text has."""
+        split = [self.split(t) for t in texts]
+        return [p for own in split for p in own], [len(own) for own in split]
+
     def encode_parts(self, parts: list[str]) -> Iterable[list[int]]:
         raise NotImplementedError
 
@@ -41,15 +47,15 @@ class WordCache:
         """All ids in one array and each text's offsets in it (null is empty)."""
         if len(self._ids) > _MOST_IDS:
             self._clear()
-        split = [self.split(t or "") for t in texts]
-        parts = [p for own in split for p in own]
-        if new := set(parts).difference(self._index):
-            self._learn(sorted(new))
-        at = np.fromiter(map(self._index.__getitem__, parts), np.int64, len(parts))
+        parts, counts = self.split_all([t or "" for t in texts])
+        at = np.fromiter(map(self._index.get, parts, repeat(-1)), np.int64, len(parts))
+        if len(new := np.flatnonzero(at < 0)):
+            self._learn(sorted({parts[i] for i in new.tolist()}))
+            at[new] = [self._index[parts[i]] for i in new.tolist()]
         first, size = self._starts[at], self._starts[at + 1] - self._starts[at]
         ends = np.cumsum(size)
         ids = self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)]
-        borders = np.cumsum([0, *map(len, split)])
+        borders = np.cumsum([0, *counts])
         return ids, np.append(0, ends)[borders]
 
 
@@ -60,14 +66,29 @@ class WordTokenizer(WordCache):
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        self._mark_id, mark = next(iter(self._tokenizer.get_added_tokens_decoder().items()))
+        self._mark = mark.content
 
     def split(self, text: str) -> list[str]:
         return text.replace("\n", " ").split(" ")
 
+    def split_all(self, texts: list[str]) -> tuple[list[str], list[int]]:
+        joined = " ".join(texts).replace("\n", " ")
+        return joined.split(" ") if texts else [], [t.count(" ") + t.count("\n") + 1 for t in texts]
+
     def encode_parts(self, parts: list[str]) -> Iterable[list[int]]:
+        # One call takes many parts with a special token between them, which cuts the text before
+        # anything else happens to it. Parts that hold that token are encoded alone.
         for i in range(0, len(parts), _AT_ONCE):
-            for coded in self._tokenizer.encode_batch(parts[i:i + _AT_ONCE], add_special_tokens=False):
-                yield coded.ids
+            some = parts[i:i + _AT_ONCE]
+            plain = [p for p in some if self._mark not in p]
+            ids = np.array(self._encode(self._mark.join(plain) + self._mark), np.int64)
+            coded = iter(np.split(ids, np.flatnonzero(ids == self._mark_id) + 1))
+            for part in some:
+                yield self._encode(part) if self._mark in part else next(coded)[:-1].tolist()
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=2)
