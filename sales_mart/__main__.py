@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 
 from sales_mart.plans import etl, files, warehouse
 from sales_mart.session import RECOMMENDED_CONF, ensure_checkpoint_dir
+from sales_mart.sources import catalog
 from sales_mart.sources.jdbc import JdbcSource
 
 
@@ -81,6 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session(f"sales_mart {args.command}")
     if args.command in ("daily", "backfill", "build"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{args.database}`")
+        catalog.register_tables(spark, args.database)
     if args.command == "daily":
         etl.run_day(spark, _source(spark, args), args.lake, args.database, args.run_date)
         result = etl.layer_counts(spark, args.lake, args.database)

@@ -26,7 +26,7 @@ def city_key_of(text: str | None) -> str | None:
         return None
     collapsed = " ".join(text.split()).lower()
     decomposed = unicodedata.normalize("NFD", collapsed)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
 
 
 @F.pandas_udf(T.StringType())
@@ -42,4 +42,4 @@ def is_blank(c: Column) -> Column:
 
 def words(c: Column) -> Column:
     """Array of lower-case words: maximal runs of Unicode letters and digits."""
-    return F.filter(F.split(F.lower(c), WORD_SEPARATOR), lambda w: F.length(w) > 0)
+    return F.transform(F.filter(F.split(c, WORD_SEPARATOR), lambda w: F.length(w) > 0), lambda w: F.lower(w))

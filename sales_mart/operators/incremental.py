@@ -49,7 +49,8 @@ def insert_missing(spark: SparkSession, batch: DataFrame, database: str | None,
     full_target = catalog.read_table(spark, database, table)
     target = full_target if target_filter is None else full_target.where(target_filter)
     new_rows = rows_with_new_keys(batch, target, key, null_safe=null_safe)
-    catalog.append_table(new_rows.select(*full_target.columns), database, table)
+    # A key's rows share a file, so a stopped write leaves whole keys and a repeat completes it.
+    catalog.append_table(new_rows.select(*full_target.columns).repartition(key), database, table)
 
 
 def merge_by_key(spark: SparkSession, batch: DataFrame, database: str | None, table: str, key: str,

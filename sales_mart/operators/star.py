@@ -115,9 +115,9 @@ def fact_sales_item_grain(orders: DataFrame, items: DataFrame, payments: DataFra
     joined = item_rows.join(per_order, "order_id").join(paid, "order_id", "left")
     num = _money_cents(F.col("paid")) * _money_cents(value)
     den = _money_cents(F.col("order_value"))
-    # round half up (away from zero) of num / den in cents: sign * floor((2|num| + den) / (2 den))
+    # round half up (away from zero) of num / den in cents: sign * ((2|num| + den) div (2 den))
     sign = F.when(num < 0, F.lit(-1)).otherwise(F.lit(1))
-    cents = sign * F.floor((F.lit(2) * F.abs(num) + den) / (F.lit(2) * den))
+    cents = sign * F.call_function("div", F.lit(2) * F.abs(num) + den, F.lit(2) * den)
     allocated = F.when((F.col("paid").isNull()) | (den == 0), F.lit(None)).otherwise(
         (cents.cast("decimal(38,0)") / 100).cast(model.MONEY))
     return joined.select(

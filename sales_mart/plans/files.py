@@ -43,5 +43,6 @@ def products_csv_clean(spark: SparkSession, source_dir: str, out_dir: str | None
     clean = star.clean_products(read_sources(spark, source_dir).products)
     csv_files.write_csv(clean, out_dir)
     schema = model.SCHEMAS[model.PRODUCTS]
-    return (spark.read.schema(schema).options(**csv_files.CSV_OPTIONS).option("multiLine", "true")
+    # No value is missing, so nothing in the files stands for NULL: quoted empty text stays text.
+    return (spark.read.schema(schema).options(**csv_files.CSV_OPTIONS).option("multiLine", "true").option("nullValue", "\0")
             .csv(out_dir))

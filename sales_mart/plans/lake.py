@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sales_mart import model
 from sales_mart.operators import incremental, slicing
 from sales_mart.session import fresh_location
-from sales_mart.sources.lake import append_to_lake, lake_table_exists, read_lake_table
+from sales_mart.sources.lake import append_to_lake, lake_table_exists, lake_table_started, read_lake_table
 from sales_mart.sources.tables import Sources
 
 
@@ -34,9 +34,12 @@ def lake_counts(spark: SparkSession, lake_dir: str, count_col: str = "lake_rows"
 
 
 def copy_all(spark: SparkSession, source, lake_dir: str, run_date: dt.date | None = None,
-             num_files: int | None = None) -> None:
+             num_files: int | None = None, skip_present: bool = False) -> None:
     """Append every source table whole to its lake directory; nothing is filtered or changed.
 
+    With ``skip_present`` rows whose key a lake table already holds are left out, which completes
+    a copy that was stopped.
+
     The copy is dated at the later of ``run_date`` and its last purchase day, so no order in
     it is dated after its ingest partition.
     """
@@ -45,6 +48,8 @@ def copy_all(spark: SparkSession, source, lake_dir: str, run_date: dt.date | Non
     days = [d for d in (run_date, latest) if d is not None]
     ingest_date = max(days) if days else dt.date(1970, 1, 1)
     for table, df in bundle.items():
+        if skip_present and lake_table_started(spark, lake_dir, table):
+            df = incremental.rows_with_new_keys(df, read_lake_table(spark, lake_dir, table), model.LAKE_APPEND_KEYS[table])
         append_to_lake(df, lake_dir, table, ingest_date, num_files)
 
 
@@ -61,7 +66,7 @@ def append_day(spark: SparkSession, source, lake_dir: str, run_date: dt.date,
         return day
     for table in model.LAKE_TABLES:
         rows = day[table]
-        if skip_present and lake_table_exists(spark, lake_dir, table):
+        if skip_present and lake_table_started(spark, lake_dir, table):
             present = read_lake_table(spark, lake_dir, table, since=run_date)
             rows = incremental.rows_with_new_keys(rows, present, model.LAKE_APPEND_KEYS[table], null_safe=False)
         append_to_lake(rows, lake_dir, table, run_date, num_files)
@@ -76,7 +81,7 @@ def ingest(spark: SparkSession, source, lake_dir: str, run_date: dt.date) -> str
     """Copy everything when any lake table is missing, else append the day slice (new keys
     only). Returns the mode taken."""
     if not lake_is_complete(spark, lake_dir):
-        copy_all(spark, source, lake_dir, run_date)
+        copy_all(spark, source, lake_dir, run_date, skip_present=True)
         return "full"
     append_day(spark, source, lake_dir, run_date, skip_present=True)
     return "daily"

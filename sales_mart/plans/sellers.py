@@ -108,7 +108,7 @@ def seller_cumulative_revenue(spark: SparkSession, source_dir: str) -> DataFrame
     w = Window.partitionBy("seller_id").orderBy("purchase_date")
     return daily.select("seller_id", "purchase_date", "revenue", "item_rows",
                         F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                        .alias("cumulative_revenue"),
+                        .cast("decimal(22,2)").alias("cumulative_revenue"),
                         F.row_number().over(w).alias("day_number"))
 
 
@@ -151,7 +151,7 @@ def seller_activity_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return (sm.join(first, "seller_id").groupBy("month").agg(
         F.count(F.lit(1)).alias("active_sellers"),
         F.count(F.when(F.col("month") == F.col("first_month"), 1)).alias("new_sellers"),
-        F.sum("revenue").alias("revenue"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
         F.max("revenue").alias("__max"))
         .select("month", "active_sellers", "new_sellers", "revenue",
                 F.when(F.col("revenue") == 0, F.lit(None))

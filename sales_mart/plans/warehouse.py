@@ -42,9 +42,10 @@ def build_full(spark: SparkSession, tables: dict[str, DataFrame], database: str
 
 
 def _clustered_fact(facts: DataFrame) -> DataFrame:
-    """Fact rows sorted by purchase time inside each file, so Parquet row-group statistics on
-    ``date_id`` let date-bounded reads (and the daily load's check) skip most of the table."""
-    return facts.sortWithinPartitions("date_id")
+    """Fact rows with each order in one file, so that a stopped write leaves whole orders, and
+    sorted by purchase time inside it, so Parquet row-group statistics on ``date_id`` let
+    date-bounded reads (and the daily load's check) skip most of the table."""
+    return facts.repartition("order_id").sortWithinPartitions("date_id")
 
 
 def load_day(spark: SparkSession, tables: dict[str, DataFrame], database: str | None,

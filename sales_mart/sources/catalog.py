@@ -1,27 +1,75 @@
-"""Warehouse tables in the session catalog (Parquet managed tables)."""
+"""Warehouse tables in the session catalog.
+
+Each version of a table is a Parquet folder of its own under the database's location, and the
+catalog points at the current one. A record of the versions lies beside them, so a new process
+with an empty catalog finds the tables again. Folders that a stopped write left behind are in
+nobody's way.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sales_mart.sources.lake import fs_path
+
+_RECORD = "_versions"
+
 
 def qualified(database: str | None, table: str) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
 
+def _plain_name(database: str | None, table: str) -> str:
+    return f"{database}.{table}" if database else table
+
+
 def table_exists(spark: SparkSession, database: str | None, table: str) -> bool:
-    name = f"{database}.{table}" if database else table
-    return spark.catalog.tableExists(name)
+    return spark.catalog.tableExists(_plain_name(database, table))
+
+
+def _location(spark: SparkSession, database: str | None) -> str:
+    return spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip("/")
 
 
 def overwrite_table(df: DataFrame, database: str | None, table: str) -> None:
-    """Create or replace a warehouse table."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified(database, table))
+    """Create a warehouse table or replace its rows. Readers see the old or the new version."""
+    spark = df.sparkSession
+    root = _location(spark, database)
+    version = f"{table}-v{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{root}/{version}")
+    fs, record = fs_path(spark, f"{root}/{_RECORD}/{table}/{time.time_ns():020d}.{version}")
+    fs.create(record, False).close()
+    if table_exists(spark, database, table):
+        spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{root}/{version}'")
+        spark.catalog.refreshTable(_plain_name(database, table))
+    else:
+        _register(spark, database, table, f"{root}/{version}")
+
+
+def _register(spark: SparkSession, database: str | None, table: str, location: str) -> None:
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} USING parquet LOCATION '{location}'")
+
+
+def register_tables(spark: SparkSession, database: str | None) -> None:
+    """Enter the current version of every recorded table that the catalog lacks."""
+    root = _location(spark, database)
+    fs, record = fs_path(spark, f"{root}/{_RECORD}")
+    for folder in fs.listStatus(record) if fs.exists(record) else ():
+        table = folder.getPath().getName()
+        versions = sorted(f.getPath().getName() for f in fs.listStatus(folder.getPath()))
+        if versions and not table_exists(spark, database, table):
+            _register(spark, database, table, f"{root}/{versions[-1].split('.', 1)[1]}")
 
 
 def append_table(df: DataFrame, database: str | None, table: str) -> None:
-    """Append rows to a warehouse table (no duplicate check here)."""
-    df.write.mode("append").format("parquet").saveAsTable(qualified(database, table))
+    """Append rows to a warehouse table, created if it is missing (no duplicate check here)."""
+    if table_exists(df.sparkSession, database, table):
+        df.write.mode("append").format("parquet").saveAsTable(qualified(database, table))
+    else:
+        overwrite_table(df, database, table)
 
 
 def read_table(spark: SparkSession, database: str | None, table: str) -> DataFrame:

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sales_mart import model
 from sales_mart.sources.tables import conform
@@ -24,7 +25,7 @@ INGEST_DATE = "ingest_date"
 ORDER_LEVEL_TABLES = (model.ORDERS, model.ITEMS, model.PAYMENTS, model.REVIEWS)
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,13 +34,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or directory exists, on any Hadoop-compatible file system."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether a directory exists and holds at least one visible data file."""
-    fs, p = _fs_path(spark, path)
+    """Whether a path is a file or a directory that holds at least one visible data file."""
+    fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return False
     if fs.isFile(p):
@@ -56,6 +57,12 @@ def lake_path(lake_dir: str, table: str) -> str:
 
 
 def lake_table_exists(spark: SparkSession, lake_dir: str, table: str) -> bool:
+    """Whether an append to the table has finished, be it one without rows."""
+    return path_exists(spark, f"{lake_path(lake_dir, table)}/_SUCCESS")
+
+
+def lake_table_started(spark: SparkSession, lake_dir: str, table: str) -> bool:
+    """Whether the table holds rows, be they from an append that was stopped."""
     return has_data_files(spark, lake_path(lake_dir, table))
 
 
@@ -63,7 +70,8 @@ def read_lake_table(spark: SparkSession, lake_dir: str, table: str, since: dt.da
     """A lake table in the source model's columns. With ``since``, order-level tables are
     restricted to partitions ingested on or after that day (enough for any day slice of
     ``since`` or later); customers, products and sellers are always read whole."""
-    raw = spark.read.parquet(lake_path(lake_dir, table))
+    schema = T.StructType([*model.SCHEMAS[table].fields, T.StructField(INGEST_DATE, T.DateType())])
+    raw = spark.read.schema(schema).parquet(lake_path(lake_dir, table))
     if since is not None and table in ORDER_LEVEL_TABLES:
         raw = raw.where(F.col(INGEST_DATE) >= F.lit(since))
     return conform(raw, table)
@@ -74,10 +82,12 @@ def append_to_lake(df: DataFrame, lake_dir: str, table: str, ingest_date: dt.dat
     """Append rows to a lake table in their ``ingest_date`` partition (a date, or a column
     computing one per row).
 
-    Without ``num_files`` the write is rebalanced by adaptive execution into evenly sized
-    files; a fixed count is available for layouts that need one.
+    All rows of one append key go into the same file. So whatever files a stopped write leaves
+    hold whole keys, and a repeated append that skips the keys present completes it. Without
+    ``num_files`` adaptive execution sets the number of files.
     """
     day = ingest_date if isinstance(ingest_date, Column) else F.lit(ingest_date)
     out = df.withColumn(INGEST_DATE, day.cast("date"))
-    out = out.repartition(num_files) if num_files else out.hint("rebalance")
+    key = model.LAKE_APPEND_KEYS[table]
+    out = out.repartition(num_files, key) if num_files else out.repartition(key)
     out.write.mode("append").partitionBy(INGEST_DATE).parquet(lake_path(lake_dir, table))

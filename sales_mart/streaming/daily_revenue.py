@@ -52,6 +52,6 @@ def run_daily_revenue(spark: SparkSession, incoming_items_dir: str, orders: Data
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    sums = latest_snapshot(spark, f"{out_dir}/sums")
-    orders = latest_snapshot(spark, f"{out_dir}/orders")
+    sums = latest_snapshot(spark, f"{out_dir}/sums", "purchase_date date, item_rows long, revenue decimal(22,2), freight decimal(22,2)")
+    orders = latest_snapshot(spark, f"{out_dir}/orders", "purchase_date date, orders long")
     return sums.join(orders, "purchase_date").select("purchase_date", "item_rows", "revenue", "freight", "orders")

@@ -76,7 +76,7 @@ def _run_alert_queries(spark: SparkSession, rows: DataFrame, out_dir: str, check
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Alerted seller-days with their final low-review and order counts."""
-    alerts = spark.read.parquet(f"{out_dir}/alerts").select(*KEY).distinct()
-    counts = latest_snapshot(spark, f"{out_dir}/counts")
-    orders = latest_snapshot(spark, f"{out_dir}/orders")
+    alerts = spark.read.schema("seller_id string, review_date date").parquet(f"{out_dir}/alerts").distinct()
+    counts = latest_snapshot(spark, f"{out_dir}/counts", "seller_id string, review_date date, low_reviews long")
+    orders = latest_snapshot(spark, f"{out_dir}/orders", "seller_id string, review_date date, orders long")
     return alerts.join(counts, KEY).join(orders, KEY).select(*KEY, "low_reviews", "orders")

@@ -36,9 +36,10 @@ def append_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(path)
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest batch snapshot (partition pruning reads that folder only)."""
-    snapshots = spark.read.parquet(path)
+def latest_snapshot(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The rows of the newest batch snapshot (partition pruning reads that folder only), with the
+    declared columns, so that snapshots without rows can be read too."""
+    snapshots = spark.read.schema(f"{columns}, batch_id long").parquet(path)
     newest = snapshots.agg(F.max("batch_id")).first()[0]
     return snapshots.where(F.col("batch_id") == F.lit(newest)).drop("batch_id").distinct()
 
