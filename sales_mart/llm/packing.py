@@ -137,7 +137,8 @@ def plan_sequences(histogram: dict[int, int], capacity: int, width: int = 32) ->
     Rows (length, first, sequence, offset): document number ``first + i`` of that length, up to
     the next row's ``first``, stands in sequence ``sequence + i`` at ``offset``. Their number
     depends on the capacity and not on how many documents there are. ``width`` is the step in
-    which lengths are rounded for the fit."""
+    which lengths are rounded for the fit; keep it under a sixteenth of the capacity, since coarser
+    patterns leave space unused."""
     plan = _Plan(capacity, histogram)
     if plan.lengths:
         _fit_patterns(plan, width)
