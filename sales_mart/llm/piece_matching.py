@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sales_mart.llm.word_tokenizer import WordCache
+from sales_mart.llm.word_tokenizer import WordCache, flatten
 
 SPACE = "\u2581"
 _CHARS_AT_ONCE = 150_000  # of distinct words in one suffix array
@@ -118,7 +118,10 @@ class PieceMatcher(WordCache):
                 at -= size[at]
             yield ids[::-1]
 
-    def encode_parts(self, parts: list[str]) -> Iterable[list[int]]:
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flatten(self._encode_all(parts))
+
+    def _encode_all(self, parts: list[str]) -> Iterable[list[int]]:
         if len(self._apart) > 500_000:
             self._apart.clear()
         first, chars = 0, 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,6 +13,13 @@ _MOST_IDS = 4_000_000  # the word cache starts anew beyond this size
 _AT_ONCE = 2_000  # parts encoded in one call
 
 
+def flatten(coded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many each list has."""
+    coded = list(coded)
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+    return np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum())), sizes
+
+
 class WordCache:
     """Encodes each distinct part of the texts once and looks up the rest. Subclasses say how to
     split a text and how to encode parts, so that a text's ids are those of its parts in a row."""
@@ -28,7 +35,8 @@ class WordCache:
         split = [self.split(t) for t in texts]
         return [p for own in split for p in own], [len(own) for own in split]
 
-    def encode_parts(self, parts: list[str]) -> Iterable[list[int]]:
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts in a row, and how many each part has."""
         raise NotImplementedError
 
     def _clear(self) -> None:
@@ -37,11 +45,10 @@ class WordCache:
         self._starts = np.zeros(1, np.int64)
 
     def _learn(self, parts: list[str]) -> None:
-        coded = list(self.encode_parts(parts))
+        ids, sizes = self.encode_parts(parts)
         self._index.update(zip(parts, range(len(self._index), len(self._index) + len(parts))))
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         self._starts = np.append(self._starts, self._starts[-1] + np.cumsum(sizes))
-        self._ids = np.concatenate([self._ids, np.fromiter((i for c in coded for i in c), np.uint32, int(sizes.sum()))])
+        self._ids = np.concatenate([self._ids, ids])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array and each text's offsets in it (null is empty)."""
@@ -76,19 +83,28 @@ class WordTokenizer(WordCache):
         joined = " ".join(texts).replace("\n", " ")
         return joined.split(" ") if texts else [], [t.count(" ") + t.count("\n") + 1 for t in texts]
 
-    def encode_parts(self, parts: list[str]) -> Iterable[list[int]]:
-        # One call takes many parts with a special token between them, which cuts the text before
-        # anything else happens to it. Parts that hold that token are encoded alone.
-        for i in range(0, len(parts), _AT_ONCE):
-            some = parts[i:i + _AT_ONCE]
-            plain = [p for p in some if self._mark not in p]
-            ids = np.array(self._encode(self._mark.join(plain) + self._mark), np.int64)
-            coded = iter(np.split(ids, np.flatnonzero(ids == self._mark_id) + 1))
-            for part in some:
-                yield self._encode(part) if self._mark in part else next(coded)[:-1].tolist()
-
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = [self._encode_some(parts[i:i + _AT_ONCE]) for i in range(0, len(parts), _AT_ONCE)]
+        return np.concatenate([ids for ids, _ in coded]), np.concatenate([sizes for _, sizes in coded])
+
+    def _encode_some(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One call takes many parts with a special token after each, which cuts the text before
+        anything else happens to it. Parts that hold that token are encoded alone."""
+        alone = [i for i, part in enumerate(parts) if self._mark in part]
+        joined = [*parts, ""]
+        for i in alone:
+            joined[i] = ""
+        ids = self._encode(self._mark.join(joined))
+        ends = ids == self._mark_id
+        ids, sizes = ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
+        for i in alone:
+            own = self._encode(parts[i])
+            ids, sizes[i] = np.insert(ids, sizes[:i].sum(), own), len(own)
+        return ids, sizes
+
+    def _encode(self, text: str) -> np.ndarray:
+        # The fast call leaves out the tokens' places in the text.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
 @lru_cache(maxsize=2)
