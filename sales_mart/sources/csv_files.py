@@ -2,15 +2,14 @@
 
 Files are comma-separated with one header line; fields may be double-quoted with doubled
 quotes inside and may hold commas, CR and line breaks. Columns are taken by position
-against the declared schema. Every value is first read as text, missing-value tokens become
-NULL, and each column is then cast; a row whose field count is wrong or whose value does not
+against the declared schema. Lines are read in parallel and joined into records by a running
+count of quotes. Every value is first read as text, missing-value tokens become NULL unless they
+are quoted, and each column is then cast; a row whose field count is wrong or whose value does not
 parse is quarantined with its file name and line number instead of being loaded.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +20,7 @@ from sales_mart.session import checkpointed
 # Unquoted tokens that the exporting tools write for a missing value.
 MISSING_TOKENS = ("\\N", "NULL", "NA")
 CORRUPT = "_corrupt_record"
+_QUOTED = "\ue000"  # stands before a token that was quoted, while its record is parsed
 
 CSV_OPTIONS = {
     "header": "true",
@@ -32,25 +32,47 @@ CSV_OPTIONS = {
 }
 
 
-def _text_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]
-                        + [T.StructField(CORRUPT, T.StringType(), True)])
-
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file set without headers and blank lines: ``__file``, ``__line`` (a
+    record's first line, from 1) and ``__raw``.
 
-def read_csv_text(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Read a CSV file set as text columns named by position, keeping malformed records.
-
-    ``multi_line`` reads quoted line breaks correctly but reads each file in one task; a
-    large table should arrive as many files.
+    A line begins a record if an even number of quotes stands before it in its file. Each block
+    of a file counts its own lines for both cases, and the totals of the blocks before it tell
+    which one holds; so a large file is read by many tasks.
     """
-    return (spark.read.schema(_text_schema(schema)).options(**CSV_OPTIONS)
-            .option("multiLine", str(multi_line).lower())
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .csv(path))
+    block = ["__file", "__block"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__at"), "value",
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
+    order = Window.partitionBy(*block).orderBy("__at")
+    before = F.coalesce(F.sum("quotes").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = checkpointed(
+        lines.withColumn("even", F.when(before % 2 == 0, 1).otherwise(0))
+        .select(*block, "value", "quotes", "even", F.row_number().over(order).alias("nth"), F.sum("even").over(so_far).alias("evens")))
+
+    earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def sum_before(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+
+    blocks = (counted.groupBy(*block).agg(F.sum("quotes").alias("quotes"), F.count(F.lit(1)).alias("lines"), F.sum("even").alias("evens"))
+              .select(*block, "lines", "evens", (sum_before("quotes") % 2 == 1).alias("inside"), sum_before("lines").alias("lines_before"))
+              .withColumn("records", F.when(F.col("inside"), F.col("lines") - F.col("evens")).otherwise(F.col("evens")))
+              .select(*block, "inside", "lines_before", sum_before("records").alias("records_before")))
+    begun = F.when(F.col("inside"), F.col("nth") - F.col("evens")).otherwise(F.col("evens"))
+    placed = counted.join(blocks, block).select(
+        "__file", (F.col("records_before") + begun).alias("record"), (F.col("lines_before") + F.col("nth")).alias("line"), "value")
+    joined = placed.groupBy("__file", "record").agg(F.sort_array(F.collect_list(F.struct("line", "value"))).alias("parts"))
+    text = F.regexp_replace(F.array_join(F.col("parts.value"), "\n"), r"\r\z", "")
+    return (joined.where("record > 1").select("__file", F.col("parts")[0]["line"].alias("__line"), text.alias("__raw"))
+            .where(F.col("__raw") != ""))
 
 
 def _missing_to_null(c: Column) -> Column:
-    return F.when(c.isin(*MISSING_TOKENS) | (c == ""), F.lit(None)).otherwise(c)
+    return (F.when(c.isin(*MISSING_TOKENS) | (c == ""), F.lit(None))
+            .when(c.isin(*[_QUOTED + t for t in MISSING_TOKENS]), F.substring(c, 2, 10)).otherwise(c))
 
 
 def parse_value(raw: Column, data_type: T.DataType) -> Column:
@@ -66,35 +88,15 @@ def parse_value(raw: Column, data_type: T.DataType) -> Column:
     return raw.try_cast(data_type)
 
 
-def _physical_lines(text_cols: list[str]) -> Column:
-    """Lines a record spans: one plus the line breaks inside its fields (or its raw text)."""
-    def breaks(c: Column) -> Column:
-        return F.coalesce(F.size(F.split(c, "\n")) - 1, F.lit(0))
-    in_fields = reduce(lambda a, b: a + b, [breaks(F.col(c)) for c in text_cols])
-    return F.lit(1) + F.when(F.col(CORRUPT).isNotNull(), breaks(F.col(CORRUPT))).otherwise(in_fields)
-
-
-def check_rows(raw: DataFrame, schema: T.StructType, header_lines: int = 1) -> DataFrame:
-    """Typed columns of the schema plus ``__file``, ``__line`` (first line of the record in
-    its file) and ``__reason`` (NULL for a good row).
-
-    Line numbers come from a running sum of the lines of earlier records of the same file
-    partition, offset by the lines of the earlier partitions of that file.
-    """
-    names = schema.fieldNames()
-    rows = (raw.withColumn("__file", F.col("_metadata.file_path"))
-            .withColumn("__pid", F.spark_partition_id())
-            .withColumn("__mid", F.monotonically_increasing_id())
-            .withColumn("__lines", _physical_lines(names)))
-    w = Window.partitionBy("__file", "__pid").orderBy("__mid")
-    rows = rows.withColumn("__before", F.sum("__lines").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    part_lines = rows.groupBy("__file", "__pid").agg(F.sum("__lines").alias("__plines"))
-    pw = Window.partitionBy("__file").orderBy("__pid")
-    offsets = part_lines.select("__file", "__pid", (F.sum("__plines").over(
-        pw.rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"))
-    rows = rows.join(offsets, ["__file", "__pid"])
-    line = (F.lit(header_lines + 1) + F.coalesce(F.col("__offset"), F.lit(0))
-            + F.coalesce(F.col("__before"), F.lit(0)))
+def check_rows(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Typed columns of the schema plus ``__file``, ``__line``, ``__raw`` (as given) and
+    ``__reason`` (NULL for a good row)."""
+    # Quotes inside a quoted field are doubled, so this finds whole fields only.
+    marked = F.regexp_replace("__raw", r'(?<=^|,)"(\\N|NULL|NA)"(?=,|\z)', f'"{_QUOTED}$1"')
+    fields = ", ".join(f"`{name}` string" for name in [*schema.fieldNames(), CORRUPT])
+    parsed = F.from_csv(marked, fields, CSV_OPTIONS | {
+        "multiLine": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    rows = records.select("__file", "__line", "__raw", parsed.alias("row")).select("__file", "__line", "__raw", "row.*")
     typed, failures = [], []
     for f in schema.fields:
         text = _missing_to_null(F.col(f.name))
@@ -104,17 +106,16 @@ def check_rows(raw: DataFrame, schema: T.StructType, header_lines: int = 1) -> D
     bad_columns = F.filter(F.array(*failures), lambda x: x.isNotNull())
     reason = (F.when(F.col(CORRUPT).isNotNull(), F.lit("field count"))
               .when(F.size(bad_columns) > 0, F.concat(F.lit("unparsed: "), F.array_join(bad_columns, ","))))
-    return rows.select(*typed, F.col("__file"), line.cast("long").alias("__line"),
-                       reason.alias("__reason"), F.col(CORRUPT).alias("__raw"))
+    return rows.select(*typed, "__file", F.col("__line").cast("long").alias("__line"),
+                       reason.alias("__reason"), "__raw")
 
 
-def load_csv_table(spark: SparkSession, path: str, table: str, out_dir: str,
-                   multi_line: bool = True) -> DataFrame:
+def load_csv_table(spark: SparkSession, path: str, table: str, out_dir: str) -> DataFrame:
     """Load one CSV table into ``<out_dir>/<table>`` (Parquet) and its rejected lines into
     ``<out_dir>/_quarantine/<table>``; return (table_name, rows_loaded, rows_rejected). Both
     folders must not exist yet: nothing already there is replaced."""
     schema = model.SCHEMAS[table]
-    checked = checkpointed(check_rows(read_csv_text(spark, path, schema, multi_line), schema))
+    checked = checkpointed(check_rows(read_records(spark, path), schema))
     good = checked.where(F.col("__reason").isNull()).select(*schema.fieldNames())
     bad = checked.where(F.col("__reason").isNotNull()).select(
         F.col("__file").alias("file_name"), F.col("__line").alias("line_number"),

@@ -86,3 +86,20 @@ def test_products_csv_clean_writes_new_csv(spark, odd_dir, tmp_path):
     assert kept.exceptAll(products).count() == 0
     text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
     assert text.startswith("product_id,") and ".0," not in text
+
+
+def test_quoted_tokens_blank_lines_and_many_blocks(spark, tmp_path):
+    # Made-up rows: quoted tokens are text, and some quoted fields hold blank lines.
+    rows = "".join(f's{i},"NA","a,""NA"",\n\nb{i}",NA\n\n' for i in range(300))
+    path = _write(str(tmp_path), model.SELLERS, "id,zip,city,state\n\n" + rows + "bad,1\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 4
+        checked = csv_files.check_rows(csv_files.read_records(spark, path), model.SCHEMAS[model.SELLERS])
+        got = sorted(tuple(r)[:4] + (r["__line"], r["__reason"]) for r in checked.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    good = [(f"s{i}", "NA", f'a,"NA",\n\nb{i}', None, 3 + 4 * i, None) for i in range(300)]
+    assert [r for r in got if r[5] is None] == sorted(good)
+    assert [r[4:] for r in got if r[5]] == [(1203, "field count")]

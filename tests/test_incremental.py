@@ -25,3 +25,10 @@ def test_merge_by_key_replaces_and_inserts(spark):
     incremental.merge_by_key(spark, batch, db, "t", "k", root)
     incremental.merge_by_key(spark, batch, db, "t", "k", root)
     assert sorted(tuple(r) for r in spark.table(f"{db}.t").collect()) == [("a", 1), ("b", 20), ("c", 3)]
+
+
+def test_an_older_batch_keeps_newer_rows(spark):
+    db, root = fresh_database(spark, "order"), fresh_location(spark, "order")
+    for rows in ([("a", 5, "new"), ("b", 1, "old")], [("a", 2, "old"), ("b", 2, "new"), ("c", 1, "new")]):
+        incremental.merge_by_key(spark, spark.createDataFrame(rows, "k string, at int, v string"), db, "t", "k", root, newest="at")
+    assert sorted(tuple(r) for r in spark.table(f"{db}.t").collect()) == [("a", 5, "new"), ("b", 2, "new"), ("c", 1, "new")]
