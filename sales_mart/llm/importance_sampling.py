@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sales_mart.llm.byte_text import lower_ascii, mix, row_of, span_hashes, text_slices, token_spans
 from sales_mart.session import checkpointed
 
-BUCKET_BITS = 16
+BUCKET_BITS = 20  # so that most rare words have a bucket of their own in a corpus of any size
 _EXACT_AT = 10_000  # the k-th key is picked among at most so many on the driver
 
 
@@ -49,27 +49,32 @@ def _count_ngrams(batches):
                                          names=["bucket", "n_all", "n_wanted"])
 
 
+def _some_of(labels: DataFrame, most: int) -> DataFrame:
+    """At most so many rows, chosen by a hash of their id, so that the list can be broadcast."""
+    return labels.distinct().orderBy(F.xxhash64("doc_id"), *labels.columns).limit(most)
+
+
 def fit_log_ratios(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
-                   prior: float = 50.0) -> np.ndarray:
+                   prior: float = 5.0) -> np.ndarray:
     """Per n-gram bucket, the log ratio of its probability in wanted and in all texts.
 
     The corpus model counts every text of ``docs``. The wanted model counts the documents of at
-    most ``max_labelled`` labels of quality 1, chosen by a hash of their id, so that the list of
-    ids has a fixed bound and can be broadcast. Each bucket starts with ``prior`` n-grams in
+    most ``max_labelled`` labels of quality 1. Each bucket starts with ``prior`` n-grams in
     either model, so one with little evidence has a ratio near 0. Without any wanted text every
     ratio is 0.
     """
-    wanted = (labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).withColumn("wanted", F.lit(True)))
+    good_ids = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id")
+    wanted = _some_of(good_ids, max_labelled).withColumn("wanted", F.lit(True))
     flagged = (docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id", "left")
                .select("text", F.coalesce("wanted", F.lit(False)).alias("wanted")))
     counts = (flagged.mapInArrow(_count_ngrams, "bucket long, n_all long, n_wanted long")
-              .groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_wanted").alias("n_wanted"))).toPandas()
+              .groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_wanted").alias("n_wanted"))).toArrow()
     size = 1 << BUCKET_BITS
     seen, good = np.zeros(size), np.zeros(size)
-    seen[counts["bucket"]], good[counts["bucket"]] = counts["n_all"], counts["n_wanted"]
+    buckets = counts["bucket"].to_numpy()
+    seen[buckets], good[buckets] = counts["n_all"].to_numpy(), counts["n_wanted"].to_numpy()
     expected = seen / max(seen.sum(), 1) * good.sum()
-    return np.log((good + prior) / (expected + prior))
+    return np.log((good + prior) / (expected + prior)).astype(np.float32)
 
 
 def log_weight(text: Column, ratios: np.ndarray, most_evidence: int = 50) -> Column:
@@ -126,21 +131,45 @@ def sample_keys(docs: DataFrame, ratios: np.ndarray, seed: int = 0) -> DataFrame
             .withColumn("sample_key", F.col("log_weight") + gumbel_noise(F.col("doc_id"), F.col("text"), seed=seed)))
 
 
-def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, least_weight: float = -8.0,
+def best_threshold(weights: np.ndarray, good: np.ndarray) -> float:
+    """The weight that parts good from poor texts with the fewest on the wrong side.
+
+    It lies in the middle between the two neighbouring weights. If dropping nothing is as good
+    as any other choice, as without poor texts, it is minus infinity."""
+    order = np.argsort(weights)
+    weights, good = np.append(-np.inf, weights[order]), good[order]
+    wrong = np.append(0, np.cumsum(np.where(good, 1, -1)))  # more than if nothing is dropped
+    borders = np.flatnonzero(np.append(weights[1:] > weights[:-1], False))
+    if not len(borders) or wrong[borders].min() >= 0:
+        return -np.inf
+    at = borders[np.argmin(wrong[borders])]
+    return float(weights[at:at + 2].mean())
+
+
+def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, least_weight: float | None = None,
              seed: int = 0, max_labelled: int = 20_000) -> tuple[DataFrame, np.ndarray, float]:
     """Sample ``k`` documents by importance. Returns one row per document (``doc_id``,
     ``log_weight``, ``sample_key``, ``kept``), the log ratios and the smallest key kept.
 
-    Without ``k``, as many are sampled as have a log weight of at least ``least_weight``: texts
-    that are not clearly likelier under the corpus model than under that of good texts. So ``k``
-    follows the share of poor text, whatever the size of the corpus.
+    Without ``k``, as many are sampled as have a log weight of at least ``least_weight``. So ``k``
+    follows the share of poor text, whatever the size of the corpus. Weights spread more widely
+    the more often the corpus repeats its words, so by default the threshold is learned too: a
+    quarter of the labels is kept from the model of good texts, and ``best_threshold`` parts
+    them. Labels without a poor text drop nothing; give ``k`` with those.
 
     Null and empty texts have weight 0. Repeated rows draw the same noise, so they stay or go
     together, and rows that tie with the k-th key all stay. Tables without rows give none.
     """
     docs = docs.select("doc_id", "text")
-    ratios = fit_log_ratios(docs, labels, max_labelled)
+    learn = k is None and least_weight is None
+    apart = F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(4)) == 0
+    ratios = fit_log_ratios(docs, labels.where(~apart) if learn else labels, max_labelled)
     keys = checkpointed(sample_keys(docs, ratios, seed).drop("text"))
+    if learn:
+        judged = labels.where(apart & F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+        weights = (keys.join(F.broadcast(_some_of(judged, max_labelled)), "doc_id")
+                   .groupBy("doc_id", "quality").agg(F.min("log_weight").alias("log_weight"))).toArrow()
+        least_weight = best_threshold(weights["log_weight"].to_numpy(), weights["quality"].to_numpy() == 1)
     if k is None:
         k = keys.where(F.col("log_weight") >= least_weight).count()
     cut = kth_largest(keys, "sample_key", k)

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -24,6 +25,22 @@ def test_importance_keeps_good_texts(spark, odd_dir):
     assert importance_sampling.resample(docs.limit(0), labels)[0].collect() == []
 
 
+def test_importance_drops_poor_texts_of_hidden_labels(spark, data_root):
+    docs, labels = _tables(spark, f"{data_root}/sf0.1")
+    hidden = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    kept, _, _ = importance_sampling.resample(docs, labels.where(~hidden))
+    rates = {r["quality"]: r["rate"] for r in kept.join(labels.where(hidden), "doc_id").groupBy("quality")
+             .agg(F.avg(F.col("kept").cast("int")).alias("rate")).collect()}
+    assert rates[1] > 0.99 and rates[0] < 0.05, rates
+
+
+def test_threshold_has_fewest_errors():
+    best = importance_sampling.best_threshold
+    assert best(np.array([3.0, -1.0, -5.0, 0.0]), np.array([True, True, False, True])) == -3
+    assert best(np.array([1.0, 1.0, 1.0, 2.0]), np.array([False, True, False, True])) == 1.5
+    assert best(np.array([1.0, 2.0]), np.array([True, True])) == best(np.zeros(0), np.zeros(0, bool)) == -np.inf
+
+
 def test_kth_largest_is_exact(spark, monkeypatch):
     monkeypatch.setattr(importance_sampling, "_EXACT_AT", 5)
     chance = random.Random(1)
