@@ -81,6 +81,15 @@ def test_repeated_lines_equal_brute_force(spark):
     assert found == sorted(want + [want[0]], key=str)
 
 
+def test_passages_of_51_words_are_all_found(spark):
+    rows = []
+    for i in range(3000):
+        passage = _words(5 * i, 51)
+        rows += [(2 * i + k, f"{_words(5 * i + 1 + k, 20)} {passage} {_words(5 * i + 3 + k, 20)}") for k in range(2)]
+    removed = {r["doc_id"]: r["words_removed"] for r in remove_repeated_chunks(_docs(spark, rows)).collect()}
+    assert [i for i, n in removed.items() if (n >= 22) != (i % 2 == 1)] == []
+
+
 def test_shared_passages_are_cut_and_others_stay(spark):
     passage = _words(99, 60)
     rows = [(i, f"{_words(i, 40 + i)} {passage} {_words(100 + i, 30)}") for i in range(30)]
