@@ -20,17 +20,18 @@ BLOCK_BYTES = 2048  # short blocks, so that text matches the dictionary and not
 def learn_dictionaries(training: DataFrame, dictionary_bytes: int = 30_000, most_texts: int = 128) -> dict[str, bytes]:
     """Sample text of each ``lang`` in ``training``.
 
-    A language's sample has at most ``most_texts`` texts, chosen by a hash of id and text, and
-    ``dictionary_bytes`` bytes. Texts over a quarter of that are left out of the sample, so
-    that no single one fills it.
+    A language's sample has at most ``most_texts`` different texts, chosen by a hash of the text,
+    and ``dictionary_bytes`` bytes. A long text gives only its beginning, so that no single one
+    fills the sample: a sixteenth in characters, which is at most a quarter in bytes.
     """
-    size = F.octet_length("text")
-    known = training.where(F.col("lang").isNotNull() & (size > 0) & (size <= dictionary_bytes // 4))
+    known = (training.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
+             .select("lang", F.substring("text", 1, dictionary_bytes // 16).alias("text"))
+             .withColumn("pick", F.xxhash64("text")))
     order = Window.partitionBy("lang").orderBy("pick")
-    picks = (known.select("lang", F.xxhash64("doc_id", "text").alias("pick"))
-             .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= most_texts).select("lang", "pick").distinct())
-    rows = (known.select("lang", "text", F.xxhash64("doc_id", "text").alias("pick"))
-            .join(F.broadcast(picks), ["lang", "pick"]).dropDuplicates(["lang", "pick"]).orderBy("lang", "pick").collect())
+    picks = (known.select("lang", "pick").distinct()
+             .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= most_texts).drop("nth"))
+    rows = (known.join(F.broadcast(picks), ["lang", "pick"]).dropDuplicates(["lang", "pick"])
+            .orderBy("lang", "pick").collect())
     samples: dict[str, bytes] = {}
     for row in rows:
         samples[row["lang"]] = (samples.get(row["lang"], b"") + row["text"].lower().encode() + b"\n")[:dictionary_bytes]

@@ -78,6 +78,15 @@ def test_held_out_languages(spark, odd_dir):
         assert {(r["lang_pred"], r["score"]) for r in language_id.identify_languages(blank, dictionaries).collect()} == {("und", 0.0)}
 
 
+def test_dictionaries_of_long_and_copied_texts(spark):
+    # Made-up texts: one language has a single long one, the other mostly copies.
+    texts = [("xx", "zorba kelmi " * 2000)] + [("yy", "copied text " * 20)] * 2000 + [("yy", f"text number {i} " * 20) for i in range(20)]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    found = language_id.learn_dictionaries(rows)
+    assert b"zorba kelmi" in found["xx"] and len(found["xx"]) <= 7500
+    assert all(f"text number {i} ".encode() in found["yy"] for i in range(20)) and found["yy"].count(b"copied text") == 20
+
+
 def _print(text):
     return multiset_hash.to_text(*multiset_hash.fingerprints(pa.array([text])))[0]
 
