@@ -1,10 +1,10 @@
 """Document fingerprints that add up.
 
 Each paragraph hashes to a wide vector; a document's fingerprint is the sum of its paragraphs'
-vectors modulo a power of two. So the order of paragraphs does not matter, and a paragraph is
-inserted or deleted by adding or subtracting its vector. The first 8 numbers (modulo 2^32) hash
-whole paragraphs and tell equality. The other 128 (modulo 2^16) add a random sign for each run
-of 8 bytes in the paragraph, so their direction tells how much text two documents share.
+vectors modulo 2^32. So the order of paragraphs does not matter, and a paragraph is
+inserted or deleted by adding or subtracting its vector. The first 8 numbers hash whole
+paragraphs and tell equality. The other 128 add a random sign for each run of 8 bytes in the
+paragraph, so their direction tells how much text two documents share.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The exact and the likeness part of each text's fingerprint (null is empty)."""
-    exact, like = np.zeros((len(texts), EXACT), np.uint32), np.zeros((len(texts), LIKE), np.uint16)
+    exact, like = np.zeros((len(texts), EXACT), np.uint32), np.zeros((len(texts), LIKE), np.uint32)
     for first, end, data, offsets in text_slices(texts, 1 << 20):
         starts, ends, rows = _paragraphs(data, offsets)
         raw = data.tobytes()
@@ -51,17 +51,17 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lane = np.repeat(rows, count) * LIKE + (hashes >> np.uint64(57)).astype(np.int64)
         sign = 1 - 2 * (hashes & np.uint64(1)).astype(np.float64)
         sums = np.bincount(lane, sign, (end - first) * LIKE).astype(np.int64)
-        like[first:end] = sums.astype(np.uint16).reshape(-1, LIKE)
+        like[first:end] = sums.astype(np.uint32).reshape(-1, LIKE)
     return exact, like
 
 
 def to_text(exact: np.ndarray, like: np.ndarray) -> list[str]:
-    return [a.tobytes().hex() + b.tobytes().hex() for a, b in zip(exact.astype("<u4"), like.astype("<u2"))]
+    return [a.tobytes().hex() + b.tobytes().hex() for a, b in zip(exact.astype("<u4"), like.astype("<u4"))]
 
 
 def from_text(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = bytes.fromhex(fingerprint)
-    return np.frombuffer(raw[:4 * EXACT], "<u4"), np.frombuffer(raw[4 * EXACT:], "<u2")
+    return np.frombuffer(raw[:4 * EXACT], "<u4"), np.frombuffer(raw[4 * EXACT:], "<u4")
 
 
 def combine(fingerprint: str, other: str, remove: bool = False) -> str:
@@ -73,7 +73,7 @@ def combine(fingerprint: str, other: str, remove: bool = False) -> str:
 
 def likeness(exact_a: np.ndarray, like_a: np.ndarray, exact_b: np.ndarray, like_b: np.ndarray) -> np.ndarray:
     """Estimated share of common text, 0 to 1, row by row; 1 only for equal fingerprints."""
-    a, b = like_a.view(np.int16).astype(np.float64), like_b.view(np.int16).astype(np.float64)
+    a, b = like_a.view(np.int32).astype(np.float64), like_b.view(np.int32).astype(np.float64)
     norms = np.sqrt((a * a).sum(axis=1) * (b * b).sum(axis=1))
     cosine = (a * b).sum(axis=1) / np.maximum(norms, 1)
     equal = (exact_a == exact_b).all(axis=1) & (like_a == like_b).all(axis=1)

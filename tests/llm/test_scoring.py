@@ -98,6 +98,13 @@ def test_fingerprints_add_up():
     assert multiset_hash.combine(grown, _print("one line"), remove=True) == _print("another\na third")
 
 
+def test_likeness_of_long_repetitive_texts():
+    line = "the same line again\n"
+    texts = pa.array([line * 40_000, line * 30_000 + "now something else\n" * 10_000])
+    exact, like = multiset_hash.fingerprints(texts)
+    assert multiset_hash.likeness(exact[:1], like[:1], exact[1:], like[1:])[0] > 0.7
+
+
 def test_edits_use_the_next_document(spark):
     texts = {5: "abcdefghé", 9: None, 12: "xyz", None: "first of all", 7: "12345678" * 40}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
