@@ -104,3 +104,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def row_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The row in which each byte position lies."""
     return np.searchsorted(offsets, positions, "right") - 1
+
+
+def parts_at_spaces(text, limit: int = 1 << 20) -> Iterator:
+    """A long text or byte string in parts of about ``limit``, each cut before a space. So no word
+    is split, and one without spaces stays whole."""
+    space, first = " " if isinstance(text, str) else b" ", 0
+    while len(text) - first > limit:
+        cut = text.find(space, first + limit)
+        if cut < 0:
+            break
+        yield text[first:cut]
+        first = cut
+    yield text[first:] if first else text

@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``labels`` and ``conversations`` of a folder.
+"""Corpus jobs over the tables ``documents``, ``labels``, ``conversations`` and ``embeddings`` of a folder.
 
 Each is a function of (spark, folder) that applies one operator to a whole table.
 """
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart.llm import (
-    chat_repair, chunk_dedup, decision_rules, importance_sampling, language_id, line_windows, multiset_hash, packing,
-    piece_matching, simhash,
+    centroid_clusters, chat_repair, chunk_dedup, decision_rules, importance_sampling, language_id, line_windows,
+    multiset_hash, packing, pair_grammar, piece_matching, simhash, source_divergence,
 )
 from sales_mart.llm.workers import share_package
+from sales_mart.session import fresh_location
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -81,3 +82,21 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation's turns, repaired and rendered."""
     return chat_repair.repair_chats(read(spark, folder, "conversations"))
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to new compressed shards and read them back: where each
+    document begins, how many ids it has and their checksum."""
+    path = fresh_location(spark, "token-ids")
+    pair_grammar.write_token_ids(read(spark, folder, "documents"), path, vocabulary("word_bpe_49k.json"))
+    return pair_grammar.read_token_ids(spark, path)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the words of each language's sources differ, and which words set a source apart."""
+    return source_divergence.audit_sources(read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster and distance to its centroid."""
+    return centroid_clusters.cluster_vectors(read(spark, folder, "embeddings"))
