@@ -71,40 +71,42 @@ def compress(ids: np.ndarray, least_repeats: int = LEAST_REPEATS) -> Block:
     """The grammar of a run of ids.
 
     Each pass counts all pairs in a hash table. Where neighbouring pairs overlap, the more
-    frequent one is replaced. A pair that loses its place in the table to another one has a new
-    chance in the next pass, which hashes differently."""
+    frequent one is replaced. Of pairs that share a place in the table one gets a symbol; the
+    others have a new chance in the next pass, which hashes differently."""
     symbols = ids.astype(np.uint32)
     first_rule = int(symbols.max()) + 1 if len(symbols) else 1
     left, right, sizes = [], [], []
-    rules, known_sizes = 0, np.ones(first_rule, np.uint32)
+    covered = np.ones(first_rule, np.uint32)  # ids under each symbol so far
     factor = 0x9E3779B97F4A7C15
     while len(symbols) > 1:
         pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slot = (pair * np.uint64(factor) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
-        owner = np.zeros(1 << _SLOT_BITS, np.uint64)
-        owner[slot] = pair
-        slot[owner[slot] != pair] = 1 << _SLOT_BITS
-        times = np.bincount(slot, minlength=(1 << _SLOT_BITS) + 1)
-        rank = np.where(times >= least_repeats, times << _SLOT_BITS | np.arange(len(times)), 0)
-        rank[-1] = 0
-        here = np.concatenate([[0], rank[slot], [0]])
+        slot = (pair * np.uint64(factor) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        times = np.bincount(slot, minlength=1 << _SLOT_BITS)
+        frequent = np.flatnonzero(times >= least_repeats)
+        rank = np.zeros(1 << _SLOT_BITS, np.int32)
+        rank[frequent[np.argsort(times[frequent], kind="stable")]] = np.arange(1, len(frequent) + 1)
+        here = np.zeros(len(slot) + 2, np.int32)
+        here[1:-1] = rank[slot]
         chosen = np.flatnonzero((here[1:-1] >= here[:-2]) & (here[1:-1] >= here[2:]) & (here[1:-1] > 0))
-        # Only a symbol that repeats gives neighbours of equal rank: take every other one.
+        # Neighbours of equal rank come from a repeated symbol: take every other one.
         nth = np.arange(len(chosen))
         chosen = chosen[(nth - np.maximum.accumulate(np.where(np.diff(chosen, prepend=-2) > 1, nth, 0))) % 2 == 0]
-        used = np.bincount(slot[chosen], minlength=1 << _SLOT_BITS)
-        new = np.flatnonzero(used >= least_repeats)
+        slot, pair = slot[chosen], pair[chosen]
+        owner = np.zeros(1 << _SLOT_BITS, np.uint64)
+        owner[slot] = pair
+        own = owner[slot] == pair
+        new = np.flatnonzero(np.bincount(slot[own], minlength=1 << _SLOT_BITS) >= least_repeats)
         number = np.zeros(1 << _SLOT_BITS, np.uint32)
-        number[new] = first_rule + rules + np.arange(len(new))
-        chosen = chosen[number[slot[chosen]] > 0]
-        if len(chosen) < _LEAST_GAIN * len(symbols) or not len(new):
+        number[new] = len(covered) + np.arange(len(new))
+        own &= number[slot] > 0
+        chosen = chosen[own]
+        if len(chosen) <= _LEAST_GAIN * len(symbols):
             break
         left.append((owner[new] >> np.uint64(32)).astype(np.uint32))
         right.append(owner[new].astype(np.uint32))
-        sizes.append(known_sizes[left[-1]] + known_sizes[right[-1]])
-        known_sizes = np.concatenate([known_sizes, sizes[-1]])
-        rules += len(new)
-        symbols[chosen] = number[slot[chosen]]
+        sizes.append(covered[left[-1]] + covered[right[-1]])
+        covered = np.concatenate([covered, sizes[-1]])
+        symbols[chosen] = number[slot[own]]
         stay = np.ones(len(symbols), bool)
         stay[chosen + 1] = False
         symbols = symbols[stay]
