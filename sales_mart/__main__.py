@@ -5,6 +5,7 @@ Commands:
   daily      lake ingest for one run date, then a daily warehouse load (or a full build)
   backfill   the daily run for every day of a range, resuming after a stop
   build      a full warehouse build from a lake or source folder
+  versions   folders of replaced warehouse versions that can be removed
   csv-load   typed load of the nine source CSV files with a quarantine
 
 The source is a folder of ``<table>.parquet`` files, or a database given by ``--jdbc-url``
@@ -74,13 +75,17 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("--lake", required=True, help="lake or source folder")
     build.add_argument("--database", required=True)
 
+    versions = sub.add_parser("versions")
+    versions.add_argument("--database", required=True)
+    versions.add_argument("--keep-days", type=int, default=7)
+
     csv = sub.add_parser("csv-load")
     csv.add_argument("--csv-dir", required=True)
     csv.add_argument("--out", required=True, help="new folder for the typed tables and the quarantine")
 
     args = parser.parse_args(argv)
     spark = _session(f"sales_mart {args.command}")
-    if args.command in ("daily", "backfill", "build"):
+    if args.command in ("daily", "backfill", "build", "versions"):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{args.database}`")
         catalog.register_tables(spark, args.database)
     if args.command == "daily":
@@ -91,6 +96,8 @@ def main(argv: list[str] | None = None) -> None:
         result = warehouse.warehouse_counts(spark, args.database)
     elif args.command == "build":
         result = warehouse.warehouse_full_build(spark, args.lake, args.database)
+    elif args.command == "versions":
+        result = warehouse.removable_versions(spark, args.database, args.keep_days)
     else:
         result = files.source_csv_load(spark, args.csv_dir, args.out)
     result.show(truncate=False)

@@ -6,8 +6,6 @@ Parquet tables have no MERGE, so every change is either an append of rows whose
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +52,14 @@ def insert_missing(spark: SparkSession, batch: DataFrame, database: str | None,
 
 
 def merge_by_key(spark: SparkSession, batch: DataFrame, database: str | None, table: str, key: str,
-                 location_root: str, newest: str | None = None) -> None:
+                 newest: str | None = None) -> None:
     """Replace the rows of every batch key and insert new keys (an upsert), copy-on-write.
 
-    The merged table is written to a new folder, then the catalog table is pointed at it, so
-    readers see either the old or the new version. Repeating a merge gives the same table.
-    With ``newest``, a key whose row in the table has a later value there keeps that row, so
-    batches may come in any order.
+    The merged table is a new version of the catalog table, so readers see either the old or the
+    new one and a later process finds it. Repeating a merge gives the same table. With ``newest``,
+    a key whose row in the table has a later value there keeps that row, so batches may come in
+    any order.
     """
-    version_dir = f"{location_root.rstrip('/')}/{table}-v{uuid.uuid4().hex[:12]}"
     if catalog.table_exists(spark, database, table):
         target = catalog.read_table(spark, database, table)
         if newest:
@@ -70,11 +67,5 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, database: str | None, ta
             later = batch.select(key, newest).join(held, key).where(F.col("__held") > F.col(newest)).select(key).distinct()
             batch = batch.join(later, key, "left_anti")
         kept = target.join(batch.select(key).distinct(), key, "left_anti")
-        merged = kept.unionByName(batch.select(*target.columns))
-        merged.write.mode("errorifexists").parquet(version_dir)
-        spark.sql(f"ALTER TABLE {catalog.qualified(database, table)} SET LOCATION '{version_dir}'")
-        spark.catalog.refreshTable(f"{database}.{table}" if database else table)
-    else:
-        batch.write.mode("errorifexists").parquet(version_dir)
-        spark.sql(f"CREATE TABLE {catalog.qualified(database, table)} USING parquet "
-                  f"LOCATION '{version_dir}'")
+        batch = kept.unionByName(batch.select(*target.columns))
+    catalog.overwrite_table(batch, database, table)

@@ -31,23 +31,22 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
     Payment and review rows multiply the item rows, so summing ``sales_amount`` over this
     fact counts an item once per payment-review combination.
 
-    Plan: items meet their sellers and clean products first; the orders are matched to their
-    customers on ``customer_id``; then items, orders, payments and reviews all join on
-    ``order_id``, so those four joins share one hash partitioning.
+    Plan: the orders are matched to their customers on ``customer_id``; then items, orders,
+    payments and reviews all join on ``order_id``, so those joins share one hash partitioning, which
+    tables bucketed by ``order_id`` already have. Sellers and clean products come last.
     """
     item_rows = items.select(
         "order_id", "product_id", "seller_id",
         F.col("price").alias("sales_amount"), "freight_value")
-    matched = (item_rows
-               .join(clean_products(products).select("product_id"), "product_id")
-               .join(sellers.select("seller_id"), "seller_id"))
     order_customer = (orders.select("order_id", "customer_id",
                                     F.col("order_purchase_timestamp").alias("date_id"))
                       .join(customers.select("customer_id"), "customer_id"))
-    fact = (matched.join(order_customer, "order_id")
+    fact = (item_rows.join(order_customer, "order_id")
             .join(payments.select("order_id", F.col("payment_value").alias("total_amount")),
                   "order_id", "left")
-            .join(reviews.select("order_id"), "order_id", "left"))
+            .join(reviews.select("order_id"), "order_id", "left")
+            .join(clean_products(products).select("product_id"), "product_id")
+            .join(sellers.select("seller_id"), "seller_id"))
     return fact.select(
         F.col("date_id").cast("timestamp_ntz").alias("date_id"), "order_id", "product_id",
         "customer_id", "seller_id",

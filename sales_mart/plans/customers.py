@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sales_mart.functions import dates
 from sales_mart.operators import common, incremental, ranking, slicing
-from sales_mart.session import checkpointed, fresh_location
+from sales_mart.session import checkpointed
 from sales_mart.sources.tables import read_sources
 
 PERSON_ORDERS_CTE = """
@@ -297,15 +297,14 @@ def latest_customer_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def merge_day_into_latest(spark: SparkSession, source_dir: str, database: str, run_date,
-                          table: str = "customer_latest", location_root: str | None = None) -> DataFrame:
+                          table: str = "customer_latest") -> DataFrame:
     """Merge one purchase day's persons into the latest-address person table: changed
     persons are replaced, new persons inserted, others kept. Repeating a day changes nothing,
     nor does an older day undo a newer one."""
     s = read_sources(spark, source_dir)
     day = slicing.day_orders(s.orders, slicing.date_literal(run_date))
     batch = latest_customer_rows(day, s.customers)
-    incremental.merge_by_key(spark, batch, database, table, "customer_unique_id",
-                             location_root or fresh_location(spark, "person-table"), newest="last_purchase")
+    incremental.merge_by_key(spark, batch, database, table, "customer_unique_id", newest="last_purchase")
     return spark.table(f"`{database}`.`{table}`")
 
 

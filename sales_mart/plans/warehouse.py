@@ -64,16 +64,22 @@ def load_day(spark: SparkSession, tables: dict[str, DataFrame], database: str |
     for name in model.DIMENSIONS:
         incremental.insert_missing(spark, day_schema[name], database, name, model.DIM_KEYS[name],
                                    target_filter=on_day.get(name))
-    facts = _clustered_fact(day_schema[model.FACT_SALES])
     if catalog.table_exists(spark, database, model.FACT_SALES):
-        # An order's fact rows all carry its purchase time, so orders of this day can only be
-        # present among the fact rows dated on this day.
         table = catalog.read_table(spark, database, model.FACT_SALES)
-        present = table.where(dates.day_range_predicate(F.col("date_id"), run_date))
-        facts = incremental.rows_with_new_keys(facts, present, "order_id", null_safe=False)
-        catalog.append_table(facts.select(*table.columns), database, model.FACT_SALES)
+        catalog.append_table(missing_facts(day, table, run_date).select(*table.columns), database, model.FACT_SALES)
     else:
-        catalog.overwrite_table(facts, database, model.FACT_SALES)
+        catalog.overwrite_table(_clustered_fact(day_schema[model.FACT_SALES]), database, model.FACT_SALES)
+
+
+def missing_facts(day: dict[str, DataFrame], table: DataFrame, run_date: dt.date) -> DataFrame:
+    """The fact rows of the day's orders that ``table`` lacks.
+
+    An order's fact rows all carry its purchase time, so orders of this day can only be present
+    among the fact rows dated on this day. Orders that are loaded leave before the fact is built.
+    """
+    present = table.where(dates.day_range_predicate(F.col("date_id"), run_date))
+    orders = incremental.rows_with_new_keys(day[model.ORDERS], present, "order_id", null_safe=False)
+    return _clustered_fact(star.star_schema({**day, model.ORDERS: orders})[model.FACT_SALES])
 
 
 def warehouse_full_build(spark: SparkSession, lake_dir: str, database: str | None = None) -> DataFrame:
@@ -91,3 +97,41 @@ def warehouse_daily_load(spark: SparkSession, lake_dir: str, database: str,
     load_day(spark, open_tables(spark, lake_dir, since=day), database, day)
     return warehouse_counts(spark, database)
 
+
+def bucket_orders(spark: SparkSession, tables: dict[str, DataFrame], database: str | None, buckets: int = 200) -> None:
+    """Keep the orders, items, payments and reviews in tables bucketed by ``order_id``.
+
+    Where full builds are frequent, this saves each one the shuffle of these four tables. Orders
+    that the tables hold already are skipped, so a slice can be added day by day and a repeat adds
+    nothing. Take at least as many buckets as the session has shuffle partitions, or Spark shuffles
+    again.
+    """
+    for name in (model.ITEMS, model.PAYMENTS, model.REVIEWS, model.ORDERS):
+        rows = tables[name]
+        if catalog.table_exists(spark, database, name):
+            rows = incremental.rows_with_new_keys(rows, catalog.read_table(spark, database, name), "order_id", null_safe=False)
+        catalog.append_bucketed(rows, database, name, "order_id", buckets)
+
+
+def with_bucketed_orders(spark: SparkSession, tables: dict[str, DataFrame], database: str | None) -> dict[str, DataFrame]:
+    """``tables`` with the four that ``bucket_orders`` keeps read from there."""
+    return {**tables, **{name: catalog.read_table(spark, database, name) for name in (model.ORDERS, model.ITEMS, model.PAYMENTS, model.REVIEWS)}}
+
+
+def fact_sales_bucketed(spark: SparkSession, source_dir: str, database: str | None = None, buckets: int | None = None) -> DataFrame:
+    """The sales fact built from bucketed order tables (in a new database when none is given)."""
+    database, tables = database or fresh_database(spark, "buckets"), open_tables(spark, source_dir)
+    bucket_orders(spark, tables, database, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return star.star_schema(with_bucketed_orders(spark, tables, database))[model.FACT_SALES]
+
+
+def removable_versions(spark: SparkSession, database: str | None, keep_days: int = 7, as_of: dt.datetime | None = None) -> DataFrame:
+    """The folders that full builds left behind and nobody has needed for ``keep_days``: replaced
+    versions and those of stopped builds, with their size.
+
+    The current version and a build that still writes are never listed. Nothing is removed here:
+    hand the list to whoever manages the storage.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    unused = F.col("unused_since") < F.lit(as_of - dt.timedelta(days=keep_days))
+    return catalog.table_versions(spark, database).where((F.col("state") != "current") & unused)

@@ -2,8 +2,8 @@
 
 Files are comma-separated with one header line; fields may be double-quoted with doubled
 quotes inside and may hold commas, CR and line breaks. Columns are taken by position
-against the declared schema. Lines are read in parallel and joined into records by a running
-count of quotes. Every value is first read as text, missing-value tokens become NULL unless they
+against the declared schema. A quote inside an unquoted field is plain text. Lines are read in
+parallel and joined into records by the quoted fields that they open and close. Every value is first read as text, missing-value tokens become NULL unless they
 are quoted, and each column is then cast; a row whose field count is wrong or whose value does not
 parse is quarantined with its file name and line number instead of being loaded.
 """
@@ -32,36 +32,65 @@ CSV_OPTIONS = {
 }
 
 
+# Only a quote at the beginning of a field opens it, and only one that is not doubled closes it.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+)?'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+\z'
+_OPENS = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}"
+_STAYS_OPEN = rf'\A(?:[^"]++|"")*+(?:\z|"[^,]*+,(?:{_FIELD},)*+{_OPEN_FIELD})'
+
+
+def _with_states(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Whether each row begins inside a quoted field: ``inside_0`` if its group begins outside of
+    one, ``inside_1`` if its group begins inside.
+
+    ``after_0`` and ``after_1`` tell the same for the end of the row. Either they are equal and the
+    row settles the state, or it keeps or flips the state before it. So the last row that settled
+    it and the number of flips since then are enough."""
+    before = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.when(F.col("after_0") & ~F.col("after_1"), 1).otherwise(0)
+    rows = rows.withColumn("flips", F.coalesce(F.sum(flips).over(before), F.lit(0)))
+    settled = F.when(F.col("after_0") == F.col("after_1"), F.struct(F.col("after_0").alias("inside"), "flips"))
+    rows = rows.withColumn("settled", F.last(settled, ignorenulls=True).over(before))
+    flipped = (F.col("flips") - F.coalesce("settled.flips", F.lit(0))) % 2 == 1
+    return rows.withColumns({f"inside_{i}": F.coalesce("settled.inside", F.lit(bool(i))) != flipped for i in (0, 1)}).drop("flips", "settled")
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV file set without headers and blank lines: ``__file``, ``__line`` (a
     record's first line, from 1) and ``__raw``.
 
-    A line begins a record if an even number of quotes stands before it in its file. Each block
-    of a file counts its own lines for both cases, and the totals of the blocks before it tell
-    which one holds; so a large file is read by many tasks.
+    A line begins a record unless it begins inside a quoted field. Each block of a file is read
+    for both cases, which gives a small table from the state before the block to the state after
+    it. Joined in order, the tables tell which case holds; so a large file is read by many tasks.
+    A quoted field that is never closed reaches to the end of its file.
     """
     block = ["__file", "__block"]
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__at"), "value",
-        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
+        F.col("value").rlike(_OPENS).alias("after_0"), F.col("value").rlike(_STAYS_OPEN).alias("after_1"))
     order = Window.partitionBy(*block).orderBy("__at")
-    before = F.coalesce(F.sum("quotes").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = checkpointed(
-        lines.withColumn("even", F.when(before % 2 == 0, 1).otherwise(0))
-        .select(*block, "value", "quotes", "even", F.row_number().over(order).alias("nth"), F.sum("even").over(so_far).alias("evens")))
+
+    def counts(number: int) -> dict[str, Column]:
+        inside = F.col(f"inside_{number}")
+        return {f"begun_{number}": F.sum(F.when(inside, 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                f"left_{number}": F.when(inside, F.col("after_1")).otherwise(F.col("after_0"))}
+
+    counted = checkpointed(_with_states(lines, block, "__at").withColumns({"nth": F.row_number().over(order)} | counts(0) | counts(1))
+                           .select(*block, "value", "nth", "begun_0", "begun_1", "left_0", "left_1"))
 
     earlier = Window.partitionBy("__file").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
 
     def sum_before(column: str) -> Column:
         return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
-    blocks = (counted.groupBy(*block).agg(F.sum("quotes").alias("quotes"), F.count(F.lit(1)).alias("lines"), F.sum("even").alias("evens"))
-              .select(*block, "lines", "evens", (sum_before("quotes") % 2 == 1).alias("inside"), sum_before("lines").alias("lines_before"))
-              .withColumn("records", F.when(F.col("inside"), F.col("lines") - F.col("evens")).otherwise(F.col("evens")))
-              .select(*block, "inside", "lines_before", sum_before("records").alias("records_before")))
-    begun = F.when(F.col("inside"), F.col("nth") - F.col("evens")).otherwise(F.col("evens"))
+    blocks = counted.groupBy(*block).agg(
+        F.max("nth").alias("lines"), F.max("begun_0").alias("records_0"), F.max("begun_1").alias("records_1"),
+        F.max_by("left_0", "nth").alias("after_0"), F.max_by("left_1", "nth").alias("after_1"))
+    blocks = (_with_states(blocks, ["__file"], "__block")
+              .withColumn("records", F.when(F.col("inside_0"), F.col("records_1")).otherwise(F.col("records_0")))
+              .select(*block, F.col("inside_0").alias("inside"), sum_before("lines").alias("lines_before"), sum_before("records").alias("records_before")))
+    begun = F.when(F.col("inside"), F.col("begun_1")).otherwise(F.col("begun_0"))
     placed = counted.join(blocks, block).select(
         "__file", (F.col("records_before") + begun).alias("record"), (F.col("lines_before") + F.col("nth")).alias("line"), "value")
     joined = placed.groupBy("__file", "record").agg(F.sort_array(F.collect_list(F.struct("line", "value"))).alias("parts"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sales_mart import model
 from sales_mart.operators import incremental
-from sales_mart.sources.lake import append_to_lake, lake_table_exists, read_lake_table
+from sales_mart.sources.lake import append_to_lake, lake_table_started, read_lake_table
 from sales_mart.streaming.sources import read_arrivals, run_to_end
 
 COLUMNS = list(model.SCHEMAS[model.ORDERS].fieldNames())
@@ -29,7 +29,7 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
 
 def append_new_orders(spark: SparkSession, batch: DataFrame, lake_dir: str) -> None:
     rows = first_arrivals(batch)
-    if lake_table_exists(spark, lake_dir, model.ORDERS):
+    if lake_table_started(spark, lake_dir, model.ORDERS):
         rows = incremental.rows_with_new_keys(rows, read_lake_table(spark, lake_dir, model.ORDERS),
                                               "order_id", null_safe=False)
     # each order goes into the partition of its purchase day (see the lake's ingest dates)

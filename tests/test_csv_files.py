@@ -1,7 +1,11 @@
 """CSV loading: quoting, line breaks, missing-value tokens, integers written with a decimal
 part, and quarantined lines with their file name and line number."""
 
+import csv
 import os
+import random
+
+import pytest
 
 from sales_mart import model
 from sales_mart.plans import files
@@ -103,3 +107,45 @@ def test_quoted_tokens_blank_lines_and_many_blocks(spark, tmp_path):
     good = [(f"s{i}", "NA", f'a,"NA",\n\nb{i}', None, 3 + 4 * i, None) for i in range(300)]
     assert [r for r in got if r[5] is None] == sorted(good)
     assert [r[4:] for r in got if r[5]] == [(1203, "field count")]
+
+
+def test_a_quote_inside_a_field_is_text(spark, tmp_path):
+    # Made-up rows: sizes in inches hold a single quote.
+    rows = ['x1,1,a,SP', 'x2,5" pipe,a,SP', 'x3,1,"b, ""c""\nd",SP', 'x4,1,a"",SP', 'x5,1,"a"b,SP', 'x6,1,e"f"g,SP']
+    src, out = str(tmp_path / "csv"), str(tmp_path / "typed")
+    os.makedirs(src)
+    _write(src, model.SELLERS, "\n".join(["id,zip,city,state", *rows]) + "\n")
+    assert [tuple(r)[1:] for r in files.source_csv_load(spark, src, out, tables=(model.SELLERS,)).collect()] == [(6, 0)]
+    loaded = {r.seller_id: r for r in spark.read.parquet(f"{out}/{model.SELLERS}").collect()}
+    assert loaded["x2"].seller_zip_code_prefix == '5" pipe' and loaded["x3"].seller_city == 'b, "c"\nd'
+    assert loaded["x4"].seller_city == 'a""' and loaded["x6"].seller_city == 'e"f"g'
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_records_of_any_text_equal_the_plain_reader(spark, tmp_path, seed):
+    """Random text of quotes, commas and line breaks, in files cut into many blocks."""
+    chance, want = random.Random(seed), []
+    for n in range(6):
+        text = "head\n" + "".join(chance.choice('aa",,\n\n"' if n % 2 else 'aaaa,"\n') for _ in range(chance.randint(0, 900)))
+        text = text.rstrip("\n")
+        path = _write(str(tmp_path), f"t{n}", text)
+        with open(path, encoding="utf-8", newline="") as lines:
+            reader, line = csv.reader(lines), 0
+            for record in reader:
+                if line and record:
+                    want.append((f"t{n}.csv", line + 1, "\n".join(text.split("\n")[line:reader.line_num])))
+                line = reader.line_num
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "60")
+    try:
+        found = csv_files.read_records(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((os.path.basename(r[0]), r[1], r[2]) for r in found) == sorted(want)
+
+
+def test_a_very_long_record(spark, tmp_path):
+    # Made up for the test: many fields, and a field of many doubled quotes.
+    path = _write(str(tmp_path), "long", "head\n" + 'a,"b",' * 200_000 + '"' + '""' * 300_000 + '\nend"\nnext\n')
+    found = sorted((r[1], len(r[2])) for r in csv_files.read_records(spark, path).collect())
+    assert found == [(2, 1_200_000 + 600_001 + 5), (4, 4)]

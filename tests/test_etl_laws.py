@@ -94,10 +94,10 @@ def test_latest_address_merge_equals_build_through_the_day(spark, odd_dir):
     from sales_mart.plans import customers
     s = Sources(spark, odd_dir)
     run = slicing.latest_purchase_day(s.orders)
-    db, root = fresh_database(spark, "latest"), fresh_location(spark, "latest")
+    db = fresh_database(spark, "latest")
     prior = s.orders.where(dates.before_day_predicate(F.col("order_purchase_timestamp"), run))
     incremental.merge_by_key(spark, customers.latest_customer_rows(prior, s.customers), db, "customer_latest",
-                             "customer_unique_id", root)
+                             "customer_unique_id")
     for _ in range(2):
-        got = customers.merge_day_into_latest(spark, odd_dir, db, run, location_root=root)
+        got = customers.merge_day_into_latest(spark, odd_dir, db, run)
     assert _bag_equal(got, customers.latest_customer_rows(s.orders, s.customers))
