@@ -28,6 +28,11 @@ _CHARS_AT_ONCE = 150_000  # of distinct words in one suffix array
 _NONE, _FREE = -2, -1  # no encoding ends here; anything may follow
 
 
+def _successor(piece: str) -> str:
+    """The smallest text behind all that begin with ``piece``."""
+    return piece[:-1] + chr(ord(piece[-1]) + 1)
+
+
 class PieceMatcher(WordCache):
     """Encoder and decoder for a BPE model file with byte fallback and no normalisation."""
 
@@ -43,6 +48,7 @@ class PieceMatcher(WordCache):
         self._rank = {names[i]: model.get_score(i) for i in usable}
         self._names = names
         self._pieces = np.array([names[i] for i in usable])
+        self._after = np.array([_successor(names[i]) for i in usable])
         self._piece_ids, self._sizes = np.array(usable), np.array([len(names[i]) for i in usable])
         self._width = int(self._sizes.max()) + 1
         self._apart: dict[int, bool] = {}
@@ -77,7 +83,7 @@ class PieceMatcher(WordCache):
         order = np.argsort(suffixes)
         suffixes = suffixes[order]
         low = np.searchsorted(suffixes, self._pieces)
-        high = np.searchsorted(suffixes, np.char.add(self._pieces, "\U0010ffff"))
+        high = np.searchsorted(suffixes, self._after)
         count = high - low
         starts = order[np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)]
         ends = starts + np.repeat(self._sizes, count)

@@ -16,7 +16,7 @@ FOLDER = os.environ.get("TOKENIZER_DIR", "")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no vocabulary files")
 
 ODD = ["", " ", "a", "  two  spaces ", "line\r\nbreak\n\n", "tab\there\x0b\x1c\x85end", "日本語 漢字", "é ́x", "😀😀 ok",
-       "<|endoftext|> in<|startoftext|>side", "it's WE'LL 1234", "x" * 3000, "▁ mark▁", "ababab aaa" * 40]
+       "<|endoftext|> in<|startoftext|>side", "it's WE'LL 1234", "x" * 3000, "▁ mark▁", "ababab aaa" * 40, "the\U0010ffff the\U0010fffe\U0010ffff"]
 
 
 def _texts():
