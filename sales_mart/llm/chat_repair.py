@@ -11,6 +11,8 @@ states, so parts are summed up apart, joined by their tables, and then repaired
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ START = 3  # states 0 to 2: the last turn had that role
 NEXT = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 MERGE, INSERT, RELABEL = 1.0, 2.0, 3.0
 ROWS_AT_ONCE = 8192
+_MARKER = re.compile(r"<\|(im_start|im_end)\|>")
 
 
 def _openings(state: int) -> dict[int, tuple[int, ...]]:
@@ -94,6 +97,12 @@ def repair(roles: list[str | None], enter: int = START, leave: int | None = None
     return out[::-1]
 
 
+def _plain(text: str | None) -> str:
+    """A turn's text with the markers of turns spelled apart, so that it can neither close its turn
+    nor open another."""
+    return _MARKER.sub(r"<| \1 |>", text or "")
+
+
 def _render(role: str, merged: bool, inserted: tuple[str, ...], text: str, first: bool, last: bool) -> str:
     """One turn's share of the prompt. A turn is closed by the one that opens after it."""
     if merged:
@@ -135,7 +144,7 @@ def _repair_block(rows: pd.DataFrame) -> pd.DataFrame:
         enter, leave, ends = own["enter"].iloc[0], own["leave"].iloc[0], own["ends"].iloc[0]
         fixed = repair(own["role"].tolist(), int(enter), None if leave < 0 else int(leave))
         for i, ((role, merged, inserted, cost), text) in enumerate(zip(fixed, own["text"])):
-            shown = _render(role, merged, inserted, text or "", i == 0 and enter == START, bool(ends) and i == len(fixed) - 1)
+            shown = _render(role, merged, inserted, _plain(text), i == 0 and enter == START, bool(ends) and i == len(fixed) - 1)
             out.append((role, merged, len(inserted), cost, shown))
     found = pd.DataFrame(out, columns=["new_role", "merged", "inserted_before", "cost", "rendered"], index=rows.index)
     return pd.concat([rows[["conv", "turn", "position", "role"]], found], axis=1)
@@ -149,6 +158,9 @@ def repair_chats(turns: DataFrame, rows_at_once: int = ROWS_AT_ONCE) -> DataFram
     ``new_role``, ``merged`` (joins the turn before), ``inserted_before`` (empty turns), ``cost``
     and ``rendered``. A conversation's ``rendered`` in order of ``position`` is its prompt.
 
+    Markers of turns inside a text, ``<|im_start|>`` and ``<|im_end|>``, are rendered with spaces
+    inside, as ``<| im_start |>``.
+
     Turns are ordered by ``turn`` (null first), then role and text; repeated rows are turns of
     their own. Unknown and null roles take the cheapest role, null texts are empty, and rows
     without a ``conv_id`` form one conversation. No task holds more than ``rows_at_once`` turns,
