@@ -21,11 +21,16 @@ def learn_dictionaries(training: DataFrame, dictionary_bytes: int = 30_000, most
     """Sample text of each ``lang`` in ``training``.
 
     A language's sample has at most ``most_texts`` different texts, chosen by a hash of the text,
-    and ``dictionary_bytes`` bytes. A long text gives only its beginning, so that no single one
-    fills the sample: a sixteenth in characters, which is at most a quarter in bytes.
+    and ``dictionary_bytes`` bytes. A long text gives excerpts from its beginning, middle and end,
+    so that no single one fills the sample: together a sixteenth in characters, which is at most a
+    quarter in bytes.
     """
+    size = dictionary_bytes // 16
+    part, length = size // 3, F.length("text")
+    excerpts = [F.substring(F.col("text"), start, F.lit(part)) for start in (F.lit(1), F.floor((length - part) / 2).cast("int") + 1, length - part + 1)]
+    shown = F.when(length <= size, F.col("text")).otherwise(F.concat_ws("\n", *excerpts))
     known = (training.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
-             .select("lang", F.substring("text", 1, dictionary_bytes // 16).alias("text"))
+             .select("lang", shown.alias("text"))
              .withColumn("pick", F.xxhash64("text")))
     order = Window.partitionBy("lang").orderBy("pick")
     picks = (known.select("lang", "pick").distinct()
