@@ -3,8 +3,8 @@
 Each paragraph hashes to a wide vector; a document's fingerprint is the sum of its paragraphs'
 vectors modulo 2^32. So the order of paragraphs does not matter, and a paragraph is
 inserted or deleted by adding or subtracting its vector. The first 8 numbers hash whole
-paragraphs and tell equality. The other 128 add a random sign for each run of 8 bytes in the
-paragraph, so their direction tells how much text two documents share.
+paragraphs and tell equality. The other 128 add a random sign for each different run of 8 bytes in
+the paragraph, so their direction tells how much text two documents share.
 """
 
 from __future__ import annotations
@@ -48,8 +48,12 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         count = np.where(ends > starts, np.maximum(ends - starts - GRAM + 1, 1), 0)
         at = np.arange(count.sum()) + np.repeat(starts - np.cumsum(count) + count, count)
         hashes = span_hashes(data, at, np.minimum(at + GRAM, np.repeat(ends, count)))
-        lane = np.repeat(rows, count) * LIKE + (hashes >> np.uint64(57)).astype(np.int64)
-        sign = 1 - 2 * (hashes & np.uint64(1)).astype(np.float64)
+        # A run that repeats inside its paragraph counts once, so that repetition does not outweigh
+        # the rest: sort by paragraph (28 bits) and hash (its upper 36 bits).
+        runs = np.sort(np.repeat(np.arange(len(starts), dtype=np.uint64) << np.uint64(36), count) | hashes >> np.uint64(28))
+        runs = runs[np.diff(runs, prepend=~runs[:1]) != 0]
+        lane = rows[runs >> np.uint64(36)] * LIKE + (runs >> np.uint64(29) & np.uint64(LIKE - 1)).astype(np.int64)
+        sign = 1 - 2 * (runs & np.uint64(1)).astype(np.float64)
         sums = np.bincount(lane, sign, (end - first) * LIKE).astype(np.int64)
         like[first:end] = sums.astype(np.uint32).reshape(-1, LIKE)
     return exact, like
@@ -100,7 +104,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     places = F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, F.struct(F.col("before").alias("range"), F.lit(1).alias("guest"))))
     return (dealt.select("doc_id", "text", "text_hash", F.explode(places).alias("at"))
             .select("doc_id", "text", "text_hash", "at.range", "at.guest")
-            .repartition(ranges, "range").sortWithinPartitions("range", "guest", "doc_id", "text_hash")
+            .repartitionById(ranges, F.pmod(F.col("range"), F.lit(ranges))).sortWithinPartitions("range", "guest", "doc_id", "text_hash")
             .drop("text_hash"))
 
 

@@ -84,6 +84,8 @@ def test_dictionaries_of_long_and_copied_texts(spark):
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
     found = language_id.learn_dictionaries(rows)
     assert b"zorba kelmi" in found["xx"] and len(found["xx"]) <= 7500
+    ends = spark.createDataFrame([(1, "xx", "start " + "a " * 9000 + "middle" + " b" * 9000 + " end")], "doc_id long, lang string, text string")
+    assert all(word in language_id.learn_dictionaries(ends)["xx"] for word in (b"start", b"middle", b"end"))
     assert all(f"text number {i} ".encode() in found["yy"] for i in range(20)) and found["yy"].count(b"copied text") == 20
 
 
@@ -105,6 +107,13 @@ def test_likeness_of_long_repetitive_texts():
     assert multiset_hash.likeness(exact[:1], like[:1], exact[1:], like[1:])[0] > 0.7
 
 
+def test_a_repeated_word_does_not_outweigh_the_rest():
+    chance = random.Random(3)
+    words = " ".join("".join(chance.choices("abcdefghij", k=6)) for _ in range(400))
+    exact, like = multiset_hash.fingerprints(pa.array([words, words[:2100] + " again" * 116]))
+    assert multiset_hash.likeness(exact[:1], like[:1], exact[1:], like[1:])[0] > 0.6
+
+
 def test_edits_use_the_next_document(spark):
     texts = {5: "abcdefghé", 9: None, 12: "xyz", None: "first of all", 7: "12345678" * 40}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
