@@ -22,6 +22,7 @@ from sales_mart.session import checkpointed
 
 BITS = 64
 BUCKET_LIMIT = 4096  # larger buckets are split further before they are compared
+_HASHES_AT_ONCE = 1 << 18  # bits take a byte each while they are counted
 _FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -58,11 +59,14 @@ def simhashes(words: int):
             raw, digest = joined.tobytes(), xxhash.xxh64_intdigest
             hashes = np.fromiter((digest(raw[a:b], 42) for a, b in zip(starts.tolist(), ends.tolist())),
                                  np.uint64, len(row))
-            bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-            heads = np.flatnonzero(np.diff(row, prepend=-1))
-            ones = np.add.reduceat(bits, heads, axis=0, dtype=np.int32)
-            total = np.diff(np.append(heads, len(row)))
-            out[first + row[heads]] = np.packbits(2 * ones > total[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
+            ones = np.zeros((len(offsets) - 1, BITS), np.int64)
+            for low in range(0, len(row), _HASHES_AT_ONCE):
+                bits = np.unpackbits(hashes[low:low + _HASHES_AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+                own = row[low:low + _HASHES_AT_ONCE]
+                heads = np.flatnonzero(np.diff(own, prepend=-1))
+                ones[own[heads]] += np.add.reduceat(bits, heads, axis=0, dtype=np.int64)
+            total = np.bincount(row, minlength=len(ones))
+            out[first:first + len(ones)] = np.packbits(2 * ones > total[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
         return pa.array(out.view(np.int64))
 
     return fingerprint
@@ -198,7 +202,9 @@ def _grouped(docs: DataFrame, words: int, radius: int) -> DataFrame:
     linked = connected_components(nodes, links).withColumnRenamed("id", "fingerprint")
     joined = distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(joined.join(smallest, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+    # Written out, so that adaptive execution can split a fingerprint that very many copies share.
+    groups = checkpointed(joined.join(smallest, "component").select("fingerprint", "component", "component_id"))
+    return prints.join(groups, "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
