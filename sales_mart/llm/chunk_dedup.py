@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_mart.llm.byte_text import is_white, mix, row_of, text_slices
+from sales_mart.session import checkpointed
 
 # A border's hash is the smallest among so many word starts on either side. More make longer chunks,
 # and then the whole ones inside a passage of 50 words can hold fewer than 22.
@@ -124,8 +125,10 @@ def remove_repeated_chunks(docs: DataFrame, least_words: int = 22) -> DataFrame:
     chunks = (docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"),
                           F.posexplode(F.arrow_udf(chunk_digests, "array<long>")("text")).alias("at", "digest"))
               .select("digest", F.struct("id", "text_hash", "at").alias("place")))
-    firsts = (chunks.groupBy("digest").agg(F.min("place").alias("kept"), F.count("*").alias("n"))
-              .where(F.col("n") > 1).select("digest", "kept"))
+    # Written out, so that both sides of the join are plain shuffles and adaptive execution can
+    # split a passage that very many documents share.
+    firsts = checkpointed(chunks.groupBy("digest").agg(F.min("place").alias("kept"), F.count("*").alias("n"))
+                          .where(F.col("n") > 1).select("digest", "kept"))
     elsewhere = ~(F.struct("place.id", "place.text_hash").eqNullSafe(F.struct("kept.id", "kept.text_hash")))
     repeated = (chunks.join(firsts, "digest").where(elsewhere)
                 .groupBy("place.id", "place.text_hash").agg(F.collect_set("place.at").alias("repeated")))

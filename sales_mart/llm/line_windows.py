@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sales_mart.session import checkpointed
+
 
 def _windows(text: Column, width: int) -> Column:
     """Per window: hash of its lines, first and last line number. Blank lines are skipped."""
@@ -34,8 +36,10 @@ def repeated_spans(docs: DataFrame, width: int = 3) -> DataFrame:
              .where(F.size("__filled") >= width)
              .select("id", "text_hash", F.explode(windows).alias("w"))
              .select("w.hash", F.struct("id", "text_hash", "w.first", "w.last").alias("place")))
-    firsts = (found.groupBy("hash").agg(F.min("place").alias("kept"), F.max("place").alias("other"))
-              .where(F.col("kept") != F.col("other")).select("hash", "kept"))
+    # Written out, so that both sides of the join are plain shuffles and adaptive execution can
+    # split a window that very many documents share.
+    firsts = checkpointed(found.groupBy("hash").agg(F.min("place").alias("kept"), F.max("place").alias("other"))
+                          .where(F.col("kept") != F.col("other")).select("hash", "kept"))
     return (found.join(firsts, "hash").where(F.col("place") != F.col("kept"))
             .groupBy("place.id", "place.text_hash")
             .agg(F.sort_array(F.collect_set(F.struct("place.first", "place.last"))).alias("spans")))

@@ -103,3 +103,25 @@ def test_shared_passages_are_cut_and_others_stay(spark):
         assert left.startswith(_words(i, 40 + i)[:100]) and left.endswith(_words(100 + i, 30)[-80:])
     for i, text in clean:
         assert (got[i]["text"], got[i]["words_removed"]) == (text, 0)
+
+
+def test_a_passage_in_every_document_is_split_over_tasks(spark):
+    """With low limits, adaptive execution must split the hot key of each join."""
+    shared = "\n".join(_words(i, 40) for i in (1, 2, 3))
+    docs = _docs(spark, [(i, f"{shared}\n{_words(10 + i, 5)}") for i in range(4000)]).repartition(8)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    try:
+        for remove in (remove_repeated_lines, remove_repeated_chunks):
+            result = remove(docs)
+            left = result.where("length(text) < 200").count()
+            plan = result.where("length(text) < 200")
+            plan.collect()
+            assert left == 3999 and "skew=true" in plan._jdf.queryExecution().executedPlan().toString(), remove
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
