@@ -21,7 +21,7 @@ from sales_mart.session import checkpointed
 ONE = 1_000_000_000  # shares are whole numbers of billionths
 SMOOTHING = 5
 _TERM = re.compile(rb"[a-z\x80-\xff]+")  # in lower-cased UTF-8: letters of ASCII and all beyond it
-_MOST_TERMS = 300_000  # of all sources together, held before they are passed on
+_MOST_TERMS = 600_000  # of all sources together, held before they are passed on
 
 
 def collapse_texts(docs: DataFrame) -> DataFrame:
@@ -69,6 +69,7 @@ def kept_terms(docs: DataFrame, least_docs: int = 30) -> DataFrame:
     """The terms in at least so many documents of their ``lang``: ``lang``, ``term`` and
     ``sources``, a list of (``source``, ``times``) for those that have the term."""
     counts = (collapse_texts(docs).mapInArrow(_count_terms, "lang string, source string, term string, docs long, times long")
+              .repartition("lang", "term")  # serves both groupings; the tasks have added up their own counts
               .groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("times").alias("times")))
     return (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "times")).alias("sources"))
             .where(F.col("docs") >= least_docs).drop("docs"))
