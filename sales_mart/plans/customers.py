@@ -339,3 +339,49 @@ def customer_repeat_interval_by_state(spark: SparkSession, source_dir: str) -> D
     medians = ranking.exact_median(gaps, ["customer_state"], "gap", "median_interval_days")
     return stats.join(medians, "customer_state", "left").select(
         "customer_state", "repeat_orders", "median_interval_days", "avg_interval_days")
+
+
+FIRST_DELIVERY_REPURCHASE_SQL = f"""
+WITH {PERSON_ORDERS_CTE},
+f AS (SELECT * FROM (SELECT po.*, o.order_delivered_customer_date AS d, o.order_estimated_delivery_date AS e,
+                            row_number() OVER (PARTITION BY customer_unique_id ORDER BY ts, order_id) AS nth
+                     FROM po JOIN shop_orders o USING (order_id)) t
+      WHERE nth = 1 AND COALESCE(d, e) + INTERVAL 180 DAY <= (SELECT max(order_purchase_timestamp) FROM shop_orders)),
+r AS (SELECT f.customer_unique_id, d, e, (SELECT min(review_score) FROM order_reviews v WHERE v.order_id = f.order_id) AS score,
+             EXISTS (SELECT 1 FROM po WHERE po.customer_unique_id = f.customer_unique_id AND po.order_id <> f.order_id
+                     AND po.ts > COALESCE(d, e) AND po.ts <= COALESCE(d, e) + INTERVAL 180 DAY) AS back
+      FROM f)
+SELECT CASE WHEN d IS NULL THEN 'not_delivered' WHEN date_diff('day', CAST(e AS DATE), CAST(d AS DATE)) <= 0 THEN 'on_time'
+            WHEN date_diff('day', CAST(e AS DATE), CAST(d AS DATE)) <= 3 THEN 'late_1_3'
+            WHEN date_diff('day', CAST(e AS DATE), CAST(d AS DATE)) <= 7 THEN 'late_4_7' ELSE 'late_8_plus' END AS delivery,
+       score, count(*) AS persons, count(*) FILTER (back) AS returned, count(*) FILTER (back) / count(*) AS return_share
+FROM r GROUP BY 1, 2
+"""
+
+
+def first_delivery_repurchase(spark: SparkSession, source_dir: str, days: int = 180) -> DataFrame:
+    """Persons by how late their first order came and its lowest review score, and how many of them
+    bought again within ``days`` after it came.
+
+    An order without a delivery time ends at its estimated delivery. Persons count once their
+    ``days`` have passed by the last purchase in the data.
+    """
+    s, po = _person_orders(spark, source_dir)
+    ts, delivered, estimated = common.PURCHASE, "order_delivered_customer_date", "order_estimated_delivery_date"
+    dated = po.join(s.orders.select("order_id", delivered, estimated), "order_id")
+    first = (dated.groupBy("customer_unique_id").agg(F.min(F.struct(ts, "order_id", delivered, estimated)).alias("f"))
+             .select("customer_unique_id", F.col("f.order_id").alias("first_id"), f"f.{delivered}", f"f.{estimated}",
+                     F.coalesce(f"f.{delivered}", f"f.{estimated}").alias("end")))
+    last = s.orders.agg(F.max(ts).alias("last"))
+    until = F.col("end") + F.make_dt_interval(F.lit(days))
+    judged = first.join(F.broadcast(last), until <= F.col("last")).drop("last")  # one row, no key
+    later = (po.select("customer_unique_id", "order_id", ts).join(judged.select("customer_unique_id", "first_id", "end"), "customer_unique_id")
+             .where((F.col("order_id") != F.col("first_id")) & (F.col(ts) > F.col("end")) & (F.col(ts) <= until))
+             .select("customer_unique_id").distinct().withColumn("back", F.lit(1)))
+    scores = s.reviews.groupBy("order_id").agg(F.min("review_score").alias("score"))
+    late = F.datediff(F.to_date(delivered), F.to_date(estimated))
+    delivery = (F.when(F.col(delivered).isNull(), "not_delivered").when(late <= 0, "on_time").when(late <= 3, "late_1_3")
+                .when(late <= 7, "late_4_7").otherwise("late_8_plus"))
+    return (judged.join(scores, judged["first_id"] == scores["order_id"], "left").join(later, "customer_unique_id", "left")
+            .groupBy(delivery.alias("delivery"), "score").agg(F.count(F.lit(1)).alias("persons"), F.count("back").alias("returned"))
+            .withColumn("return_share", F.col("returned") / F.col("persons")))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sales_mart.functions import dates, geo
 from sales_mart.operators import common
 from sales_mart.plans import geography
+from sales_mart.session import checkpointed
 from sales_mart.sources.tables import read_sources
 
 P = common.PURCHASE
@@ -54,6 +55,7 @@ def _fit_classifier(data: DataFrame, features: list[str], label: str, name: str,
                StandardScaler(inputCol="raw_features", outputCol="features"),
                LogisticRegression(featuresCol="features", labelCol=label, weightCol="weight", maxIter=50,
                                   regParam=0.01)]
+    data = checkpointed(data)  # read by every round of the fit
     train, test = data.randomSplit([0.8, 0.2], seed=SEED)
     # Balance the classes: each class weighs half of the training set.
     rate = train.agg(F.avg(label)).first()[0] or 0.5
@@ -216,6 +218,7 @@ def customer_segments(spark: SparkSession, source_dir: str, k: int = 4,
                    F.col("frequency").cast("double").alias("frequency"),
                    F.coalesce("monetary", F.lit(0.0)).alias("monetary"))
            .withColumn("log_monetary", F.log1p(F.greatest(F.col("monetary"), F.lit(0.0)))))
+    rfm = checkpointed(rfm)  # read by every round of the fit
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["recency_days", "frequency", "log_monetary"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

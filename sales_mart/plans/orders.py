@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sales_mart.functions import dates
@@ -139,3 +139,51 @@ def delivery_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.when(late, 1)).alias("late_orders"),
         (F.count(F.when(late, 1)) / F.count(F.lit(1))).alias("late_share"),
         F.avg(dates.days_between_ts(F.col(DELIVERED), F.col(P))).alias("avg_transit_days"))
+
+
+ORDER_BACKLOG_DAILY_SQL = """
+WITH o AS (SELECT order_purchase_timestamp AS p, order_approved_at AS a, order_delivered_carrier_date AS c,
+                  order_delivered_customer_date AS d, order_estimated_delivery_date AS e
+           FROM shop_orders
+           WHERE order_purchase_timestamp IS NOT NULL
+             AND (order_status IS NULL OR (order_status NOT IN ('canceled', 'unavailable')
+                  AND NOT (order_status = 'delivered' AND order_delivered_customer_date IS NULL)))),
+days AS (SELECT CAST(d AS DATE) AS day, d + INTERVAL 1 DAY AS night
+         FROM (SELECT unnest(generate_series((SELECT date_trunc('day', min(p)) FROM o), (SELECT max(p) FROM o), INTERVAL 1 DAY)) AS d) t),
+open AS (SELECT day, CASE WHEN c < night THEN 3 WHEN a < night THEN 2 WHEN p IS NOT NULL THEN 1 END AS stage, e < night AS overdue
+         FROM days LEFT JOIN o ON p < night AND (d IS NULL OR d >= night))
+SELECT day, count(*) FILTER (stage = 1) AS awaiting_approval, count(*) FILTER (stage = 2) AS awaiting_handover,
+       count(*) FILTER (stage = 3) AS in_transit, count(stage) AS open_orders, count(*) FILTER (overdue) AS overdue_orders
+FROM open GROUP BY day
+"""
+
+
+def order_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders at the end of every calendar day by the stage they wait in, and how many of them
+    are past their estimated delivery.
+
+    Orders whose end is unknown stay out: canceled or unavailable ones, and those marked delivered
+    without a delivery time. Each order counts once where a stage begins and once where it ends, and
+    running sums over the days give the stock; so no order is repeated for each day it is open.
+    """
+    status = F.coalesce("order_status", F.lit(""))
+    o = read_sources(spark, source_dir).orders.where(
+        F.col(P).isNotNull() & ~status.isin("canceled", "unavailable") & ((status != "delivered") | F.col(DELIVERED).isNotNull()))
+    never = F.lit(dt.date(9999, 12, 31))
+    bought, approved, shipped, done, due = (F.coalesce(F.to_date(c), never) for c in (P, APPROVED, CARRIER, DELIVERED, ESTIMATED))
+    spans = {  # first day in the stage, first day after it
+        "awaiting_approval": (bought, F.least(approved, shipped, done)),
+        "awaiting_handover": (F.greatest(bought, approved), F.least(shipped, done)),
+        "in_transit": (F.greatest(bought, shipped), done),
+        "overdue_orders": (F.greatest(bought, due), done),
+    }
+    steps = [F.struct(F.when(first < after, day).alias("day"), F.lit(name).alias("stage"), F.lit(n).alias("n"))
+             for name, (first, after) in spans.items() for day, n in ((first, 1), (after, -1))]
+    changes = (o.select(F.explode(F.array(*steps)).alias("s")).where(F.col("s.day").isNotNull()).groupBy("s.day")
+               .agg(*[F.sum(F.when(F.col("s.stage") == name, F.col("s.n")).otherwise(0)).alias(name) for name in spans]))
+    bounds = o.agg(F.min(F.to_date(P)).alias("first"), F.max(F.to_date(P)).alias("last")).where(F.col("first").isNotNull())
+    days = bounds.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # a row per calendar day
+    stock = days.join(changes, "day", "left").select("day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in spans])
+    waiting = ["awaiting_approval", "awaiting_handover", "in_transit"]
+    return stock.select("day", *waiting, reduce(lambda a, b: a + b, map(F.col, waiting)).alias("open_orders"), "overdue_orders")

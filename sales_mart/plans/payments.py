@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sales_mart.operators import common
@@ -94,3 +94,49 @@ def installment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("payment_type", "payment_installments", "payments", "total_value",
                     (F.col("total_value").cast("double") / F.col("payments")).alias("avg_value"),
                     "max_value"))
+
+
+INSTALLMENT_CASH_SCHEDULE_SQL = """
+WITH p AS (SELECT row_number() OVER () AS id, CAST(round(payment_value * 100) AS BIGINT) AS cents, greatest(payment_installments, 1) AS n,
+                  year(order_purchase_timestamp) * 12 + month(order_purchase_timestamp) - 1 AS m
+           FROM (SELECT DISTINCT * FROM order_payments) d JOIN shop_orders o USING (order_id)
+           WHERE order_purchase_timestamp IS NOT NULL),
+parts AS (SELECT m, m + k AS due, CASE WHEN k = 0 THEN cents - (n - 1) * (cents // n) ELSE cents // n END AS cents
+          FROM (SELECT *, unnest(range(0, n)) AS k FROM p) t),
+months AS (SELECT unnest(range((SELECT min(due) FROM parts), (SELECT max(due) + 1 FROM parts))) AS month)
+SELECT format('{:04d}-{:02d}', month // 12, month % 12 + 1) AS month, count(*) FILTER (due = month) AS due_parts,
+       COALESCE(sum(cents) FILTER (due = month), 0) / 100 AS due_amount, COALESCE(sum(cents) FILTER (due > month), 0) / 100 AS outstanding
+FROM months LEFT JOIN parts ON parts.m <= month AND due >= month GROUP BY months.month
+"""
+
+
+def installment_cash_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money due in every calendar month when payments are spread over their installments, and what
+    is still outstanding then from purchases so far.
+
+    Parts are equal whole cents and the first one takes the remainder. Exactly repeated payment rows
+    count once. A payment enters the sums where its parts begin and leaves them where they end, so
+    it takes the same work whatever its number of installments.
+    """
+    s = read_sources(spark, source_dir)
+    bought = s.orders.where(F.col(P).isNotNull()).select("order_id", (F.year(P) * 12 + F.month(P) - 1).alias("month"))
+    n, cents = F.greatest("payment_installments", F.lit(1)), (F.col("payment_value") * 100).cast("long")
+    paid = (s.payments.distinct().join(bought, "order_id")
+            .select("month", n.alias("n"), cents.alias("cents"), F.call_function("div", cents, n.cast("long")).alias("part")))
+    begin = F.struct(F.col("month"), F.lit(1).alias("parts"), F.col("part"), (F.col("cents") - F.col("part") * F.col("n")).alias("extra"), "cents")
+    end = F.struct((F.col("month") + F.col("n")).alias("month"), F.lit(-1).alias("parts"), (-F.col("part")).alias("part"),
+                   F.lit(0).cast("long").alias("extra"), F.lit(0).cast("long").alias("cents"))
+    changes = (paid.select(F.explode(F.array(begin, end)).alias("c")).groupBy("c.month")
+               .agg(*[F.sum(f"c.{c}").alias(c) for c in ("parts", "part", "extra", "cents")]))
+    span = changes.agg(F.min("month").alias("first"), (F.max("month") - 1).alias("last")).where(F.col("first").isNotNull())
+    months = span.select(F.explode(F.sequence("first", "last")).alias("month")).join(changes, "month", "left").na.fill(0)
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # a row per calendar month
+    due = months.select("month", F.sum("parts").over(so_far).alias("due_parts"), (F.sum("part").over(so_far) + F.col("extra")).alias("due"),
+                        F.sum("cents").over(so_far).alias("bought"))
+
+    def money(c) -> F.Column:
+        return (c.cast("decimal(24,0)") / 100).cast("decimal(22,2)")
+
+    label = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return due.select(label.alias("month"), "due_parts", money(F.col("due")).alias("due_amount"),
+                      money(F.col("bought") - F.sum("due").over(so_far)).alias("outstanding"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sales_mart.functions import dates
 from sales_mart.operators import common, ranking
+from sales_mart.session import checkpointed
 from sales_mart.sources.tables import read_sources
 
 P = common.PURCHASE
@@ -183,20 +184,22 @@ def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     s = read_sources(spark, source_dir)
     orders = s.orders.select("order_id", "customer_id", "order_delivered_carrier_date")
     it = s.items.select("order_id", "seller_id", "price", "shipping_limit_date").join(orders, "order_id")
-    rev = it.groupBy("seller_id").agg(F.sum("price").alias("revenue"),
-                                      F.countDistinct("order_id").alias("orders"))
-    so = it.select("seller_id", "order_id", "customer_id").distinct()
+    car, lim = F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")
+    handed = car.isNotNull() & lim.isNotNull()
+    # Items meet their orders once; everything else starts from a row per seller and order.
+    so = checkpointed(it.groupBy("seller_id", "order_id", "customer_id").agg(
+        F.sum("price").alias("revenue"), F.count(F.when(handed, 1)).alias("handed"), F.count(F.when(handed & (car > lim), 1)).alias("late")))
+    rev = so.groupBy("seller_id").agg(
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"), F.countDistinct("order_id").alias("orders"),
+        F.try_divide(F.sum("late"), F.sum("handed")).alias("late_handover_share"))
     states = (so.join(s.customers.select("customer_id", "customer_state"), "customer_id")
               .groupBy("seller_id").agg(F.countDistinct("customer_state").alias("customer_states")))
     reviews = s.reviews.distinct().select("order_id", "review_score")
     scores = (so.join(reviews, "order_id").groupBy("seller_id")
               .agg(F.avg("review_score").alias("avg_review_score")))
-    car, lim = F.col("order_delivered_carrier_date"), F.col("shipping_limit_date")
-    late = (it.where(car.isNotNull() & lim.isNotNull()).groupBy("seller_id")
-            .agg((F.count(F.when(car > lim, 1)) / F.count(F.lit(1))).alias("late_handover_share")))
     sellers = s.sellers.select("seller_id").distinct()
     return (sellers.join(rev, "seller_id", "left").join(states, "seller_id", "left")
-            .join(scores, "seller_id", "left").join(late, "seller_id", "left")
+            .join(scores, "seller_id", "left")
             .select("seller_id", F.coalesce("revenue", common.zero_money()).alias("revenue"),
                     F.coalesce("orders", F.lit(0).cast("long")).alias("orders"),
                     F.coalesce("customer_states", F.lit(0).cast("long")).alias("customer_states"),
@@ -279,3 +282,46 @@ def delivery_estimate_accuracy_by_seller(spark: SparkSession, source_dir: str) -
         F.count(F.lit(1)).alias("delivered_orders"),
         (F.count(F.when(on_time, 1)) / F.count(F.lit(1))).alias("on_time_share"),
         F.avg(slack).alias("avg_slack_days"), F.min(slack).alias("worst_slack_days"))
+
+
+SELLER_RESPONSE_TO_LOW_REVIEWS_SQL = """
+WITH so AS (SELECT DISTINCT seller_id, order_id FROM order_items WHERE seller_id IS NOT NULL),
+h AS (SELECT seller_id, CAST(order_approved_at AS DATE) AS day,
+             (epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at)) / 3600000000.0 AS hours
+      FROM so JOIN shop_orders USING (order_id) WHERE order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL),
+low AS (SELECT DISTINCT seller_id, CAST(review_creation_date AS DATE) AS day FROM so JOIN order_reviews USING (order_id) WHERE review_score <= 2),
+c AS (SELECT low.seller_id, low.day, avg(hours) FILTER (h.day < low.day) AS before, avg(hours) FILTER (h.day > low.day) AS after
+      FROM low LEFT JOIN h ON h.seller_id = low.seller_id AND h.day BETWEEN low.day - 28 AND low.day + 28 GROUP BY 1, 2)
+SELECT seller_id, count(*) AS low_review_days, count(after - before) AS compared_days, avg(after - before) AS avg_change_hours,
+       avg(after - before) < 0 AS faster
+FROM c GROUP BY 1
+"""
+
+
+def seller_response_to_low_reviews(spark: SparkSession, source_dir: str, low: int = 2, days: int = 28) -> DataFrame:
+    """Per seller with low reviews: how much faster or slower orders reach the carrier in the
+    ``days`` after a day with one than in the ``days`` before it, on average over such days.
+
+    Orders are first added up per seller and day, so the windows hold days and not orders, even for
+    a seller with a large share of all sales.
+    """
+    s = read_sources(spark, source_dir)
+    sold = s.items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id").distinct()
+    hours = dates.hours_between(F.col("order_delivered_carrier_date"), F.col("order_approved_at"))
+    handed = (sold.join(s.orders.select("order_id", F.to_date("order_approved_at").alias("day"), hours.alias("hours")), "order_id")
+              .where(F.col("hours").isNotNull())
+              .select("seller_id", "day", "hours", F.lit(1).alias("orders"), F.lit(0).alias("low")))
+    reviewed = (sold.join(s.reviews.where(F.col("review_score") <= low).select("order_id", F.to_date("review_creation_date").alias("day")), "order_id")
+                .select("seller_id", "day", F.lit(0.0).alias("hours"), F.lit(0).alias("orders"), F.lit(1).alias("low")))
+    daily = (handed.unionByName(reviewed).groupBy("seller_id", "day")
+             .agg(F.sum("hours").alias("hours"), F.sum("orders").alias("orders"), F.max("low").alias("low")))
+    near = Window.partitionBy("seller_id").orderBy(F.datediff("day", F.lit("1970-01-01").cast("date")))
+
+    def mean(first: int, last: int):
+        n = F.sum("orders").over(near.rangeBetween(first, last))
+        return F.when(n > 0, F.sum("hours").over(near.rangeBetween(first, last)) / n)
+
+    change = F.avg(F.col("after") - F.col("before"))
+    return (daily.select("seller_id", "low", mean(-days, -1).alias("before"), mean(1, days).alias("after")).where("low = 1")
+            .groupBy("seller_id").agg(F.count(F.lit(1)).alias("low_review_days"), F.count(F.col("after") - F.col("before")).alias("compared_days"),
+                                      change.alias("avg_change_hours"), (change < 0).alias("faster")))

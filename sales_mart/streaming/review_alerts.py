@@ -3,8 +3,9 @@
 Exactly repeated review rows count once (streaming de-duplication). A low review counts
 against each distinct seller of its order's items (read whole). One stateful query counts
 low reviews per seller and day and appends an alert the first time a seller-day reaches the
-threshold; a second counts the distinct orders behind them. Counts, alerts and progress all
-survive restarts through the checkpoints; an alert already written is never written again.
+threshold; a second counts the distinct orders behind them. A micro-batch writes only the
+seller-days that it changed. Counts, alerts and progress all survive restarts through the
+checkpoints; an alert already written is never written again.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from sales_mart import model
 from sales_mart.operators import incremental
 from sales_mart.sources.lake import has_data_files
-from sales_mart.streaming.sources import append_snapshot, latest_snapshot, read_arrivals, run_to_end
+from sales_mart.streaming.sources import read_arrivals, run_to_end
 
 KEY = ["seller_id", "review_date"]
 
@@ -51,7 +52,8 @@ def _run_alert_queries(spark: SparkSession, rows: DataFrame, out_dir: str, check
     alerts_dir = f"{out_dir}/alerts"
 
     def on_counts(df: DataFrame, batch_id: int) -> None:
-        append_snapshot(df, f"{out_dir}/counts", batch_id)
+        df = df.persist()
+        df.write.mode("append").parquet(f"{out_dir}/counts")
         reached = df.where(F.col("low_reviews") >= threshold).select(*KEY, F.lit(batch_id).alias("alert_batch"))
         if has_data_files(spark, alerts_dir):
             seen = spark.read.parquet(alerts_dir)
@@ -61,15 +63,16 @@ def _run_alert_queries(spark: SparkSession, rows: DataFrame, out_dir: str, check
                            r, seen.withColumn("__k", key), "__k", null_safe=False))
                        .drop("__k"))
         reached.write.mode("append").parquet(alerts_dir)
+        df.unpersist()
 
     counts = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("low_reviews"))
-    q = (counts.writeStream.outputMode("complete").foreachBatch(on_counts)
+    q = (counts.writeStream.outputMode("update").foreachBatch(on_counts)
          .option("checkpointLocation", f"{checkpoint_dir}/counts").trigger(availableNow=True).start())
     run_to_end(q)
     orders = (rows.select(*KEY, "order_id").dropDuplicates([*KEY, "order_id"])
               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("orders")))
-    q = (orders.writeStream.outputMode("complete")
-         .foreachBatch(lambda df, batch_id: append_snapshot(df, f"{out_dir}/orders", batch_id))
+    q = (orders.writeStream.outputMode("update")
+         .foreachBatch(lambda df, _: df.write.mode("append").parquet(f"{out_dir}/orders"))
          .option("checkpointLocation", f"{checkpoint_dir}/orders").trigger(availableNow=True).start())
     run_to_end(q)
 
@@ -77,6 +80,10 @@ def _run_alert_queries(spark: SparkSession, rows: DataFrame, out_dir: str, check
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Alerted seller-days with their final low-review and order counts."""
     alerts = spark.read.schema("seller_id string, review_date date").parquet(f"{out_dir}/alerts").distinct()
-    counts = latest_snapshot(spark, f"{out_dir}/counts", "seller_id string, review_date date, low_reviews long")
-    orders = latest_snapshot(spark, f"{out_dir}/orders", "seller_id string, review_date date, orders long")
+
+    def final(name: str, column: str) -> DataFrame:
+        rows = spark.read.schema(f"seller_id string, review_date date, {column} long").parquet(f"{out_dir}/{name}")
+        return rows.groupBy(*KEY).agg(F.max(column).alias(column))  # counts only grow
+
+    counts, orders = final("counts", "low_reviews"), final("orders", "orders")
     return alerts.join(counts, KEY).join(orders, KEY).select(*KEY, "low_reviews", "orders")
