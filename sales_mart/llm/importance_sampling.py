@@ -32,17 +32,19 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _count_ngrams(batches):
-    """One row per bucket and task: how often the bucket occurs in all and in wanted texts."""
+    """One row per bucket and task: how often the bucket occurs in all texts, and in wanted ones
+    times their weight."""
     size = 1 << BUCKET_BITS
     counts = np.zeros((2, size), np.int64)
     for batch in batches:
-        wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
+        weight = batch.column("weight").to_numpy(zero_copy_only=False)
         for first, end, data, offsets in text_slices(batch.column("text")):
             buckets, row = _ngrams(data, offsets)
             counts[0] += np.bincount(buckets, minlength=size)
-            chosen = wanted[first:end]
-            if chosen.any():
-                counts[1] += np.bincount(buckets[chosen[row]], minlength=size)
+            own = weight[first:end]
+            if own.any():
+                wanted = own[row] > 0
+                counts[1] += np.bincount(buckets[wanted], own[row[wanted]], size).astype(np.int64)
     seen = np.flatnonzero(counts[0])
     if len(seen):
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])],
@@ -54,42 +56,53 @@ def _some_of(labels: DataFrame, most: int) -> DataFrame:
     return labels.distinct().orderBy(F.xxhash64("doc_id"), *labels.columns).limit(most)
 
 
+def _weighted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text`` and ``weight`` of every document: thousandths for a wanted one, 0 for the rest.
+
+    Labelled texts may have another mix of languages than the corpus, which would decide on every
+    long text. So each wanted text weighs as much as makes its language as frequent among them as in
+    the corpus, by length. Whole numbers keep the sums the same in whatever order they are added."""
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    flagged = docs.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(wanted), "doc_id", "left").drop("doc_id")
+    size = F.length("text").cast("double")
+    sizes = flagged.groupBy("lang").agg(F.sum(size).alias("own"), F.sum(F.when(F.col("wanted"), size)).alias("own_wanted"))
+    total = sizes.agg(F.sum("own").alias("all"), F.sum("own_wanted").alias("all_wanted")).first()
+    share = F.try_divide(F.col("own") * F.lit(total["all_wanted"]), F.col("own_wanted") * F.lit(total["all"]))
+    by_language = sizes.select("lang", F.greatest(F.round(1000 * share), F.lit(1)).cast("long").alias("weight"))  # a row per language
+    return flagged.join(F.broadcast(by_language), "lang").select(
+        "text", F.when(F.col("wanted"), F.coalesce("weight", F.lit(1000))).otherwise(0).cast("long").alias("weight"))
+
+
 def fit_log_ratios(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
-                   prior: float = 5.0) -> np.ndarray:
+                   prior: float = 20.0) -> np.ndarray:
     """Per n-gram bucket, the log ratio of its probability in wanted and in all texts.
 
     The corpus model counts every text of ``docs``. The wanted model counts the documents of at
-    most ``max_labelled`` labels of quality 1. Each bucket starts with ``prior`` n-grams in
+    most ``max_labelled`` labels of quality 1, weighted so that each ``lang`` has its share of the
+    corpus. Each bucket starts with ``prior`` n-grams in
     either model, so one with little evidence has a ratio near 0. Without any wanted text every
     ratio is 0.
     """
     good_ids = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id")
     wanted = _some_of(good_ids, max_labelled).withColumn("wanted", F.lit(True))
-    flagged = (docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id", "left")
-               .select("text", F.coalesce("wanted", F.lit(False)).alias("wanted")))
-    counts = (flagged.mapInArrow(_count_ngrams, "bucket long, n_all long, n_wanted long")
+    counts = (_weighted(docs, wanted).mapInArrow(_count_ngrams, "bucket long, n_all long, n_wanted long")
               .groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_wanted").alias("n_wanted"))).toArrow()
     size = 1 << BUCKET_BITS
     seen, good = np.zeros(size), np.zeros(size)
     buckets = counts["bucket"].to_numpy()
-    seen[buckets], good[buckets] = counts["n_all"].to_numpy(), counts["n_wanted"].to_numpy()
+    seen[buckets], good[buckets] = counts["n_all"].to_numpy(), counts["n_wanted"].to_numpy() / 1000
     expected = seen / max(seen.sum(), 1) * good.sum()
     return np.log((good + prior) / (expected + prior)).astype(np.float32)
 
 
-def log_weight(text: Column, ratios: np.ndarray, most_evidence: int = 50) -> Column:
-    """A text's log importance weight: the sum of its n-grams' log ratios (null or empty: 0).
-
-    The n-grams of one text depend on each other: they share its language and topic. So a longer
-    text counts as ``most_evidence`` n-grams of its mean ratio; otherwise a small imbalance of
-    languages among the labels would decide on every long text."""
+def log_weight(text: Column, ratios: np.ndarray) -> Column:
+    """A text's log importance weight: the sum of its n-grams' log ratios (null or empty: 0)."""
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
         for first, end, data, offsets in text_slices(texts):
             buckets, row = _ngrams(data, offsets)
-            size = np.bincount(row, minlength=end - first)
-            out[first:end] = np.bincount(row, ratios[buckets], end - first) * np.minimum(1, most_evidence / np.maximum(size, 1))
+            out[first:end] = np.bincount(row, ratios[buckets], end - first)
         return pa.array(out)
 
     return weigh(text)
@@ -160,11 +173,11 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, least_wei
     Null and empty texts have weight 0. Repeated rows draw the same noise, so they stay or go
     together, and rows that tie with the k-th key all stay. Tables without rows give none.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *[c for c in docs.columns if c == "lang"])
     learn = k is None and least_weight is None
     apart = F.pmod(F.xxhash64("doc_id", F.lit("threshold")), F.lit(4)) == 0
     ratios = fit_log_ratios(docs, labels.where(~apart) if learn else labels, max_labelled)
-    keys = checkpointed(sample_keys(docs, ratios, seed).drop("text"))
+    keys = checkpointed(sample_keys(docs, ratios, seed).drop("text", "lang"))
     if learn:
         judged = labels.where(apart & F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
         weights = (keys.join(F.broadcast(_some_of(judged, max_labelled)), "doc_id")

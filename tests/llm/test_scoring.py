@@ -25,6 +25,30 @@ def test_importance_keeps_good_texts(spark, odd_dir):
     assert importance_sampling.resample(docs.limit(0), labels)[0].collect() == []
 
 
+def test_importance_weights_equal_a_plain_version(spark):
+    chance = random.Random(8)
+    words = "red green blue! one-two Über 語 x1 the The".split()
+    rows = [(i, " ".join(chance.choices(words, k=chance.randint(0, 9))) or None, chance.choice(["a", "b", None])) for i in range(80)]
+    labels = [(i, int(i % 3 > 0)) for i in range(0, 80, 2)]
+    grams, sizes, good_sizes = {}, Counter(), Counter()
+    good = {i for i, quality in labels if quality}
+    for i, text, lang in rows:
+        tokens = re.findall(r"[0-9a-z\x80-\xff]+|[^0-9a-z\x80-\xff\s]+", (text or "").encode().lower().decode("latin-1"))
+        grams[i] = Counter(tokens) + Counter(zip(tokens, tokens[1:]))
+        sizes[lang] += len(text or "")
+        good_sizes[lang] += len(text or "") * (i in good)
+    everything, wanted = sum(grams.values(), Counter()), Counter()
+    for i, _, lang in rows:
+        share = round(1000 * sizes[lang] / sizes.total() / good_sizes[lang] * good_sizes.total()) / 1000
+        for gram, n in grams[i].items():
+            wanted[gram] += n * share * (i in good)
+    ratio = {g: np.log((wanted[g] + 20) / (n / everything.total() * wanted.total() + 20)) for g, n in everything.items()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    ratios = importance_sampling.fit_log_ratios(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    found = {r["doc_id"]: r["log_weight"] for r in importance_sampling.sample_keys(docs, ratios).collect()}
+    assert all(abs(found[i] - sum(n * ratio[g] for g, n in own.items())) < 1e-5 for i, own in grams.items())
+
+
 def test_importance_drops_poor_texts_of_hidden_labels(spark, data_root):
     docs, labels = _tables(spark, f"{data_root}/sf0.1")
     hidden = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
