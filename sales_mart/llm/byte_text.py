@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20  # bounds the working memory of the vectorised steps
+SLICE_BYTES = 1 << 20  # bounds the working memory of the vectorised steps
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -72,7 +72,7 @@ def token_spans(data: np.ndarray, offsets: np.ndarray, words_only: bool = False)
     return starts[keep], ends[keep]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, _INVERSE):
@@ -94,7 +94,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
     A polynomial hash modulo 2^64: prefix sums give any span in constant time, and the base is
     odd, so its inverse moves the span's sum back to position 0."""
-    size = 1 << max(16, int(len(data)).bit_length())
+    size = 1 << max(SLICE_BYTES.bit_length() - 1, int(len(data) - 1).bit_length())  # one table serves all slices
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
