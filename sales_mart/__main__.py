@@ -4,6 +4,8 @@ under ``spark-submit``.
 Commands:
   daily      lake ingest for one run date, then a daily warehouse load (or a full build)
   backfill   the daily run for every day of a range, resuming after a stop
+  refresh    bring lake and warehouse up to date with what changed after the purchase day
+  takeover   clean a lake that holds repeated rows and floating-point money
   build      a full warehouse build from a lake or source folder
   versions   folders of replaced warehouse versions that can be removed
   csv-load   typed load of the nine source CSV files with a quarantine
@@ -20,7 +22,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from sales_mart.plans import etl, files, warehouse
+from sales_mart.plans import etl, files, refresh, warehouse
 from sales_mart.session import RECOMMENDED_CONF, ensure_checkpoint_dir
 from sales_mart.sources import catalog
 from sales_mart.sources.jdbc import JdbcSource
@@ -71,6 +73,12 @@ def main(argv: list[str] | None = None) -> None:
     backfill.add_argument("--first-day", required=True, type=_day)
     backfill.add_argument("--last-day", required=True, type=_day)
 
+    update = with_source(sub.add_parser("refresh"))
+    takeover = sub.add_parser("takeover")
+    for p in (update, takeover):
+        p.add_argument("--lake", required=True)
+        p.add_argument("--database", required=True)
+
     build = sub.add_parser("build")
     build.add_argument("--lake", required=True, help="lake or source folder")
     build.add_argument("--database", required=True)
@@ -85,7 +93,7 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = _session(f"sales_mart {args.command}")
-    if args.command in ("daily", "backfill", "build", "versions"):
+    if args.command != "csv-load":
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{args.database}`")
         catalog.register_tables(spark, args.database)
     if args.command == "daily":
@@ -94,6 +102,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         etl.backfill(spark, _source(spark, args), args.lake, args.database, args.first_day, args.last_day)
         result = warehouse.warehouse_counts(spark, args.database)
+    elif args.command == "refresh":
+        result = refresh.refresh(spark, _source(spark, args), args.lake, args.database)
+    elif args.command == "takeover":
+        result = refresh.take_over_lake(spark, args.lake, args.database)
     elif args.command == "build":
         result = warehouse.warehouse_full_build(spark, args.lake, args.database)
     elif args.command == "versions":

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sales_mart import model
 from sales_mart.operators import common, star
+from sales_mart.operators.comparison import row_digest
 from sales_mart.sources import catalog
 from sales_mart.sources.lake import ORDER_LEVEL_TABLES, read_lake_table
 
@@ -17,8 +18,7 @@ def _counted(expected: DataFrame, found: DataFrame) -> DataFrame:
     """Per order and different row, how often it is expected and found. Rows are compared by a digest
     of all columns, so that only ids and digests are shuffled; NULL equals NULL."""
     def side(df: DataFrame, e: int) -> DataFrame:
-        whole = F.to_json(F.struct(*expected.columns), {"ignoreNullFields": "false"})
-        return df.select("order_id", F.unhex(F.sha2(whole, 256)).alias("row"), F.lit(e).alias("e"), F.lit(1 - e).alias("f"))
+        return df.select("order_id", row_digest(expected.columns).alias("row"), F.lit(e).alias("e"), F.lit(1 - e).alias("f"))
 
     return side(expected, 1).unionByName(side(found, 0)).groupBy("order_id", "row").agg(F.sum("e").alias("e"), F.sum("f").alias("f"))
 

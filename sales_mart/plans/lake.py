@@ -13,7 +13,7 @@ from sales_mart.sources.lake import append_to_lake, lake_table_exists, lake_tabl
 from sales_mart.sources.tables import Sources
 
 
-def _source_bundle(spark: SparkSession, source) -> dict[str, DataFrame]:
+def source_bundle(spark: SparkSession, source) -> dict[str, DataFrame]:
     """Seven tables from a source folder, a bundle of DataFrames or a database source."""
     if isinstance(source, dict):
         return source
@@ -25,7 +25,7 @@ def _source_bundle(spark: SparkSession, source) -> dict[str, DataFrame]:
 def _day_slice(spark: SparkSession, source, run_date: dt.date) -> dict[str, DataFrame]:
     if not isinstance(source, (str, dict)) and hasattr(source, "day_slice"):
         return source.day_slice(run_date)
-    return slicing.day_slice(_source_bundle(spark, source), run_date, materialize=True)
+    return slicing.day_slice(source_bundle(spark, source), run_date, materialize=True)
 
 
 def lake_counts(spark: SparkSession, lake_dir: str, count_col: str = "lake_rows") -> DataFrame:
@@ -43,7 +43,7 @@ def copy_all(spark: SparkSession, source, lake_dir: str, run_date: dt.date | Non
     The copy is dated at the later of ``run_date`` and its last purchase day, so no order in
     it is dated after its ingest partition.
     """
-    bundle = _source_bundle(spark, source)
+    bundle = source_bundle(spark, source)
     latest = slicing.latest_purchase_day(bundle[model.ORDERS])
     days = [d for d in (run_date, latest) if d is not None]
     ingest_date = max(days) if days else dt.date(1970, 1, 1)

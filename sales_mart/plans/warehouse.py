@@ -38,10 +38,10 @@ def build_full(spark: SparkSession, tables: dict[str, DataFrame], database: str
     schema = star.star_schema(tables)
     for name in model.DIMENSIONS:
         catalog.overwrite_table(schema[name], database, name)
-    catalog.overwrite_table(_clustered_fact(schema[model.FACT_SALES]), database, model.FACT_SALES)
+    catalog.overwrite_table(clustered_fact(schema[model.FACT_SALES]), database, model.FACT_SALES)
 
 
-def _clustered_fact(facts: DataFrame) -> DataFrame:
+def clustered_fact(facts: DataFrame) -> DataFrame:
     """Fact rows with each order in one file, so that a stopped write leaves whole orders, and
     sorted by purchase time inside it, so Parquet row-group statistics on ``date_id`` let
     date-bounded reads (and the daily load's check) skip most of the table."""
@@ -68,7 +68,7 @@ def load_day(spark: SparkSession, tables: dict[str, DataFrame], database: str |
         table = catalog.read_table(spark, database, model.FACT_SALES)
         catalog.append_table(missing_facts(day, table, run_date).select(*table.columns), database, model.FACT_SALES)
     else:
-        catalog.overwrite_table(_clustered_fact(day_schema[model.FACT_SALES]), database, model.FACT_SALES)
+        catalog.overwrite_table(clustered_fact(day_schema[model.FACT_SALES]), database, model.FACT_SALES)
 
 
 def missing_facts(day: dict[str, DataFrame], table: DataFrame, run_date: dt.date) -> DataFrame:
@@ -79,7 +79,7 @@ def missing_facts(day: dict[str, DataFrame], table: DataFrame, run_date: dt.date
     """
     present = table.where(dates.day_range_predicate(F.col("date_id"), run_date))
     orders = incremental.rows_with_new_keys(day[model.ORDERS], present, "order_id", null_safe=False)
-    return _clustered_fact(star.star_schema({**day, model.ORDERS: orders})[model.FACT_SALES])
+    return clustered_fact(star.star_schema({**day, model.ORDERS: orders})[model.FACT_SALES])
 
 
 def warehouse_full_build(spark: SparkSession, lake_dir: str, database: str | None = None) -> DataFrame:

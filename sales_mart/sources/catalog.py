@@ -10,14 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sales_mart.sources.lake import fs_path
+from sales_mart.sources.lake import VERSION_RECORD, fs_path, record_version
 
-_RECORD = "_versions"
 _VERSION = re.compile("-v[0-9a-f]{12}$")
 
 
@@ -43,8 +41,7 @@ def overwrite_table(df: DataFrame, database: str | None, table: str) -> None:
     root = _location(spark, database)
     version = f"{table}-v{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(f"{root}/{version}")
-    fs, record = fs_path(spark, f"{root}/{_RECORD}/{table}/{time.time_ns():020d}.{version}")
-    fs.create(record, False).close()
+    record_version(spark, root, table, version)
     if table_exists(spark, database, table):
         spark.sql(f"ALTER TABLE {qualified(database, table)} SET LOCATION '{root}/{version}'")
         spark.catalog.refreshTable(_plain_name(database, table))
@@ -59,7 +56,7 @@ def _register(spark: SparkSession, database: str | None, table: str, location: s
 def register_tables(spark: SparkSession, database: str | None) -> None:
     """Enter the current version of every recorded table that the catalog lacks."""
     root = _location(spark, database)
-    fs, record = fs_path(spark, f"{root}/{_RECORD}")
+    fs, record = fs_path(spark, f"{root}/{VERSION_RECORD}")
     for folder in fs.listStatus(record) if fs.exists(record) else ():
         table = folder.getPath().getName()
         versions = sorted(f.getPath().getName() for f in fs.listStatus(folder.getPath()))
@@ -82,7 +79,7 @@ def table_versions(spark: SparkSession, database: str | None) -> DataFrame:
 
     fs, folder = fs_path(spark, root)
     written = {f.getPath().getName(): f for f in fs.listStatus(folder) if f.isDirectory() and _VERSION.search(f.getPath().getName())}
-    _, record = fs_path(spark, f"{root}/{_RECORD}")
+    _, record = fs_path(spark, f"{root}/{VERSION_RECORD}")
     for table in fs.listStatus(record) if fs.exists(record) else ():
         versions = sorted(f.getPath().getName().split(".", 1) for f in fs.listStatus(table.getPath()))
         ends = [at(int(ns) / 1e9) for ns, _ in versions[1:]] + [None]

@@ -7,11 +7,16 @@ payments and reviews of the orders of day D all lie in partitions dated D or lat
 daily job reads those tables with ``since=D``, which partition pruning turns into a read of
 the recent partitions only. Readers drop the partition column: a lake table reads back as its
 source table.
+
+Rows that are in the lake never change in place. A job that must change some writes a new version
+of the table beside the old one and records it; readers and later appends then take that one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,18 +57,31 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def lake_path(lake_dir: str, table: str) -> str:
-    return f"{lake_dir.rstrip('/')}/{table}"
+VERSION_RECORD = "_versions"
+
+
+def record_version(spark: SparkSession, root: str, table: str, version: str) -> None:
+    """Make the folder ``version`` under ``root`` the current one of the table."""
+    fs, record = fs_path(spark, f"{root}/{VERSION_RECORD}/{table}/{time.time_ns():020d}.{version}")
+    fs.create(record, False).close()
+
+
+def lake_path(spark: SparkSession, lake_dir: str, table: str) -> str:
+    """The folder of the table's current version, or the one that its first append creates."""
+    root = lake_dir.rstrip("/")
+    fs, record = fs_path(spark, f"{root}/{VERSION_RECORD}/{table}")
+    versions = sorted(f.getPath().getName() for f in fs.listStatus(record)) if fs.exists(record) else []
+    return f"{root}/{versions[-1].split('.', 1)[1] if versions else table}"
 
 
 def lake_table_exists(spark: SparkSession, lake_dir: str, table: str) -> bool:
     """Whether an append to the table has finished, be it one without rows."""
-    return path_exists(spark, f"{lake_path(lake_dir, table)}/_SUCCESS")
+    return path_exists(spark, f"{lake_path(spark, lake_dir, table)}/_SUCCESS")
 
 
 def lake_table_started(spark: SparkSession, lake_dir: str, table: str) -> bool:
     """Whether the table holds rows, be they from an append that was stopped."""
-    return has_data_files(spark, lake_path(lake_dir, table))
+    return has_data_files(spark, lake_path(spark, lake_dir, table))
 
 
 def read_lake_table(spark: SparkSession, lake_dir: str, table: str, since: dt.date | None = None) -> DataFrame:
@@ -71,7 +89,7 @@ def read_lake_table(spark: SparkSession, lake_dir: str, table: str, since: dt.da
     restricted to partitions ingested on or after that day (enough for any day slice of
     ``since`` or later); customers, products and sellers are always read whole."""
     schema = T.StructType([*model.SCHEMAS[table].fields, T.StructField(INGEST_DATE, T.DateType())])
-    raw = spark.read.schema(schema).parquet(lake_path(lake_dir, table))
+    raw = spark.read.schema(schema).parquet(lake_path(spark, lake_dir, table))
     if since is not None and table in ORDER_LEVEL_TABLES:
         raw = raw.where(F.col(INGEST_DATE) >= F.lit(since))
     return conform(raw, table)
@@ -86,8 +104,20 @@ def append_to_lake(df: DataFrame, lake_dir: str, table: str, ingest_date: dt.dat
     hold whole keys, and a repeated append that skips the keys present completes it. Without
     ``num_files`` adaptive execution sets the number of files.
     """
+    _write(df, lake_path(df.sparkSession, lake_dir, table), table, ingest_date, num_files)
+
+
+def replace_lake_table(df: DataFrame, lake_dir: str, table: str, ingest_date: dt.date | Column) -> None:
+    """Replace all rows of a lake table. Readers see the old or the new version; a write that is
+    stopped leaves the old one current."""
+    root, version = lake_dir.rstrip("/"), f"{table}-v{uuid.uuid4().hex[:12]}"
+    _write(df, f"{root}/{version}", table, ingest_date)
+    record_version(df.sparkSession, root, table, version)
+
+
+def _write(df: DataFrame, path: str, table: str, ingest_date: dt.date | Column, num_files: int | None = None) -> None:
     day = ingest_date if isinstance(ingest_date, Column) else F.lit(ingest_date)
     out = df.withColumn(INGEST_DATE, day.cast("date"))
     key = model.LAKE_APPEND_KEYS[table]
     out = out.repartition(num_files, key) if num_files else out.repartition(key)
-    out.write.mode("append").partitionBy(INGEST_DATE).parquet(lake_path(lake_dir, table))
+    out.write.mode("append").partitionBy(INGEST_DATE).parquet(path)

@@ -18,3 +18,5 @@ def test_daily_then_build(spark, sf_small, capsys):
     db2 = fresh_database(spark, "cli2")
     main(["build", "--lake", lake_dir, "--database", db2])
     assert spark.table(f"{db2}.fact_sales").count() == expected[model.FACT_SALES].count()
+    main(["refresh", "--source", sf_small, "--lake", lake_dir, "--database", db])
+    assert "rows_removed" in capsys.readouterr().out
