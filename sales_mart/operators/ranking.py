@@ -36,17 +36,19 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
 
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str, name: str) -> DataFrame:
     """Exact median of ``value_col`` per group over non-NULL values: the middle value, or the
-    mean of the two middle values for an even count."""
-    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, value_col)
-    positioned = with_global_position(vals, [F.col(c) for c in group_cols] + [F.col(value_col)])
-    bounds = positioned.groupBy(*group_cols).agg(F.min("position").alias("__start"),
-                                                F.count(F.lit(1)).alias("__n"))
-    rank = F.col("position") - F.col("__start") + 1
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.floor((F.col("__n") + 2) / 2)
-    return (positioned.join(bounds, group_cols)
-            .where((rank == lo) | (rank == hi))
-            .groupBy(*group_cols).agg(F.avg(F.col(value_col).cast("double")).alias(name)))
+    mean of the two middle values for an even count. Equal values are counted first, so only the
+    different values of each group are sorted."""
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("__c"))
+    summed = with_global_prefix_sum(counts, [F.col(c) for c in (*group_cols, value_col)], "__c", "__position", "__end")
+    groups = summed.groupBy(*group_cols).agg(F.max("__end").alias("__last"), F.sum("__c").alias("__n"))
+    last = F.col("__end") - F.col("__last") + F.col("__n")  # place of the value's last row in its group
+
+    def holds(place: Column) -> Column:
+        return ((last - F.col("__c") < place) & (place <= last)).cast("int")
+
+    middles = holds(F.floor((F.col("__n") + 1) / 2)) + holds(F.floor((F.col("__n") + 2) / 2))
+    return (summed.join(groups, group_cols).where(middles > 0)
+            .groupBy(*group_cols).agg((F.sum(F.col(value_col).cast("double") * middles) / 2).alias(name)))
 
 
 def quantile_score(df: DataFrame, order_by: list[Column], total: int, name: str, buckets: int = 5

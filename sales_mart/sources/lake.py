@@ -60,18 +60,25 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 VERSION_RECORD = "_versions"
 
 
-def record_version(spark: SparkSession, root: str, table: str, version: str) -> None:
-    """Make the folder ``version`` under ``root`` the current one of the table."""
-    fs, record = fs_path(spark, f"{root}/{VERSION_RECORD}/{table}/{time.time_ns():020d}.{version}")
+def record_version(spark: SparkSession, root: str, table: str, version: str, number: int | None = None) -> None:
+    """Record the folder ``version`` under ``root`` as finished. The highest number, by default the
+    time, comes last."""
+    number = time.time_ns() if number is None else number
+    fs, record = fs_path(spark, f"{root}/{VERSION_RECORD}/{table}/{number:020d}.{version}")
     fs.create(record, False).close()
 
 
+def recorded_versions(spark: SparkSession, root: str, table: str) -> dict[int, str]:
+    """The recorded folders of a table by number, in ascending order."""
+    fs, record = fs_path(spark, f"{root}/{VERSION_RECORD}/{table}")
+    names = sorted(f.getPath().getName() for f in fs.listStatus(record)) if fs.exists(record) else []
+    return {int(number): version for number, version in (name.split(".", 1) for name in names)}
+
+
 def lake_path(spark: SparkSession, lake_dir: str, table: str) -> str:
     """The folder of the table's current version, or the one that its first append creates."""
     root = lake_dir.rstrip("/")
-    fs, record = fs_path(spark, f"{root}/{VERSION_RECORD}/{table}")
-    versions = sorted(f.getPath().getName() for f in fs.listStatus(record)) if fs.exists(record) else []
-    return f"{root}/{versions[-1].split('.', 1)[1] if versions else table}"
+    return f"{root}/{[table, *recorded_versions(spark, root, table).values()][-1]}"
 
 
 def lake_table_exists(spark: SparkSession, lake_dir: str, table: str) -> bool:

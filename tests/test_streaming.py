@@ -55,6 +55,9 @@ def test_fact_stream_equals_batch_fact(spark, sf_small):
     tables = Sources(spark, sf_small).bundle()
     fact_stream.build_fact_stream(spark, incoming, tables, fact_dir, ck)
     fact_stream.build_fact_stream(spark, incoming, tables, fact_dir, ck)
+    # A replayed batch adds nothing, and a folder that a stopped batch left is not read.
+    fact_stream.append_facts(tables[model.ITEMS], 1, tables, fact_dir)
+    star_tables.fact_sales(spark, sf_small).write.parquet(f"{fact_dir}/batch-3-stopped")
     got = fact_stream.read_fact(spark, fact_dir)
     want = star_tables.fact_sales(spark, sf_small)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
