@@ -106,6 +106,34 @@ def row_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.searchsorted(offsets, positions, "right") - 1
 
 
+def _next(data: np.ndarray, start: int, white: bool) -> int:
+    """The next byte that is white space, or that is not."""
+    while start < len(data):
+        hit = np.flatnonzero(_WHITE[data[start:start + 4096]] == white)
+        if len(hit):
+            return start + int(hit[0])
+        start += 4096
+    return len(data)
+
+
+def text_parts(column: pa.Array, words: int, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, int]]:
+    """Like ``text_slices``, but a long text comes in parts, so that it needs no more working memory
+    than others. Each part is cut before white space and repeats the last ``words`` words of the one
+    before it; the fifth item tells where its new bytes begin. A single word is never split."""
+    for first, end, data, offsets in text_slices(column, limit):
+        at = new = look = 0
+        while len(data) - look > 2 * limit:  # only a text that stands alone is so long
+            look = _next(data, look + limit, True)
+            if _next(data, look, False) == len(data):
+                break
+            starts = token_spans(data[at:look], np.array([0, look - at]), words_only=True)[0]
+            if len(starts) <= words:
+                continue
+            yield first, end, data[at:look], np.array([0, look - at]), new - at
+            at, new = at + int(starts[-words]) if words else look, look
+        yield first, end, data[at:], offsets if not at else np.array([0, len(data) - at]), new - at
+
+
 def parts_at_spaces(text, limit: int = 1 << 20) -> Iterator:
     """A long text or byte string in parts of about ``limit``, each cut before a space. So no word
     is split, and one without spaces stays whole."""

@@ -13,22 +13,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sales_mart.llm.byte_text import lower_ascii, mix, row_of, span_hashes, text_slices, token_spans
+from sales_mart.llm.byte_text import lower_ascii, mix, row_of, span_hashes, text_parts, token_spans
 from sales_mart.session import checkpointed
 
 BUCKET_BITS = 20  # so that most rare words have a bucket of their own in a corpus of any size
 _EXACT_AT = 10_000  # the k-th key is picked among at most so many on the driver
 
 
-def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and row of every token and every pair of neighbouring tokens."""
+def _ngrams(data: np.ndarray, offsets: np.ndarray, new: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and row of every token and every pair of neighbouring tokens that end past ``new``."""
     data = lower_ascii(data)
     starts, ends = token_spans(data, offsets)
     one, row = span_hashes(data, starts, ends), row_of(starts, offsets)
-    same_row = row[1:] == row[:-1]
-    two = mix(one[:-1] * np.uint64(3) + one[1:])[same_row]
-    buckets = (np.concatenate([one, two]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-    return buckets, np.concatenate([row, row[1:][same_row]])
+    head = int(np.searchsorted(starts, new))  # the tokens before are those that the part repeats
+    paired = row[1:] == row[:-1]
+    paired[:max(head - 1, 0)] = False
+    two = mix(one[:-1] * np.uint64(3) + one[1:])[paired]
+    buckets = (np.concatenate([one[head:], two]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return buckets, np.concatenate([row[head:], row[1:][paired]])
 
 
 def _count_ngrams(batches):
@@ -38,8 +40,8 @@ def _count_ngrams(batches):
     counts = np.zeros((2, size), np.int64)
     for batch in batches:
         weight = batch.column("weight").to_numpy(zero_copy_only=False)
-        for first, end, data, offsets in text_slices(batch.column("text")):
-            buckets, row = _ngrams(data, offsets)
+        for first, end, data, offsets, new in text_parts(batch.column("text"), 1):
+            buckets, row = _ngrams(data, offsets, new)
             counts[0] += np.bincount(buckets, minlength=size)
             own = weight[first:end]
             if own.any():
@@ -100,9 +102,9 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
-        for first, end, data, offsets in text_slices(texts):
-            buckets, row = _ngrams(data, offsets)
-            out[first:end] = np.bincount(row, ratios[buckets], end - first)
+        for first, end, data, offsets, new in text_parts(texts, 1):
+            buckets, row = _ngrams(data, offsets, new)
+            out[first:end] += np.bincount(row, ratios[buckets], end - first)
         return pa.array(out)
 
     return weigh(text)

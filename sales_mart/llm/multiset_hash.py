@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sales_mart.llm.byte_text import row_of, span_hashes, text_slices
 
 EXACT, LIKE, GRAM = 8, 128, 8
+_PIECE = 1 << 20  # bytes of text whose runs are hashed at once
 
 
 def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -35,27 +36,39 @@ def _paragraphs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, rows
 
 
+def _run_signs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Per row, the sum of signs of the different runs of GRAM bytes in each of its spans; a shorter
+    span is one run."""
+    count = np.where(ends > starts, np.maximum(ends - starts - GRAM + 1, 1), 0)
+    at = np.arange(count.sum()) + np.repeat(starts - np.cumsum(count) + count, count)
+    hashes = span_hashes(data, at, np.minimum(at + GRAM, np.repeat(ends, count)))
+    # A run that repeats inside its span counts once, so that repetition does not outweigh the
+    # rest: sort by span (28 bits) and hash (its upper 36 bits).
+    runs = np.sort(np.repeat(np.arange(len(starts), dtype=np.uint64) << np.uint64(36), count) | hashes >> np.uint64(28))
+    runs = runs[np.diff(runs, prepend=~runs[:1]) != 0]
+    lane = rows[runs >> np.uint64(36)] * LIKE + (runs >> np.uint64(29) & np.uint64(LIKE - 1)).astype(np.int64)
+    sign = 1 - 2 * (runs & np.uint64(1)).astype(np.float64)
+    return np.bincount(lane, sign, n_rows * LIKE).astype(np.int64).reshape(-1, LIKE)
+
+
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The exact and the likeness part of each text's fingerprint (null is empty)."""
     exact, like = np.zeros((len(texts), EXACT), np.uint32), np.zeros((len(texts), LIKE), np.uint32)
-    for first, end, data, offsets in text_slices(texts, 1 << 20):
+    for first, end, data, offsets in text_slices(texts, _PIECE):
         starts, ends, rows = _paragraphs(data, offsets)
-        raw = data.tobytes()
+        raw = memoryview(np.ascontiguousarray(data))
         digests = b"".join(blake2b(raw[a:b], digest_size=4 * EXACT).digest() for a, b in zip(starts.tolist(), ends.tolist()))
         heads = np.searchsorted(rows, np.arange(end - first))
         exact[first:end] = np.add.reduceat(np.frombuffer(digests, "<u4").reshape(-1, EXACT), heads, axis=0)
-        # Every run of GRAM bytes inside a paragraph; a shorter paragraph is one run.
-        count = np.where(ends > starts, np.maximum(ends - starts - GRAM + 1, 1), 0)
-        at = np.arange(count.sum()) + np.repeat(starts - np.cumsum(count) + count, count)
-        hashes = span_hashes(data, at, np.minimum(at + GRAM, np.repeat(ends, count)))
-        # A run that repeats inside its paragraph counts once, so that repetition does not outweigh
-        # the rest: sort by paragraph (28 bits) and hash (its upper 36 bits).
-        runs = np.sort(np.repeat(np.arange(len(starts), dtype=np.uint64) << np.uint64(36), count) | hashes >> np.uint64(28))
-        runs = runs[np.diff(runs, prepend=~runs[:1]) != 0]
-        lane = rows[runs >> np.uint64(36)] * LIKE + (runs >> np.uint64(29) & np.uint64(LIKE - 1)).astype(np.int64)
-        sign = 1 - 2 * (runs & np.uint64(1)).astype(np.float64)
-        sums = np.bincount(lane, sign, (end - first) * LIKE).astype(np.int64)
-        like[first:end] = sums.astype(np.uint32).reshape(-1, LIKE)
+        # A paragraph longer than a piece is several spans, which share no run.
+        spans = np.maximum(-(-(ends - starts - GRAM + 1) // _PIECE), 1)
+        nth = np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans)
+        starts, ends, rows = np.repeat(starts, spans) + nth * _PIECE, np.repeat(ends, spans), np.repeat(rows, spans)
+        ends = np.minimum(ends, starts + _PIECE + GRAM - 1)
+        borders = np.flatnonzero(np.diff(starts // _PIECE, prepend=-1, append=-1))
+        for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
+            low, high = int(starts[a]), int(ends[b - 1])
+            like[first:end] += _run_signs(data[low:high], starts[a:b] - low, ends[a:b] - low, rows[a:b], end - first).astype(np.uint32)
     return exact, like
 
 

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sales_mart.llm.byte_text import is_white, lower_ascii, row_of, text_slices, token_spans
+from sales_mart.llm.byte_text import is_white, lower_ascii, row_of, text_parts, token_spans
 from sales_mart.operators.graph import connected_components
 from sales_mart.session import checkpointed
 
@@ -51,23 +51,21 @@ def simhashes(words: int):
     """A function of a string column: each text's fingerprint over shingles of so many words.
     A bit is set if it is set in over half of the shingles' hashes; a text without words is 0."""
     def fingerprint(texts: pa.Array) -> pa.Array:
-        out = np.zeros(len(texts), np.uint64)
-        for first, _, data, offsets in text_slices(texts, 1 << 20):
+        ones, total = np.zeros((len(texts), BITS), np.int64), np.zeros(len(texts), np.int64)
+        for first, end, data, offsets, _ in text_parts(texts, words - 1):
             joined, starts, ends, row = _shingle_spans(lower_ascii(data), offsets, words)
             if not len(row):
                 continue
             raw, digest = joined.tobytes(), xxhash.xxh64_intdigest
             hashes = np.fromiter((digest(raw[a:b], 42) for a, b in zip(starts.tolist(), ends.tolist())),
                                  np.uint64, len(row))
-            ones = np.zeros((len(offsets) - 1, BITS), np.int64)
             for low in range(0, len(row), _HASHES_AT_ONCE):
                 bits = np.unpackbits(hashes[low:low + _HASHES_AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
                 own = row[low:low + _HASHES_AT_ONCE]
                 heads = np.flatnonzero(np.diff(own, prepend=-1))
-                ones[own[heads]] += np.add.reduceat(bits, heads, axis=0, dtype=np.int64)
-            total = np.bincount(row, minlength=len(ones))
-            out[first:first + len(ones)] = np.packbits(2 * ones > total[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
-        return pa.array(out.view(np.int64))
+                ones[first + own[heads]] += np.add.reduceat(bits, heads, axis=0, dtype=np.int64)
+            total[first:end] += np.bincount(row, minlength=end - first)
+        return pa.array(np.packbits(2 * ones > total[:, None], axis=1, bitorder="little").view(np.int64)[:, 0])
 
     return fingerprint
 
