@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sales_mart.session import checkpointed_slice
 from sales_mart.sources import catalog
 
 
@@ -46,7 +47,7 @@ def insert_missing(spark: SparkSession, batch: DataFrame, database: str | None,
         return
     full_target = catalog.read_table(spark, database, table)
     target = full_target if target_filter is None else full_target.where(target_filter)
-    new_rows = rows_with_new_keys(batch, target, key, null_safe=null_safe)
+    new_rows = rows_with_new_keys(checkpointed_slice(batch), target, key, null_safe=null_safe)
     # A key's rows share a file, so a stopped write leaves whole keys and a repeat completes it.
     catalog.append_table(new_rows.select(*full_target.columns).repartition(key), database, table)
 

@@ -1,8 +1,8 @@
 """Day slices: one day's orders and every source row linked to them.
 
 Key sets stay distributed: a slice is a chain of left-semi joins, never a collected list of
-ids. A semi-join neither repeats rows for repeated keys nor matches NULL keys. Adaptive
-execution broadcasts a day's key set when its measured size allows.
+ids. A semi-join neither repeats rows for repeated keys nor matches NULL keys. The key set of a
+materialised slice is broadcast when it is small, so that the tables it selects from are only scanned.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sales_mart import model
 from sales_mart.functions import dates
-from sales_mart.session import checkpointed
+from sales_mart.session import checkpointed_slice
 
 PURCHASE = "order_purchase_timestamp"
 
@@ -60,11 +60,11 @@ def linked_rows(tables: dict[str, DataFrame], orders: DataFrame, materialize: bo
     rather than once for each table that follows from the items.
     """
     if materialize:
-        orders = checkpointed(orders)
+        orders = checkpointed_slice(orders)
     order_ids = keys_in(orders, "order_id")
     items = with_keys(tables[model.ITEMS], "order_id", order_ids)
     if materialize:
-        items = checkpointed(items)
+        items = checkpointed_slice(items)
     return {
         model.ORDERS: orders,
         model.ITEMS: items,

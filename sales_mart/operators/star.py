@@ -7,6 +7,8 @@ splits skewed partitions (one seller holds a large share of items) otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def clean_products(products: DataFrame) -> DataFrame:
 
 
 def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
-               customers: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
+               customers: DataFrame, sellers: DataFrame, products: DataFrame, items_first: bool = False) -> DataFrame:
     """Sales fact at its original grain: item x customer rows x seller rows x product rows
     x payments (or one NULL payment) x reviews (or none).
 
@@ -33,7 +35,9 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
 
     Plan: the orders are matched to their customers on ``customer_id``; then items, orders,
     payments and reviews all join on ``order_id``, so those joins share one hash partitioning, which
-    tables bucketed by ``order_id`` already have. Sellers and clean products come last.
+    tables bucketed by ``order_id`` already have. Sellers and clean products come last. With
+    ``items_first`` the items meet them before all else: then narrow item rows are shuffled for these two
+    joins and not whole fact rows, and the fact comes out partitioned by ``order_id``.
     """
     item_rows = items.select(
         "order_id", "product_id", "seller_id",
@@ -41,12 +45,15 @@ def fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews
     order_customer = (orders.select("order_id", "customer_id",
                                     F.col("order_purchase_timestamp").alias("date_id"))
                       .join(customers.select("customer_id"), "customer_id"))
+    sold_by = [(clean_products(products).select("product_id"), "product_id"), (sellers.select("seller_id"), "seller_id")]
+    if items_first:
+        item_rows = reduce(lambda rows, other: rows.join(*other), sold_by, item_rows)
     fact = (item_rows.join(order_customer, "order_id")
             .join(payments.select("order_id", F.col("payment_value").alias("total_amount")),
                   "order_id", "left")
-            .join(reviews.select("order_id"), "order_id", "left")
-            .join(clean_products(products).select("product_id"), "product_id")
-            .join(sellers.select("seller_id"), "seller_id"))
+            .join(reviews.select("order_id"), "order_id", "left"))
+    if not items_first:
+        fact = reduce(lambda rows, other: rows.join(*other), sold_by, fact)
     return fact.select(
         F.col("date_id").cast("timestamp_ntz").alias("date_id"), "order_id", "product_id",
         "customer_id", "seller_id",
@@ -127,8 +134,9 @@ def fact_sales_item_grain(orders: DataFrame, items: DataFrame, payments: DataFra
         allocated.alias("allocated_payment"))
 
 
-def star_schema(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five warehouse tables over a bundle of the seven order-management tables."""
+def star_schema(tables: dict[str, DataFrame], items_first: bool = False) -> dict[str, DataFrame]:
+    """The five warehouse tables over a bundle of the seven order-management tables. ``items_first`` suits
+    a fact that is written or compared by order (see ``fact_sales``)."""
     t = tables
     return {
         model.DIM_CUSTOMER: dim_customer(t[model.CUSTOMERS]),
@@ -137,5 +145,5 @@ def star_schema(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         model.DIM_DATE: dim_date(t[model.ORDERS]),
         model.FACT_SALES: fact_sales(t[model.ORDERS], t[model.ITEMS], t[model.PAYMENTS],
                                      t[model.REVIEWS], t[model.CUSTOMERS], t[model.SELLERS],
-                                     t[model.PRODUCTS]),
+                                     t[model.PRODUCTS], items_first),
     }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sales_mart import model
 from sales_mart.operators import incremental, slicing
-from sales_mart.session import fresh_location
+from sales_mart.session import checkpointed_slice, fresh_location
 from sales_mart.sources.lake import append_to_lake, lake_table_exists, lake_table_started, read_lake_table
 from sales_mart.sources.tables import Sources
 
@@ -68,7 +68,7 @@ def append_day(spark: SparkSession, source, lake_dir: str, run_date: dt.date,
         rows = day[table]
         if skip_present and lake_table_started(spark, lake_dir, table):
             present = read_lake_table(spark, lake_dir, table, since=run_date)
-            rows = incremental.rows_with_new_keys(rows, present, model.LAKE_APPEND_KEYS[table], null_safe=False)
+            rows = incremental.rows_with_new_keys(checkpointed_slice(rows), present, model.LAKE_APPEND_KEYS[table], null_safe=False)
         append_to_lake(rows, lake_dir, table, run_date, num_files)
     return day
 

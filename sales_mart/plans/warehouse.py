@@ -35,7 +35,7 @@ def warehouse_counts(spark: SparkSession, database: str | None) -> DataFrame:
 
 def build_full(spark: SparkSession, tables: dict[str, DataFrame], database: str | None) -> None:
     """Write the four dimensions, then the fact, replacing earlier versions."""
-    schema = star.star_schema(tables)
+    schema = star.star_schema(tables, items_first=True)
     for name in model.DIMENSIONS:
         catalog.overwrite_table(schema[name], database, name)
     catalog.overwrite_table(clustered_fact(schema[model.FACT_SALES]), database, model.FACT_SALES)

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings that suit these jobs on any cluster size; sizes are left to the deployment.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -87,3 +88,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     executors, unlike a local checkpoint)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+BROADCAST_ROWS = 200_000
+
+
+def checkpointed_slice(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed and, if it has few rows, marked to be broadcast in joins.
+
+    Spark does not know the size of a checkpoint. Without the mark, a join of a small slice with a large
+    table shuffles the whole table."""
+    rows = checkpointed(df)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
