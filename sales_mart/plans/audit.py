@@ -16,11 +16,12 @@ from sales_mart.sources.lake import ORDER_LEVEL_TABLES, read_lake_table
 
 def _counted(expected: DataFrame, found: DataFrame) -> DataFrame:
     """Per order and different row, how often it is expected and found. Rows are compared by a digest
-    of all columns, so that only ids and digests are shuffled; NULL equals NULL."""
+    of all columns, so that only ids and digests are shuffled, and that once; NULL equals NULL."""
     def side(df: DataFrame, e: int) -> DataFrame:
         return df.select("order_id", row_digest(expected.columns).alias("row"), F.lit(e).alias("e"), F.lit(1 - e).alias("f"))
 
-    return side(expected, 1).unionByName(side(found, 0)).groupBy("order_id", "row").agg(F.sum("e").alias("e"), F.sum("f").alias("f"))
+    both = side(expected, 1).unionByName(side(found, 0)).repartition("order_id")
+    return both.groupBy("order_id", "row").agg(F.sum("e").alias("e"), F.sum("f").alias("f"))
 
 
 def differing_days(orders: DataFrame, pairs: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -43,6 +44,6 @@ def load_audit_daily(spark: SparkSession, tables: dict[str, DataFrame], lake_dir
     """Compare the lake's order-level tables with the source ``tables``, and the warehouse's sales fact
     with the one that these tables give. A faultless load gives no rows."""
     pairs = {name: (tables[name], read_lake_table(spark, lake_dir, name)) for name in ORDER_LEVEL_TABLES}
-    fact = star.star_schema(tables)[model.FACT_SALES]
+    fact = star.star_schema(tables, items_first=True)[model.FACT_SALES]
     pairs[model.FACT_SALES] = (fact, catalog.read_table(spark, database, model.FACT_SALES).select(*fact.columns))
     return differing_days(tables[model.ORDERS], pairs)

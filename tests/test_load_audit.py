@@ -16,3 +16,10 @@ def test_differing_days(spark):
     got = sorted(map(tuple, differing_days(orders, {"notes": tables, "same": (tables[0], tables[0])}).collect()), key=str)
     assert got == sorted([(dt.date(2018, 3, 1), "notes", 3, 2, 2, 1), (dt.date(2018, 3, 2), "notes", 1, 2, 0, 1),
                           (None, "notes", 2, 3, 0, 1)], key=str)
+
+
+def test_each_table_is_shuffled_once(spark):
+    orders = spark.createDataFrame([("o1", ts("2018-03-01 10:00:00"))], "order_id string, order_purchase_timestamp timestamp_ntz")
+    notes = spark.createDataFrame([("o1", "a"), ("o1", "b")], "order_id string, note string")
+    plan = differing_days(orders, {"notes": (notes, notes), "more": (notes, notes)})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_id") == 3  # the two tables and the orders
