@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sales_mart import model
 from sales_mart.operators import slicing, star
-from sales_mart.operators.comparison import row_changes
+from sales_mart.operators.comparison import row_changes, row_digest
 from sales_mart.plans import warehouse
 from sales_mart.plans.lake import source_bundle
 from sales_mart.session import checkpointed
@@ -49,13 +49,18 @@ def refresh_lake(spark: SparkSession, source, lake_dir: str) -> Changes:
 
 def refresh_warehouse(spark: SparkSession, lake_dir: str, database: str | None) -> Changes:
     """Make the star schema equal a full build over the lake, dimensions first and the fact last."""
-    schema, changes = star.star_schema({t: read_lake_table(spark, lake_dir, t) for t in model.LAKE_TABLES}), {}
+    schema, changes = star.star_schema({t: read_lake_table(spark, lake_dir, t) for t in model.LAKE_TABLES}, items_first=True), {}
     for table in model.WAREHOUSE_TABLES:
-        rows = checkpointed(schema[table])  # compared and written, but built once
-        present = catalog.table_exists(spark, database, table)
-        changes[table] = row_changes(catalog.read_table(spark, database, table) if present else rows.limit(0), rows)
-        if any(changes[table][1:]) or not present:
-            catalog.overwrite_table(warehouse.clustered_fact(rows) if table == model.FACT_SALES else rows, database, table)
+        rows, stored = schema[table], warehouse.clustered_fact if table == model.FACT_SALES else lambda df: df
+        if not catalog.table_exists(spark, database, table):  # nothing to compare with
+            catalog.overwrite_table(stored(rows), database, table)
+            count = catalog.read_table(spark, database, table).count()
+            changes[table] = (count, 0, count)
+            continue
+        rows = checkpointed(rows)  # compared and written, but built once
+        changes[table] = row_changes(catalog.read_table(spark, database, table), rows)
+        if any(changes[table][1:]):
+            catalog.overwrite_table(stored(rows), database, table)
     return changes
 
 
@@ -70,6 +75,12 @@ def refresh(spark: SparkSession, source, lake_dir: str, database: str | None) ->
                                  "layer string, table_name string, row_count long, rows_removed long, rows_added long")
 
 
+def each_row_once(rows: DataFrame, key: str) -> DataFrame:
+    """The different rows, partitioned by ``key``. Equal rows share their key, so one shuffle finds them
+    and also deals them as the lake stores them."""
+    return rows.repartition(key).distinct()
+
+
 def take_over_lake(spark: SparkSession, lake_dir: str, database: str | None) -> DataFrame:
     """Keep every different row of a lake once, in the exact types of the source model, and build the
     star schema from it.
@@ -87,10 +98,11 @@ def take_over_lake(spark: SparkSession, lake_dir: str, database: str | None) ->
     for table in model.LAKE_TABLES:
         stored = stored_rows(table)
         rows = conform(stored, table)
-        once = rows.distinct()
-        before, after = stored.count(), once.count()
-        if before != after or stored.select(*rows.columns).dtypes != rows.dtypes:
-            replace_lake_table(once, lake_dir, table, day)
+        before = after = stored.count()
+        exact = stored.select(*rows.columns).dtypes == rows.dtypes
+        if not exact or before != rows.select(row_digest(rows.columns)).distinct().count():
+            replace_lake_table(each_row_once(rows, model.LAKE_APPEND_KEYS[table]), lake_dir, table, day)
+            after = read_lake_table(spark, lake_dir, table).count()
         found.append(("lake", table, before, after))
     found += [("warehouse", table, None, counts[0]) for table, counts in refresh_warehouse(spark, lake_dir, database).items()]
     return spark.createDataFrame(found, "layer string, table_name string, legacy_rows long, row_count long")

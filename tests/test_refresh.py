@@ -114,3 +114,10 @@ def test_takeover_of_tables_without_rows(spark, tmp_path):
     lake_dir = str(tmp_path / "lake")
     lake.copy_all(spark, {t: df.limit(0) for t, df in _frames(spark, edge_tables()).items()}, lake_dir)
     assert {r["row_count"] for r in refresh.take_over_lake(spark, lake_dir, fresh_database(spark)).collect()} == {0}
+
+
+def test_repeated_rows_are_found_in_one_shuffle(spark):
+    rows = spark.createDataFrame([("o1", None), ("o1", None), ("o1", "A"), ("o1", "a"), (None, "a")], "order_id string, note string")
+    once = refresh.each_row_once(rows, "order_id")
+    assert once.repartition("order_id")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert _bag(once) == _bag(rows.distinct())
