@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_mart.llm.byte_text import is_white, mix, row_of, text_slices
-from sales_mart.session import checkpointed
+from sales_mart.session import checkpointed, checkpointed_slice
 
 # A border's hash is the smallest among so many word starts on either side. More make longer chunks,
 # and then the whole ones inside a passage of 50 words can hold fewer than 22.
@@ -109,6 +109,32 @@ def _without_chunks(least_words: int):
     return cut
 
 
+def _chunks(texts: DataFrame) -> DataFrame:
+    """One row per chunk: its ``digest``, its text's ``id`` and ``text_hash``, and its number ``at``."""
+    return (texts.select("id", "text_hash", F.posexplode(F.arrow_udf(chunk_digests, "array<long>")("text")).alias("at", "digest"))
+            .select("digest", "id", "text_hash", "at"))
+
+
+def _first_documents(texts: DataFrame) -> DataFrame:
+    """Per digest that occurs more than once, the document that keeps it: ``kept_id``, and
+    ``kept_hash`` if that id may have several texts.
+
+    Every chunk is shuffled here, and a minimum of plain ids takes half the bytes of one of
+    (id, text hash). Only null and ids with several texts need the latter."""
+    several = checkpointed_slice(texts.groupBy(F.col("id").alias("shared_id"))
+                                 .agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+                                 .where(F.col("shared_id").isNull() | (F.col("low") != F.col("high"))).select("shared_id"))
+    exact = (_chunks(texts.join(several, F.col("id").eqNullSafe(F.col("shared_id")), "left_semi"))
+             .groupBy("digest").agg(F.min(F.struct("id", "text_hash")).alias("exact")))
+    smallest = (_chunks(texts).groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+                .where(F.col("n") > 1))
+    # Null is the smallest id, though a plain minimum passes over it.
+    is_first = F.col("exact").isNotNull() & (F.col("exact.id").isNull() | (F.col("exact.id") == F.col("id")))
+    return smallest.join(exact, "digest", "left").select(
+        "digest", F.when(is_first, F.col("exact.id")).otherwise(F.col("id")).alias("kept_id"),
+        F.when(is_first, F.col("exact.text_hash")).alias("kept_hash"))
+
+
 def remove_repeated_chunks(docs: DataFrame, least_words: int = 22) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and a last column ``words_removed``.
 
@@ -122,19 +148,17 @@ def remove_repeated_chunks(docs: DataFrame, least_words: int = 22) -> DataFrame:
     ``words_removed`` is replaced.
     """
     names = [c for c in docs.columns if c != "words_removed"]
-    chunks = (docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"),
-                          F.posexplode(F.arrow_udf(chunk_digests, "array<long>")("text")).alias("at", "digest"))
-              .select("digest", F.struct("id", "text_hash", "at").alias("place")))
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
     # Written out, so that both sides of the join are plain shuffles and adaptive execution can
     # split a passage that very many documents share.
-    firsts = checkpointed(chunks.groupBy("digest").agg(F.min("place").alias("kept"), F.count("*").alias("n"))
-                          .where(F.col("n") > 1).select("digest", "kept"))
-    elsewhere = ~(F.struct("place.id", "place.text_hash").eqNullSafe(F.struct("kept.id", "kept.text_hash")))
-    repeated = (chunks.join(firsts, "digest").where(elsewhere)
-                .groupBy("place.id", "place.text_hash").agg(F.collect_set("place.at").alias("repeated")))
+    firsts = checkpointed(_first_documents(texts))
+    elsewhere = ~F.col("id").eqNullSafe(F.col("kept_id")) | (F.col("text_hash") != F.coalesce("kept_hash", "text_hash"))
+    repeated = (_chunks(texts).join(firsts, "digest").where(elsewhere)
+                .groupBy("id", "text_hash").agg(F.collect_set("at").alias("repeated"))
+                .withColumnRenamed("text_hash", "repeated_hash"))
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"), F.xxhash64("text").alias("text_hash"))
     joined = whole.join(repeated, whole["doc.doc_id"].eqNullSafe(repeated["id"])
-                        & (whole["text_hash"] == repeated["text_hash"]), "left")
+                        & (whole["text_hash"] == repeated["repeated_hash"]), "left")
     cleaned = joined.select("doc", _without_chunks(least_words)(F.col("doc.text"), F.col("repeated")).alias("left"))
     return cleaned.select(*[F.col("left.text").alias(c) if c == "text" else F.col("doc").getField(c).alias(c)
                             for c in names], F.col("left.words").alias("words_removed"))

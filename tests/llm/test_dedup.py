@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from sales_mart.llm import simhash
 from sales_mart.llm.chunk_dedup import remove_repeated_chunks
@@ -105,6 +106,36 @@ def test_shared_passages_are_cut_and_others_stay(spark):
         assert (got[i]["text"], got[i]["words_removed"]) == (text, 0)
 
 
+def test_texts_under_one_id_count_as_documents_of_their_own(spark):
+    """Of those with the smallest id (null comes first), the smallest text hash keeps the passage."""
+    rows = []
+    for k, ids in enumerate([(5, 5, 5, 7), (None, None, 3, 3), (9, 8, 8, 9), (None, 4), (6, 2), (1, 1)]):
+        passage = _words(1000 + k, 60)
+        rows += [(k, i, f"{_words(10 * k + n, 30)} {passage} {_words(500 + 10 * k + n, 30)}") for n, i in enumerate(ids)]
+    docs = spark.createDataFrame([r for r in rows for _ in range(2)], "family int, doc_id long, text string")
+    found = remove_repeated_chunks(docs.withColumn("text_hash", F.xxhash64("text"))).collect()
+    for k in range(6):
+        family = [r for r in found if r["family"] == k]
+        first = min((r["doc_id"] is not None, r["doc_id"] or 0, r["text_hash"]) for r in family)
+        for r in family:
+            is_first = (r["doc_id"] is not None, r["doc_id"] or 0, r["text_hash"]) == first
+            assert (r["words_removed"] == 0) == is_first and (is_first or r["words_removed"] >= 22)
+
+
+def _shuffle_files(spark):
+    files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    found = [files.apply(i) for i in range(files.size())]
+    return {f.getName(): f.length() for f in found if f.getName().endswith(".data")}
+
+
+def test_chunks_are_shuffled_in_small_rows(spark):
+    docs = _docs(spark, [(i, _words(i, 300)) for i in range(3000)]).repartition(4).localCheckpoint()
+    before = _shuffle_files(spark)
+    remove_repeated_chunks(docs).write.format("noop").mode("overwrite").save()
+    written = sum(size for name, size in _shuffle_files(spark).items() if name not in before)
+    assert 0 < written < 2.2 * docs.agg(F.sum(F.length("text"))).first()[0]
+
+
 def test_a_passage_in_every_document_is_split_over_tasks(spark):
     """With low limits, adaptive execution must split the hot key of each join."""
     shared = "\n".join(_words(i, 40) for i in (1, 2, 3))
